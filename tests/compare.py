@@ -8,6 +8,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -35,7 +36,9 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 9)
-    if hasattr(v, "item") and not isinstance(v, (list, tuple)):
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x) for x in list(v))
+    if hasattr(v, "item"):
         try:
             return _norm(v.item())
         except (ValueError, AttributeError):
