@@ -155,9 +155,13 @@ def _any(parts: list[Column]) -> Column:
 
 
 def apply_filter(flows: DataFrame, spec: CohortFilter, has_age: bool = True, has_sex: bool = True) -> DataFrame:
-    """Rows of ``flows`` that pass ``spec``; NULL values fail every test."""
+    """Rows of ``flows`` that pass ``spec``; NULL values fail every test.
+
+    The predicate is applied as is (a NULL outcome drops the row), so that
+    Spark can push its date range and code tests into the Parquet scan.
+    """
     pred = spec.predicate(has_age, has_sex)
-    return flows if pred is None else flows.where(F.coalesce(pred, F.lit(False)))
+    return flows if pred is None else flows.where(pred)
 
 
 def flag_flows(flows: DataFrame) -> DataFrame:
