@@ -158,7 +158,8 @@ def hub_hierarchy(tops: DataFrame, checkpoint_every: int = 4) -> DataFrame:
     """
     tops = reliable_checkpoint(tops)
     f = tops.where(F.col("top").isNotNull()).select(F.col("origin").alias("code"), F.col("top").alias("nxt"))
-    ends = f.select(F.col("nxt").alias("code")).subtract(f.select("code"))
+    # Main destinations that are not origins themselves end a path.
+    ends = f.select(F.col("nxt").alias("code")).subtract(tops.select(F.col("origin").alias("code")))
     f = f.unionByName(ends.select("code", F.col("code").alias("nxt")))
     no_top = tops.where(F.col("top").isNull()).select(F.col("origin").alias("code"), F.col("origin").alias("nxt"))
     f = reliable_checkpoint(f.unionByName(no_top))
