@@ -145,3 +145,30 @@ def municipality_summary(
         F.coalesce("gaps", zero).alias("gaps"),
         F.coalesce("has_boundary", F.lit(False)).alias("has_boundary"),
     )
+
+
+def specialty_travel_distance(flows: DataFrame, boundary_summary: DataFrame) -> DataFrame:
+    """How far migrant patients of each specialty travel, from box centre to box centre.
+
+    Same measure as ``travel_distance``, grouped by specialty name (NULL is
+    its own group): counts per (specialty, origin, destination) first, one
+    distance per pair, then weighted sums.
+    """
+    triples = flows.where(F.col("origin") != F.col("destination")).groupBy("specialty", "origin", "destination").agg(
+        F.count(F.lit(1)).alias("c")
+    )
+    centres = bounded_broadcast(box_centres(boundary_summary))
+    o = centres.select(F.col("code").alias("o_code"), F.col("lon").alias("o_lon"), F.col("lat").alias("o_lat"))
+    d = centres.select(F.col("code").alias("d_code"), F.col("lon").alias("d_lon"), F.col("lat").alias("d_lat"))
+    located = triples.join(o, triples["origin"] == o["o_code"], "left").join(d, triples["destination"] == d["d_code"], "left")
+    km = F.when(F.col("o_code").isNotNull() & F.col("d_code").isNotNull(), haversine_km("o_lon", "o_lat", "d_lon", "d_lat"))
+    per_specialty = located.groupBy("specialty").agg(
+        F.sum("c").cast("long").alias("migrant"),
+        F.sum(F.when(km.isNotNull(), F.col("c")).otherwise(0)).cast("long").alias("measured"),
+        F.sum(km * F.col("c")).alias("km_sum"),
+        F.max(km).alias("max_km"),
+    )
+    return per_specialty.select(
+        "specialty", "migrant", "measured",
+        F.when(F.col("measured") > 0, F.col("km_sum") / F.col("measured")).alias("mean_km"), "max_km",
+    )

@@ -245,3 +245,31 @@ def catchment_regions(hierarchy: DataFrame, flows: DataFrame) -> DataFrame:
             F.try_divide(F.col("retained").cast("double"), F.col("region_admissions")).alias("retained_share"),
         )
     )
+
+
+def region_members(hierarchy: DataFrame) -> DataFrame:
+    """(code, region): every origin with its root hub, and every root hub with itself."""
+    members = hierarchy.select(F.col("origin").alias("code"), F.col("root").alias("region"))
+    heads = members.select(F.col("region").alias("code")).distinct().join(members.select("code"), "code", "left_anti")
+    return members.unionByName(heads.select("code", F.col("code").alias("region")))
+
+
+def region_flow_matrix(hierarchy: DataFrame, flows: DataFrame) -> DataFrame:
+    """Admissions between catchment regions: home region of the patient, region of the facility.
+
+    Flows are first counted per (origin, destination) pair, then mapped to
+    regions; a destination outside every region, or unknown, has a NULL
+    care region.
+    """
+    pairs = flows.where(F.col("origin").isNotNull()).groupBy("origin", "destination").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(is_migrant()).alias("m")
+    )
+    members = region_members(hierarchy)
+    home = members.select(F.col("code").alias("origin"), F.col("region").alias("home_region"))
+    care = members.select(F.col("code").alias("destination"), F.col("region").alias("care_region"))
+    return (
+        pairs.join(home, "origin")
+        .join(care, "destination", "left")
+        .groupBy("home_region", "care_region")
+        .agg(F.sum("n").cast("long").alias("admissions"), F.sum("m").cast("long").alias("migrant"))
+    )

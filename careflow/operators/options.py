@@ -7,23 +7,28 @@ from pyspark.sql import functions as F
 
 from careflow.functions.columns import place_label, state_prefix
 from careflow.functions.states import states_frame
-from careflow.session import bounded_broadcast
 from careflow.sources.tables import Admissions
 
 
 def filter_options(admissions: Admissions, specialties: DataFrame, window: DataFrame) -> DataFrame:
     """(facet, value) rows: specialty names, sex codes, origin states and the default years.
 
-    ``window`` is the one-row (year_min, year_max) frame. The sex facet is
-    empty when the source has no sex column.
+    ``window`` is the one-row (year_min, year_max) frame. Sex codes and state
+    prefixes come from one scan of the admissions: each row is unpivoted into
+    its (facet, value) pairs, and the distinct pairs are combined on each
+    executor before the shuffle. The sex facet is empty when the source has
+    no sex column.
     """
     adm = admissions.frame
+    pairs = [F.struct(F.lit("state").alias("facet"), state_prefix("munic_res").alias("value"))]
+    if admissions.has_sex:
+        pairs.insert(0, F.struct(F.lit("sex").alias("facet"), F.col("sexo").alias("value")))
+    from_admissions = (
+        adm.select(F.explode(F.array(*pairs)).alias("p")).select("p.*").where(F.col("value").isNotNull()).distinct()
+    )
     specialty = specialties.where(F.col("descricao").isNotNull()).select(
         F.lit("specialty").alias("facet"), F.col("descricao").alias("value")
     ).distinct()
-    state = adm.where(F.col("munic_res").isNotNull()).select(
-        F.lit("state").alias("facet"), state_prefix("munic_res").alias("value")
-    ).distinct()
     years = window.select(
         F.explode(
             F.array(
@@ -32,16 +37,7 @@ def filter_options(admissions: Admissions, specialties: DataFrame, window: DataF
             )
         ).alias("y")
     ).select("y.*")
-    parts = [specialty]
-    if admissions.has_sex:
-        parts.append(
-            adm.where(F.col("sexo").isNotNull()).select(F.lit("sex").alias("facet"), F.col("sexo").alias("value")).distinct()
-        )
-    parts += [state, years]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return specialty.unionByName(from_admissions).unionByName(years)
 
 
 def known_states(spark: SparkSession, admissions: DataFrame) -> DataFrame:
@@ -67,5 +63,3 @@ def place_options(place_names: DataFrame, states=()) -> DataFrame:
 def labels_for_codes(place_names: DataFrame, codes: list[str]) -> DataFrame:
     return place_options(place_names).where(F.col("code").isin(codes))
 
-
-__all__ = ["filter_options", "known_states", "place_options", "labels_for_codes", "bounded_broadcast"]

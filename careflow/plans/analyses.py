@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careflow.functions.columns import is_local, is_migrant
 from careflow.operators import analyses as A
 from careflow.operators import breakdowns as B
 from careflow.plans.flows import (

@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careflow.functions.columns import is_local, is_migrant, label_code, month_of, year_of
+from careflow.functions.columns import is_local, is_migrant, month_of, year_of
 from careflow.session import bounded_broadcast
 from careflow.sources.tables import Admissions
 
@@ -72,14 +72,27 @@ def build_flows(
     )
 
 
+_latest_years: dict[tuple[int, int, int], int] = {}
+
+
 def latest_year(admissions: DataFrame, default: int = DEFAULT_LATEST_YEAR) -> int:
     """Latest calendar year of ``dt_inter``; ``default`` without any date.
 
     Runs one aggregation over a single column; only the scalar reaches the
-    driver.
+    driver. The answer is remembered per session and admissions plan, as a
+    dashboard keeps its filter domains; jobs over data that keeps changing
+    within one session pass an explicit ``CohortFilter(years=...)`` or call
+    ``forget_latest_years()``.
     """
-    row = admissions.agg(F.max("dt_inter").alias("d")).first()
-    return row["d"].year if row is not None and row["d"] is not None else default
+    key = (id(admissions.sparkSession), admissions.semanticHash(), default)
+    if key not in _latest_years:
+        row = admissions.agg(F.max("dt_inter").alias("d")).first()
+        _latest_years[key] = row["d"].year if row is not None and row["d"] is not None else default
+    return _latest_years[key]
+
+
+def forget_latest_years() -> None:
+    _latest_years.clear()
 
 
 def year_window(admissions: DataFrame, years: int = DEFAULT_WINDOW_YEARS) -> tuple[int, int]:
@@ -174,19 +187,6 @@ def cities_to_codes(labels) -> list[str]:
     return sorted({str(c).split(" - ", 1)[0] for c in labels})
 
 
-__all__ = [
-    "FLOW_COLUMNS",
-    "CohortFilter",
-    "apply_filter",
-    "build_flows",
-    "cities_to_codes",
-    "flag_flows",
-    "label_code",
-    "latest_year",
-    "year_window",
-]
-
-
 @dataclass(frozen=True)
 class Cohort:
     """Filtered flows plus the window the default filter used."""

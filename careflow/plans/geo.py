@@ -72,3 +72,7 @@ def boundaries_to_wgs84(source: DataFrame, source_epsg: int) -> DataFrame:
     converted = source.select("code", to_wgs84(F.col("geometry"), source_epsg).alias("geometry"))
     s = summarise_geometry(F.col("geometry"))
     return converted.select("code", *[s[k].alias(k) for k in ("n_vertices", "min_lon", "max_lon", "min_lat", "max_lat")])
+
+
+def specialty_travel_distance(spark, base_dir):
+    return G.specialty_travel_distance(default_cohort(spark, base_dir), _summary(spark, base_dir))

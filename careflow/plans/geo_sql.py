@@ -75,3 +75,18 @@ SELECT c.code,
        COALESCE(d.admissions, 0) AS admissions, COALESCE(d.received, 0) AS received, COALESCE(g.gaps, 0) AS gaps,
        EXISTS (SELECT 1 FROM bs WHERE bs.code = c.code) AS has_boundary
 FROM codes c LEFT JOIN o ON o.code = c.code LEFT JOIN d ON d.code = c.code LEFT JOIN g ON g.code = c.code"""
+
+SPECIALTY_TRAVEL_DISTANCE = COHORT + ",\n" + BOUNDARY_SUMMARY.lstrip() + """,
+c AS (SELECT code, (min(min_lon) + min(max_lon)) / 2 AS lon, (min(min_lat) + min(max_lat)) / 2 AS lat
+      FROM bs GROUP BY code HAVING count(*) = 1),
+m AS (
+  SELECT f.specialty,
+    CASE WHEN co.code IS NOT NULL AND cd.code IS NOT NULL THEN
+      2 * 6371.0088 * asin(sqrt(pow(sin((radians(cd.lat) - radians(co.lat)) / 2), 2)
+        + cos(radians(co.lat)) * cos(radians(cd.lat)) * pow(sin((radians(cd.lon) - radians(co.lon)) / 2), 2)))
+    END AS km
+  FROM cohort f LEFT JOIN c co ON co.code = f.origin LEFT JOIN c cd ON cd.code = f.destination
+  WHERE f.is_migrant
+)
+SELECT specialty, count(*) AS migrant, count(km) AS measured, avg(km) AS mean_km, max(km) AS max_km
+FROM m GROUP BY specialty"""

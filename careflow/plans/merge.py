@@ -1,132 +1,140 @@
-"""Incremental, restartable merge of monthly admission batches into a current table.
+"""Incremental, restartable merge of admission batches into a current table.
 
 Layout of a target folder::
 
-    base/seq=<n>/            compacted snapshot: one row per admission number
-    delta/batch=<id>/        one merged batch, already one row per number
-    _log/                    commit log: one row per committed step
+    delta/batch=<id>/      one merged batch, already one row per admission number
+    base/seq=<n>/          compacted snapshot of every batch listed in the log
+    _compactions/          log: one row per (compaction, batch folded into it)
 
 Each batch (a processing month, or a streaming micro-batch) is reduced to one
-row per ``n_aih`` and written as its own delta; only then is a commit row
-appended to the log. Reading the target resolves base plus pending deltas by
-the same rule (latest ``loaded_at`` wins, then larger ``competencia``, then
-larger values in column order). Every ``compact_every`` batches the deltas
-are folded into a new base.
+row per ``n_aih`` and written as its own delta folder. Spark's output
+committer publishes a folder only when the whole write succeeded, so a delta
+folder that can be read is a committed batch. Reading the target resolves
+the latest base plus the deltas not yet folded into it by one rule: the
+latest ``loaded_at`` wins, then the larger ``competencia``, then the larger
+values in column order. Every ``compact_every`` pending batches the deltas
+are folded into a new base, and the log records which batches it holds.
 
 This is merge-on-read: a batch costs work proportional to its own size, not
-to the size of the table, and the merge rule is associative, so the result
-does not depend on batch order or on how often compaction runs. Re-running a
-batch rewrites the same delta with the same rows, so it changes nothing;
-after a stop, batches already in the log are skipped.
+to the size of the table, and the rule is associative, so the result does
+not depend on batch order or on when compaction runs. Merging a batch that
+is already committed is skipped; rewriting it would give the same rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from careflow.operators.quality import ADMISSION_COLUMNS, latest_versions
+from careflow.sources.tables import ADMISSIONS_SCHEMA
 
-LOG_SCHEMA = "seq long, kind string, batch string, path string"
+LOG_SCHEMA = "seq long, batch string"
+DELTA_SCHEMA = StructType([*ADMISSIONS_SCHEMA.fields, StructField("batch", StringType())])
 
 
 class MergeTarget:
-    """A current-admissions table kept as base snapshot plus deltas."""
+    """A current-admissions table kept as a base snapshot plus per-batch deltas."""
 
     def __init__(self, spark: SparkSession, path: str, compact_every: int = 12):
         self.spark = spark
         self.path = path.rstrip("/")
         self.compact_every = compact_every
-        self._rows: list | None = None
+        self._committed: set[str] | None = None
+        self._compactions: list[tuple[int, str]] | None = None
 
-    @property
-    def log_path(self) -> str:
-        return f"{self.path}/_log"
-
-    def log(self) -> DataFrame:
+    def _read_or_none(self, reader):
         try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], LOG_SCHEMA)
-
-    def _log_rows(self) -> list:
-        # The log holds one row per committed step: tiny and bounded by the
-        # number of batches, so it is read once and then kept up to date here.
-        if self._rows is None:
-            self._rows = [tuple(r) for r in self.log().orderBy("seq").collect()]
-        return self._rows
-
-    def merged_batches(self) -> set[str]:
-        return {batch for _, kind, batch, _ in self._log_rows() if kind == "delta"}
-
-    def _append_log(self, kind: str, batch: str, path: str) -> None:
-        rows = self._log_rows()
-        seq = (rows[-1][0] + 1) if rows else 1
-        self.spark.createDataFrame([(seq, kind, batch, path)], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.log_path
-        )
-        rows.append((seq, kind, batch, path))
+            return reader()
+        except AnalysisException as error:
+            if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
+                return None
+            raise
+
+    def committed_batches(self) -> set[str]:
+        """Batch ids with a published delta folder (listed once, then tracked here)."""
+        if self._committed is None:
+            found = self._read_or_none(
+                lambda: self.spark.read.schema(DELTA_SCHEMA).parquet(f"{self.path}/delta").select("batch").distinct().collect()
+            )
+            self._committed = {r["batch"] for r in found} if found else set()
+        return self._committed
+
+    def _log(self) -> list[tuple[int, str]]:
+        if self._compactions is None:
+            rows = self._read_or_none(lambda: self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/_compactions").collect())
+            self._compactions = sorted((r["seq"], r["batch"]) for r in rows) if rows else []
+        return self._compactions
 
     def _state(self) -> tuple[str | None, list[str]]:
-        rows = self._log_rows()
-        base, deltas = None, []
-        for _, kind, _, path in rows:
-            if kind == "base":
-                base, deltas = path, []
-            else:
-                deltas.append(path)
-        return base, deltas
-
-    def _pending_rows(self) -> DataFrame | None:
-        base, deltas = self._state()
-        paths = ([base] if base else []) + deltas
-        if not paths:
+        log = self._log()
+        if not log:
+            return None, sorted(self.committed_batches())
+        seq = log[-1][0]
+        folded = {b for s, b in log if s == seq}
+        return f"{self.path}/base/seq={seq}", sorted(self.committed_batches() - folded)
+
+    def _rows(self) -> DataFrame | None:
+        base, pending = self._state()
+        parts = []
+        if base:
+            parts.append(self.spark.read.schema(ADMISSIONS_SCHEMA).parquet(base))
+        if pending:
+            deltas = self.spark.read.schema(DELTA_SCHEMA).parquet(f"{self.path}/delta")
+            parts.append(deltas.where(F.col("batch").isin(pending)).select(*ADMISSION_COLUMNS))
+        if not parts:
             return None
-        return self.spark.read.parquet(*paths).select(*ADMISSION_COLUMNS)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
     def current(self) -> DataFrame:
         """The current table: one row per admission number."""
-        rows = self._pending_rows()
+        rows = self._rows()
         if rows is None:
-            from careflow.sources.tables import ADMISSIONS_SCHEMA
-
             return self.spark.createDataFrame([], ADMISSIONS_SCHEMA)
-        base, deltas = self._state()
-        return rows if not deltas else latest_versions(rows)
+        _, pending = self._state()
+        return latest_versions(rows) if pending else rows
 
     def merge(self, batch_id: str, rows: DataFrame) -> bool:
         """Merge one batch; returns False when the batch was already committed."""
-        if batch_id in self.merged_batches():
+        if batch_id in self.committed_batches():
             return False
         delta = f"{self.path}/delta/batch={batch_id}"
         latest_versions(rows.select(*ADMISSION_COLUMNS)).write.mode("overwrite").parquet(delta)
-        self._append_log("delta", batch_id, delta)
-        _, deltas = self._state()
-        if len(deltas) >= self.compact_every:
+        self._committed.add(batch_id)
+        if len(self._state()[1]) >= self.compact_every:
             self.compact()
         return True
 
     def compact(self) -> None:
-        """Fold pending deltas into a new base snapshot."""
-        base, deltas = self._state()
-        if not deltas:
+        """Fold pending deltas into a new base snapshot, then log the batches it holds."""
+        base, pending = self._state()
+        if not pending:
             return
-        seq = self._log_rows()[-1][0] + 1
-        target = f"{self.path}/base/seq={seq}"
-        latest_versions(self._pending_rows()).write.mode("overwrite").parquet(target)
-        self._append_log("base", f"compaction-{seq}", target)
+        log = self._log()
+        seq = (log[-1][0] + 1) if log else 1
+        latest_versions(self._rows()).write.mode("overwrite").parquet(f"{self.path}/base/seq={seq}")
+        held = sorted({b for s, b in log if s == seq - 1} | set(pending)) if log else sorted(pending)
+        entries = [(seq, b) for b in held]
+        self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{self.path}/_compactions"
+        )
+        self._compactions = log + entries
 
 
 def merge_by_processing_month(admissions: DataFrame, target: MergeTarget) -> DataFrame:
     """Merge ``admissions`` one ``competencia`` at a time, in ascending order.
 
-    Months already in the target's log are skipped, so a stopped run resumes
-    from the first month not yet committed. The distinct months (one value
-    per processing month) are the only thing read back to the driver.
+    Months already committed in the target are skipped, so a stopped run
+    resumes from the first month not yet committed. The distinct months (one
+    value per processing month) are the only thing read back to the driver.
     """
     months = [r[0] for r in admissions.select("competencia").distinct().orderBy("competencia").collect()]
-    done = target.merged_batches()
+    done = target.committed_batches()
     for month in months:
         if month in done:
             continue

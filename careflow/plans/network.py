@@ -36,3 +36,9 @@ def approx_age_quantiles(spark, base_dir):
 
 def heavy_od_pairs(spark, base_dir):
     return X.heavy_od_pairs(default_cohort(spark, base_dir))
+
+
+def region_flow_matrix(spark, base_dir):
+    """Admissions between catchment regions of the default cohort."""
+    flows = default_cohort(spark, base_dir)
+    return N.region_flow_matrix(N.hub_hierarchy(N.top_destinations(flows)), flows)

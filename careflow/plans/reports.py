@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from careflow.functions.columns import share_pct
 from careflow.operators import analyses as A
 from careflow.operators import options as O
 from careflow.operators import reports as R
 from careflow.plans.analyses import year_window as year_window_job
-from careflow.plans.flows import CohortFilter, cohort, cities_to_codes, year_window
+from careflow.plans.flows import CohortFilter, cohort, year_window
 from careflow.sources.places import read_place_names
 from careflow.sources.sinks import work_dir, write_ranking_csv, write_report_set
-from careflow.sources.tables import read_flow_inputs, read_specialties, read_admissions, table_path
+from careflow.sources.tables import read_admissions, read_flow_inputs, read_specialties, table_path
 
 
 def _names(spark, base_dir) -> DataFrame:

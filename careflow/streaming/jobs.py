@@ -18,10 +18,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from careflow.functions.columns import count_local, count_migrant, is_local, is_migrant
 from careflow.operators.quality import ADMISSION_COLUMNS, validate_admissions
@@ -118,26 +116,6 @@ def month_close(year: F.Column, month: F.Column, grace_days: int = GRACE_DAYS) -
 
 
 CLOSED_MONTH_SCHEMA = "year long, month long, total long, local long, migrant long"
-OPEN_MONTH_STATE = "total long, local long, migrant long, close_ms long"
-
-
-def _close_months(key, batches, state):
-    """Accumulate one admission month; emit it once when the watermark passes its close."""
-    if state.hasTimedOut:
-        total, local, migrant, _ = state.get
-        state.remove()
-        yield pd.DataFrame(
-            {"year": [key[0]], "month": [key[1]], "total": [total], "local": [local], "migrant": [migrant]}
-        )
-        return
-    total, local, migrant, close_ms = state.get if state.exists else (0, 0, 0, None)
-    for batch in batches:
-        total += len(batch)
-        local += int(batch["l"].sum())
-        migrant += int(batch["m"].sum())
-        close_ms = int(batch["close_ms"].iloc[0])
-    state.update((total, local, migrant, close_ms))
-    state.setTimeoutTimestamp(close_ms)
 
 
 def run_on_time_monthly_counts(
@@ -146,47 +124,48 @@ def run_on_time_monthly_counts(
 ) -> DataFrame:
     """Monthly counts that close ``grace_days`` after each month, emitted once per month.
 
-    Arrival time (``loaded_at``) drives event time, with a zero-delay
-    watermark: files arrive in load order, so a month is final once a row
-    loaded after its close has been seen. Rows loaded after their month
-    closed are counted in a separate running table (``dropped``).
+    The stream keeps, per admission month, the rows loaded before the
+    month's close (total, local, migrant), the rows loaded after it
+    (dropped) and the latest load time; Spark combines these counts on each
+    executor, so a busy month never lands in a single task. Files arrive in
+    load order, so once any row loaded at or after a month's close has been
+    seen, the month is final: after every batch, months whose close is at or
+    before the latest load time seen are appended to the closed table, once.
+    Each batch writes its closed months to its own folder, so a replayed
+    batch rewrites the same months. ``dropped`` is kept as a running table.
     """
-    adm = admissions_stream(spark, source_dir, files_per_batch).withWatermark("loaded_at", "0 seconds")
-    flows = build_flows(adm, facilities, specialties, keep=("loaded_at",)).where(F.col("year").isNotNull())
-    flows = flows.withColumn("close_at", month_close(F.col("year"), F.col("month"), grace_days))
-    on_time = flows.where(F.col("loaded_at") < F.col("close_at")).select(
-        "year",
-        "month",
-        "loaded_at",
-        F.coalesce(is_local().cast("int"), F.lit(0)).alias("l"),
-        F.coalesce(is_migrant().cast("int"), F.lit(0)).alias("m"),
-        (F.unix_micros("close_at") / 1000).cast("long").alias("close_ms"),
-    )
-    closed = on_time.groupBy("year", "month").applyInPandasWithState(
-        _close_months, CLOSED_MONTH_SCHEMA, OPEN_MONTH_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    closed_path = f"{folders.output}/closed"
-    q1 = (
-        closed.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", closed_path)
-        .option("checkpointLocation", f"{folders.checkpoint}/closed_months")
-        .trigger(availableNow=True)
-        .start()
+    flows = build_flows(admissions_stream(spark, source_dir, files_per_batch), facilities, specialties,
+                        keep=("loaded_at",)).where(F.col("year").isNotNull())
+    on_time = F.col("loaded_at") < month_close(F.col("year"), F.col("month"), grace_days)
+    per_month = flows.groupBy("year", "month").agg(
+        F.count_if(on_time).alias("total"),
+        F.count_if(on_time & is_local()).alias("local"),
+        F.count_if(on_time & is_migrant()).alias("migrant"),
+        F.count_if(~on_time).alias("dropped"),
+        F.max("loaded_at").alias("last_loaded"),
     )
-    _drain(q1)
-    adm2 = admissions_stream(spark, source_dir, files_per_batch)
-    late = build_flows(adm2, facilities, specialties, keep=("loaded_at",)).where(F.col("year").isNotNull())
-    late = late.where(F.col("loaded_at") >= month_close(F.col("year"), F.col("month"), grace_days))
-    dropped = late.groupBy("year", "month").agg(F.count(F.lit(1)).alias("dropped"))
+    closed_root = f"{folders.output}/closed"
     dropped_path = f"{folders.output}/dropped"
-    _complete(dropped, StreamFolders(folders.checkpoint, dropped_path), "late_rows")
-    closed_rows = spark.read.schema(CLOSED_MONTH_SCHEMA).parquet(closed_path)
-    try:
-        dropped_rows = spark.read.parquet(dropped_path)
-    except Exception:
-        dropped_rows = spark.createDataFrame([], "year long, month long, dropped long")
-    return closed_rows.join(dropped_rows, ["year", "month"], "left").select(
+
+    def publish(state: DataFrame, batch_id: int) -> None:
+        state = state.persist()
+        latest = state.agg(F.max("last_loaded")).first()[0]
+        if latest is not None:
+            closing = state.where(
+                (F.col("total") > 0) & (month_close(F.col("year"), F.col("month"), grace_days) <= F.lit(latest))
+            ).select("year", "month", "total", "local", "migrant")
+            earlier = spark.read.parquet(closed_root).where(F.col("batch") < batch_id).select("year", "month")
+            closing = closing.join(earlier, ["year", "month"], "left_anti")
+            closing.write.mode("overwrite").parquet(f"{closed_root}/batch={batch_id}")
+        state.select("year", "month", "dropped").write.mode("overwrite").parquet(dropped_path)
+        state.unpersist()
+
+    # An empty first folder gives the closed table its schema before any month closes.
+    spark.createDataFrame([], CLOSED_MONTH_SCHEMA).write.mode("overwrite").parquet(f"{closed_root}/batch=-1")
+    _complete(per_month, folders, "on_time_months", publish)
+    closed = spark.read.parquet(closed_root).select(*[c.split()[0] for c in CLOSED_MONTH_SCHEMA.split(", ")])
+    dropped = spark.read.parquet(dropped_path)
+    return closed.join(dropped, ["year", "month"], "left").select(
         "year", "month", "total", "local", "migrant", F.coalesce("dropped", F.lit(0)).cast("long").alias("dropped")
     )
 

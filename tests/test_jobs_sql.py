@@ -40,3 +40,9 @@ ORDERED = {"outflow_report_export", "hub_report", "gap_report", "data_quality_pr
 def test_matches_reference_sql(spark, request, tables, name, job, query):
     base = request.getfixturevalue(tables)
     assert_same_rows(job(spark, base), duckdb_result(base, query), ordered=name in ORDERED)
+
+
+def test_specialty_travel_distance(spark, sf001):
+    from careflow.plans import geo as g
+
+    assert_same_rows(g.specialty_travel_distance(spark, sf001), duckdb_result(sf001, geo_sql.SPECIALTY_TRAVEL_DISTANCE))

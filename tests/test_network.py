@@ -159,3 +159,11 @@ def test_catchment_regions_cover_every_origin_once(spark, sf0001):
     got = {r["code"]: r["region"] for r in regions.collect()}
     assert all(got[o] == root for o, root in hier.items())
     assert default_cohort(spark, sf0001).where("origin is not null").select("origin").distinct().count() == len(hier)
+
+
+def test_region_matrix_sums_to_known_origin_rows(spark, sf0001):
+    matrix = jobs.region_flow_matrix(spark, sf0001)
+    total = matrix.agg({"admissions": "sum"}).first()[0]
+    assert total == default_cohort(spark, sf0001).where("origin is not null").count()
+    regions = {r["region"] for r in jobs.catchment_regions(spark, sf0001).collect()}
+    assert {r["home_region"] for r in matrix.collect()} <= regions
