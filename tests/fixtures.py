@@ -8,7 +8,8 @@ from careflow.sources.tables import admissions_from
 
 D = dt.date
 
-# (repeat, admission date, home code, facility, specialty code, age, sex)
+# Made-up admissions for the tests: (repeat, admission date, home code, facility,
+# specialty code, age, sex). Each line is repeated with fresh admission numbers.
 LINES = [
     (30, D(2023, 1, 1), "110001", "H1", "1", 40, "1"),
     (21, D(2023, 2, 28), "110001", "H2", "1", 120, "3"),

@@ -117,6 +117,7 @@ def test_empty_fact(spark, inputs):
 
 
 def test_upper_case_names_and_integer_codes(spark):
+    # Made-up admissions with upper-case column names and integer codes.
     rows_int = [("1", dt.date(2023, 1, 1), 110001, 5, 1, 40, 1), ("2", dt.date(2023, 1, 2), 110001, 6, 1, 40, 3)]
     frame = spark.createDataFrame(
         rows_int, "N_AIH string, DT_INTER date, MUNIC_RES int, CNES int, ESPEC int, IDADE int, SEXO int"
