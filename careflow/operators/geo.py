@@ -20,11 +20,15 @@ def _named(frame: DataFrame, key: str, prefixes: DataFrame) -> DataFrame:
     return frame.join(names, frame[key] == names["prefix"], "left").drop("prefix")
 
 
-def choropleth_table(outflow: DataFrame, boundaries: DataFrame, prefixes: DataFrame) -> DataFrame:
+def choropleth_table(
+    outflow: DataFrame, boundaries: DataFrame, prefixes: DataFrame, keep_geometry: bool = False
+) -> DataFrame:
     """Ranked origins that have a boundary, with a display name and bounding box.
 
     ``outflow`` is the origin ranking (demand above the threshold), so the
-    map side is bounded by the number of municipalities.
+    map side is bounded by the number of municipalities. With
+    ``keep_geometry`` (and boundaries that carry a ``geometry`` column) the
+    full polygons are kept for rendering.
     """
     matched = outflow.join(boundaries, outflow["origin"] == boundaries["code"], "inner")
     named = _named(matched, "origin", prefixes)
@@ -35,6 +39,7 @@ def choropleth_table(outflow: DataFrame, boundaries: DataFrame, prefixes: DataFr
         "migrant",
         fill_rate("outflow_rate").alias("outflow_rate"),
         *BOX_COLUMNS,
+        *(["geometry"] if keep_geometry else []),
     )
 
 

@@ -41,9 +41,29 @@ def all_flows(spark: SparkSession, base_dir: str, keep: tuple[str, ...] = ()) ->
     return build_flows(inputs.admissions.frame, inputs.facilities, inputs.specialties, keep)
 
 
-def build_flows_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The flows table: every admission joined with its facility and specialty rows."""
-    return all_flows(spark, base_dir).select(*FLOW_COLUMNS)
+FLOWS_TABLE_SCHEMA = (
+    "admission_id string, admitted_on date, month bigint, origin string, destination string, "
+    "specialty_code string, specialty string, age int, sex string, year bigint"
+)
+
+
+def write_flows(flows: DataFrame, path: str) -> str:
+    """Write the flows table partitioned by admission year, so year filters prune folders."""
+    flows.select(*FLOW_COLUMNS).write.mode("overwrite").partitionBy("year").parquet(path)
+    return path
+
+
+def read_flows(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(FLOWS_TABLE_SCHEMA).parquet(path).select(*FLOW_COLUMNS)
+
+
+def build_flows_table(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """The flows table: every admission joined with its facility and specialty rows, written and read back."""
+    from careflow.sources.sinks import work_dir
+
+    out_path = out_path or f"{work_dir(spark, 'flows')}/flows"
+    write_flows(all_flows(spark, base_dir), out_path)
+    return read_flows(spark, out_path)
 
 
 def cohort_flows(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -44,6 +44,12 @@ def _summary(spark, base_dir) -> DataFrame:
     return boundary_summary(boundaries(spark, base_dir))
 
 
+def _summary_with_geometry(spark, base_dir) -> DataFrame:
+    return boundaries(spark, base_dir).select(
+        "*", *[v.alias(k) for k, v in summarise_geometry(F.col("geometry")).items()]
+    )
+
+
 def _prefixes(spark, base_dir) -> DataFrame:
     return names_by_prefix(read_place_rows(spark, table_path(base_dir, "municipios")))
 
@@ -53,6 +59,12 @@ def choropleth_table(spark, base_dir):
     return G.choropleth_table(outflow, _summary(spark, base_dir), _prefixes(spark, base_dir))
 
 
+def choropleth_map_layer(spark, base_dir):
+    """The map table with each origin's full geometry, ready for rendering."""
+    outflow = A.outflow_by_origin(default_cohort(spark, base_dir))
+    return G.choropleth_table(outflow, _summary_with_geometry(spark, base_dir), _prefixes(spark, base_dir), keep_geometry=True)
+
+
 def choropleth_full_map(spark, base_dir):
     outflow = A.outflow_by_origin(default_cohort(spark, base_dir))
     return G.choropleth_full_map(outflow, _summary(spark, base_dir), _prefixes(spark, base_dir))

@@ -46,3 +46,14 @@ def test_specialty_travel_distance(spark, sf001):
     from careflow.plans import geo as g
 
     assert_same_rows(g.specialty_travel_distance(spark, sf001), duckdb_result(sf001, geo_sql.SPECIALTY_TRAVEL_DISTANCE))
+
+
+def test_map_layer_keeps_geometry(spark, sf001):
+    from careflow.plans import geo as g
+
+    layer = g.choropleth_map_layer(spark, sf001)
+    table = g.choropleth_table(spark, sf001)
+    assert layer.columns == table.columns + ["geometry"]
+    assert layer.count() == table.count()
+    row = layer.where("geometry is not null").first()
+    assert row is not None and len(row["geometry"][0][0][0]) == 2
