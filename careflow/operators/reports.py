@@ -16,7 +16,7 @@ from careflow.functions.columns import (
     share_pct,
 )
 from careflow.operators.analyses import GAP_MIN_DEMAND, OUTFLOW_MIN_DEMAND
-from careflow.session import bounded_broadcast
+from careflow.session import bounded_broadcast, reliable_checkpoint
 
 # Rows kept in the exported rankings.
 REPORT_TOP = 20
@@ -126,12 +126,16 @@ def analysis_bundle(flows: DataFrame, year_min: int, year_max: int) -> DataFrame
     """Year window plus the five analyses of one filter, as (section, k1, k2, metric, value).
 
     The filtered flows are aggregated once at the finest grain any section
-    needs, (origin, destination, specialty, year, month); the five sections
-    are small aggregations over that cube, so the admissions are scanned and
-    shuffled once whatever the number of sections.
+    needs, (origin, destination, specialty, year, month), and that cube is
+    checkpointed; the five sections are small aggregations over it, so the
+    admissions are scanned and shuffled once whatever the number of
+    sections. The cube is bounded by places, specialties and months, not by
+    the number of admissions.
     """
-    cube = flows.groupBy("origin", "destination", "specialty", "year", "month").agg(
-        F.count(F.lit(1)).alias("n"), count_local().alias("l"), count_migrant().alias("m")
+    cube = reliable_checkpoint(
+        flows.groupBy("origin", "destination", "specialty", "year", "month").agg(
+            F.count(F.lit(1)).alias("n"), count_local().alias("l"), count_migrant().alias("m")
+        )
     )
     total, local, migrant = F.sum("n").cast("long"), F.sum("l").cast("long"), F.sum("m").cast("long")
 

@@ -39,8 +39,7 @@ def test_core_analyses_run_without_python(spark, sf001):
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
-def test_bundle_scans_admissions_once(spark, sf001):
-    df = reports.analysis_bundle(spark, sf001)
-    df.collect()
-    text = plan_text(df)
-    assert "ReusedExchange" in text or text.count("internacoes.parquet") == 1
+def test_bundle_reads_admissions_once(spark, sf001):
+    # The sections read the checkpointed cube, so the bundle's own plan scans no admissions.
+    text = plan_text(reports.analysis_bundle(spark, sf001))
+    assert "internacoes.parquet" not in text
