@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careflow.functions.columns import is_migrant
+from careflow.session import reliable_checkpoint
 
 # log2 of the HyperLogLog register count: about 1.6% relative standard error.
 # Small sets are held exactly (as a list of hashed values) until they grow.
@@ -52,8 +53,9 @@ def heavy_od_pairs(flows: DataFrame, share: float = 0.001) -> DataFrame:
     cost no more than a sketch here and satisfy any over-count tolerance.
     The threshold needs the total number of migrant rows, one scalar.
     """
-    migrants = flows.where(is_migrant())
-    total = migrants.count()
-    pairs = migrants.groupBy("origin", "destination").agg(F.count(F.lit(1)).alias("c"))
+    pairs = reliable_checkpoint(
+        flows.where(is_migrant()).groupBy("origin", "destination").agg(F.count(F.lit(1)).alias("c"))
+    )
+    total = pairs.agg(F.sum("c")).first()[0] or 0
     heavy = pairs.where(F.col("c") >= F.lit(share * total))
     return heavy.select("origin", "destination", F.col("c").cast("long").alias("admissions_est"))

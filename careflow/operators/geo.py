@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careflow.functions.columns import UNKNOWN_NAME, count_migrant, fill_rate, outflow_rate
-from careflow.session import bounded_broadcast
+from careflow.functions.columns import UNKNOWN_NAME, count_local, count_migrant, fill_rate, outflow_rate
+from careflow.operators.analyses import GAP_MIN_DEMAND
+from careflow.session import bounded_broadcast, reliable_checkpoint
 
 # Mean Earth radius used for great-circle distances, in kilometres.
 EARTH_RADIUS_KM = 6371.0088
@@ -108,12 +109,23 @@ def travel_distance(flows: DataFrame, boundary_summary: DataFrame) -> DataFrame:
     )
 
 
-def municipality_summary(
-    flows: DataFrame, gaps: DataFrame, prefixes: DataFrame, boundary_summary: DataFrame
-) -> DataFrame:
-    """One wide row per municipality seen as origin or destination of the cohort."""
-    pairs = flows.groupBy("origin", "destination").agg(
-        F.count(F.lit(1)).alias("n"), count_migrant().alias("m")
+def municipality_summary(flows: DataFrame, prefixes: DataFrame, boundary_summary: DataFrame) -> DataFrame:
+    """One wide row per municipality seen as origin or destination of the cohort.
+
+    One aggregation to (origin, destination, specialty) is checkpointed and
+    serves both the flow totals and the service-gap count, so the
+    admissions are scanned once.
+    """
+    cube = reliable_checkpoint(
+        flows.groupBy("origin", "destination", "specialty").agg(
+            F.count(F.lit(1)).alias("n"), count_migrant().alias("m"), count_local().alias("l")
+        )
+    )
+    pairs = cube.groupBy("origin", "destination").agg(F.sum("n").alias("n"), F.sum("m").alias("m"))
+    gaps = (
+        cube.groupBy("origin", "specialty")
+        .agg(F.sum("n").alias("n"), F.sum("l").alias("l"))
+        .where((F.col("l") == 0) & (F.col("n") >= GAP_MIN_DEMAND))
     )
     zero = F.lit(0).cast("long")
     sides = pairs.select(

@@ -134,11 +134,25 @@ def flow_components(edges: DataFrame, min_weight: int = 20) -> DataFrame:
     return comps.join(sizes, "component").join(degree, "code").select("code", "component", "size", "links")
 
 
-def top_destinations(flows: DataFrame) -> DataFrame:
-    """(origin, top): the non-NULL destination with most rows from each origin, ties to the smaller code."""
-    pairs = flows.where(F.col("origin").isNotNull()).groupBy("origin", "destination").agg(
-        F.count(F.lit(1)).alias("c")
+def origin_pairs(flows: DataFrame) -> DataFrame:
+    """(origin, destination, c, m): rows and migrant rows per pair, non-NULL origins, checkpointed.
+
+    Bounded by the number of place pairs; the network jobs that need both
+    main destinations and region totals read it instead of the admissions.
+    """
+    return reliable_checkpoint(
+        flows.where(F.col("origin").isNotNull())
+        .groupBy("origin", "destination")
+        .agg(F.count(F.lit(1)).alias("c"), F.count_if(is_migrant()).alias("m"))
     )
+
+
+def top_destinations(flows: DataFrame | None = None, pairs: DataFrame | None = None) -> DataFrame:
+    """(origin, top): the non-NULL destination with most rows from each origin, ties to the smaller code."""
+    if pairs is None:
+        pairs = flows.where(F.col("origin").isNotNull()).groupBy("origin", "destination").agg(
+            F.count(F.lit(1)).alias("c")
+        )
     known = F.col("destination").isNotNull()
     return pairs.groupBy("origin").agg(
         F.min_by(F.when(known, F.col("destination")), F.when(known, F.struct((-F.col("c")).alias("n"), F.col("destination")))).alias("top")
@@ -213,11 +227,12 @@ def hub_hierarchy(tops: DataFrame, checkpoint_every: int = 4) -> DataFrame:
     )
 
 
-def catchment_regions(hierarchy: DataFrame, flows: DataFrame) -> DataFrame:
+def catchment_regions(hierarchy: DataFrame, pairs: DataFrame) -> DataFrame:
     """Partition municipalities into regions: each region is one ultimate referral hub.
 
-    Every home municipality joins the region of its root hub; a hub that is
-    not itself an origin still heads its region. ``region_admissions`` is the
+    ``pairs`` are the per-pair counts of ``origin_pairs``. Every home
+    municipality joins the region of its root hub; a hub that is not itself
+    an origin still heads its region. ``region_admissions`` is the
     demand of the region's residents and ``retained_share`` the share of it
     treated inside the region.
     """
@@ -225,7 +240,7 @@ def catchment_regions(hierarchy: DataFrame, flows: DataFrame) -> DataFrame:
     heads = members.select(F.col("region").alias("code")).distinct().join(members.select("code"), "code", "left_anti")
     members = members.unionByName(heads.select("code", F.col("code").alias("region"), F.lit(0).alias("depth")))
     sizes = members.groupBy("region").agg(F.count(F.lit(1)).alias("region_size"))
-    pairs = flows.where(F.col("origin").isNotNull()).groupBy("origin", "destination").agg(F.count(F.lit(1)).alias("n"))
+    pairs = pairs.select("origin", "destination", F.col("c").alias("n"))
     home = members.select(F.col("code").alias("origin"), F.col("region").alias("home_region"))
     treated = members.select(F.col("code").alias("destination"), F.col("region").alias("care_region"))
     regional = pairs.join(home, "origin").join(treated, "destination", "left")
@@ -254,16 +269,13 @@ def region_members(hierarchy: DataFrame) -> DataFrame:
     return members.unionByName(heads.select("code", F.col("code").alias("region")))
 
 
-def region_flow_matrix(hierarchy: DataFrame, flows: DataFrame) -> DataFrame:
+def region_flow_matrix(hierarchy: DataFrame, pairs: DataFrame) -> DataFrame:
     """Admissions between catchment regions: home region of the patient, region of the facility.
 
-    Flows are first counted per (origin, destination) pair, then mapped to
-    regions; a destination outside every region, or unknown, has a NULL
-    care region.
+    Reads per-pair counts (``origin_pairs``) and maps both ends to regions; a
+    destination outside every region, or unknown, has a NULL care region.
     """
-    pairs = flows.where(F.col("origin").isNotNull()).groupBy("origin", "destination").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(is_migrant()).alias("m")
-    )
+    pairs = pairs.select("origin", "destination", F.col("c").alias("n"), "m")
     members = region_members(hierarchy)
     home = members.select(F.col("code").alias("origin"), F.col("region").alias("home_region"))
     care = members.select(F.col("code").alias("destination"), F.col("region").alias("care_region"))

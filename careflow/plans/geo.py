@@ -75,8 +75,7 @@ def travel_distance(spark, base_dir):
 
 
 def municipality_summary(spark, base_dir):
-    flows = default_cohort(spark, base_dir)
-    return G.municipality_summary(flows, A.service_gaps(flows), _prefixes(spark, base_dir), _summary(spark, base_dir))
+    return G.municipality_summary(default_cohort(spark, base_dir), _prefixes(spark, base_dir), _summary(spark, base_dir))
 
 
 def boundaries_to_wgs84(source: DataFrame, source_epsg: int) -> DataFrame:

@@ -22,8 +22,8 @@ def hub_hierarchy(spark, base_dir):
 
 
 def catchment_regions(spark, base_dir):
-    flows = default_cohort(spark, base_dir)
-    return N.catchment_regions(N.hub_hierarchy(N.top_destinations(flows)), flows)
+    pairs = N.origin_pairs(default_cohort(spark, base_dir))
+    return N.catchment_regions(N.hub_hierarchy(N.top_destinations(pairs=pairs)), pairs)
 
 
 def approx_distinct_origins(spark, base_dir):
@@ -40,5 +40,5 @@ def heavy_od_pairs(spark, base_dir):
 
 def region_flow_matrix(spark, base_dir):
     """Admissions between catchment regions of the default cohort."""
-    flows = default_cohort(spark, base_dir)
-    return N.region_flow_matrix(N.hub_hierarchy(N.top_destinations(flows)), flows)
+    pairs = N.origin_pairs(default_cohort(spark, base_dir))
+    return N.region_flow_matrix(N.hub_hierarchy(N.top_destinations(pairs=pairs)), pairs)
