@@ -101,14 +101,21 @@ def data_quality_profile(admissions: DataFrame, specialties: DataFrame) -> DataF
 
     One scan: each row is unpivoted into (column, value-as-text) pairs and
     counted per distinct value (combined on each executor first); the
-    per-column profile is then a small aggregation over those counts. Text
-    forms are one-to-one for every column type, so distinct counts are exact.
+    per-column profile is then a small aggregation over those counts. The
+    text forms are one-to-one for every column type, so distinct counts are
+    exact.
     """
+    # Dates and timestamps travel as their day and microsecond numbers:
+    # one-to-one like their text, and much cheaper to produce.
+    as_text = {
+        "dt_inter": F.unix_date("dt_inter").cast("string"),
+        "loaded_at": F.unix_micros("loaded_at").cast("string"),
+    }
     pairs = admissions.select(
         F.explode(
             F.array(
                 *[
-                    F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                    F.struct(F.lit(c).alias("column_name"), as_text.get(c, F.col(c).cast("string")).alias("value"))
                     for c in ADMISSION_COLUMNS
                 ]
             )

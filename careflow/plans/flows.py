@@ -143,8 +143,7 @@ class CohortFilter:
             ]
             parts.append(_any(tests))
         if self.cities:
-            codes = sorted({c.split(" - ", 1)[0] for c in self.cities})
-            parts.append(_in_list(F.col("origin"), codes))
+            parts.append(_in_list(F.col("origin"), cities_to_codes(self.cities)))
         if self.sexes and has_sex:
             parts.append(_in_list(F.col("sex"), [str(s) for s in self.sexes]))
         if self.ages is not None and has_age:
