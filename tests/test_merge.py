@@ -41,3 +41,17 @@ def test_latest_version_tie_rules(spark):
     got = {r["n_aih"]: tuple(r) for r in latest_versions(spark.createDataFrame(rows, ddl)).collect()}
     assert got["1"][3] == "2" and got["1"][7] == "202402"
     assert got["2"] == rows[3]
+
+
+def test_ingest_writes_partitioned_valid_rows_and_counts_reasons(spark, odd, scratch):
+    from careflow.operators.quality import validate_admissions
+    from careflow.plans.quality import read_ingested, write_ingest
+    from careflow.plans.quality_sql import INGEST_ADMISSIONS
+
+    adm = read_admissions(spark, table_path(odd, "internacoes")).frame
+    valid_path, quarantine_path = os.path.join(scratch, "valid"), os.path.join(scratch, "quarantine")
+    counts = {r["reason"]: r["rows"] for r in write_ingest(validate_admissions(adm), valid_path, quarantine_path).collect()}
+    expected = duckdb_result(odd, INGEST_ADMISSIONS)
+    assert counts == expected["reason"].fillna("<valid>").value_counts().rename({"<valid>": None}).to_dict()
+    assert all(d.startswith("admission_month=") for d in os.listdir(valid_path) if not d.startswith(("_", ".")))
+    assert_same_rows(read_ingested(spark, valid_path, quarantine_path), expected)
