@@ -81,26 +81,32 @@ def year_window(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def kpi_totals(spark, base_dir):
+    """Cohort admissions, migrant admissions and the migrant share in percent."""
     return A.kpi_totals(default_cohort(spark, base_dir))
 
 
 def monthly_series(spark, base_dir):
+    """Local and migrant cohort admissions per calendar month, in date order."""
     return A.monthly_series(default_cohort(spark, base_dir))
 
 
 def outflow_by_origin(spark, base_dir):
+    """Share of each home municipality's cohort admissions treated elsewhere (more than 50 admissions)."""
     return A.outflow_by_origin(default_cohort(spark, base_dir))
 
 
 def service_gaps(spark, base_dir):
+    """(home municipality, specialty name) pairs with at least 10 cohort admissions and none local."""
     return A.service_gaps(default_cohort(spark, base_dir))
 
 
 def receiving_hubs(spark, base_dir):
+    """Cohort admissions and patients from elsewhere per treating municipality."""
     return A.receiving_hubs(default_cohort(spark, base_dir))
 
 
 def gap_volume_by_specialty(spark, base_dir):
+    """The ten specialty names with the most patients displaced by service gaps."""
     return A.gap_volume_by_specialty(A.service_gaps(default_cohort(spark, base_dir)))
 
 
@@ -114,86 +120,107 @@ def origin_drilldown(spark, base_dir, code: str | None = None):
 
 
 def origin_monthly_history(spark, base_dir):
+    """Rows, local and migrant rows per (home municipality, year, month), unfiltered."""
     return A.origin_monthly_history(all_flows(spark, base_dir))
 
 
 def top_destinations_per_origin(spark, base_dir):
+    """The three main destinations of each home municipality's migrant patients."""
     return B.top_destinations_per_origin(default_cohort(spark, base_dir))
 
 
 def outflow_by_state_month(spark, base_dir):
+    """Monthly outflow rate per home state."""
     return B.outflow_by_state_month(default_cohort(spark, base_dir))
 
 
 def outflow_rate_yoy(spark, base_dir):
+    """Yearly outflow rate per home municipality and its change from the year before."""
     return B.outflow_rate_yoy(default_cohort(spark, base_dir))
 
 
 def rolling_state_outflow(spark, base_dir):
+    """Twelve-month rolling migrant share per home state."""
     return B.rolling_state_outflow(default_cohort(spark, base_dir))
 
 
 def hub_catchment(spark, base_dir):
+    """Distinct home municipalities and share from other states per receiving municipality."""
     return B.hub_catchment(default_cohort(spark, base_dir))
 
 
 def destination_concentration(spark, base_dir):
+    """Number of destinations, top share and Herfindahl index per home municipality."""
     return B.destination_concentration(default_cohort(spark, base_dir))
 
 
 def specialty_outflow_rates(spark, base_dir):
+    """Outflow rate per specialty name."""
     return B.specialty_outflow_rates(default_cohort(spark, base_dir))
 
 
 def age_sex_outflow(spark, base_dir):
+    """Outflow rate per ten-year age band and sex code."""
     return B.age_sex_outflow(default_cohort(spark, base_dir))
 
 
 def origin_specialty_outflow(spark, base_dir):
+    """Outflow rate per home municipality and specialty (more than 50 admissions)."""
     return B.origin_specialty_outflow(default_cohort(spark, base_dir))
 
 
 def facility_load_ranking(spark, base_dir):
+    """The 100 facilities with the most cohort admissions and their share of outside patients."""
     return B.facility_load_ranking(default_cohort(spark, base_dir, keep=("cnes",)))
 
 
 def outflow_anomalies(spark, base_dir):
+    """Origin months whose outflow rate is more than three deviations from the origin's mean."""
     return B.outflow_anomalies(default_cohort(spark, base_dir))
 
 
 def od_matrix(spark, base_dir):
+    """Cohort admissions per (origin, destination) pair."""
     return B.od_matrix(default_cohort(spark, base_dir))
 
 
 def state_od_matrix(spark, base_dir):
+    """Cohort admissions between home state and treating state."""
     return B.state_od_matrix(default_cohort(spark, base_dir))
 
 
 def net_flow_balance(spark, base_dir):
+    """Migrant patients received minus sent per municipality."""
     return B.net_flow_balance(default_cohort(spark, base_dir))
 
 
 def hubs_by_state(spark, base_dir):
+    """The five main receiving municipalities within each treating state."""
     return B.hubs_by_state(A.receiving_hubs(default_cohort(spark, base_dir)))
 
 
 def gap_persistence(spark, base_dir):
+    """Years in which each (home municipality, specialty) pair was a service gap."""
     return B.gap_persistence(default_cohort(spark, base_dir))
 
 
 def local_service_coverage(spark, base_dir):
+    """Share of demanded specialty names that each municipality treats at home at least once."""
     return B.local_service_coverage(default_cohort(spark, base_dir))
 
 
 def specialty_gaps_by_state(spark, base_dir):
+    """Service gaps rolled up by home state and specialty."""
     return B.specialty_gaps_by_state(A.service_gaps(default_cohort(spark, base_dir)))
 
 
 def gap_destinations(spark, base_dir):
+    """Main destination and its share for the patients of each service gap."""
     return B.gap_destinations(default_cohort(spark, base_dir))
 
 
 def hub_monthly_received(spark, base_dir):
+    """Monthly admissions and patients from elsewhere per treating municipality."""
     return B.hub_monthly_received(default_cohort(spark, base_dir))
 
 

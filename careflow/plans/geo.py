@@ -55,6 +55,7 @@ def _prefixes(spark, base_dir) -> DataFrame:
 
 
 def choropleth_table(spark, base_dir):
+    """Outflow of every ranked origin that has a boundary, with display name and box."""
     outflow = A.outflow_by_origin(default_cohort(spark, base_dir))
     return G.choropleth_table(outflow, _summary(spark, base_dir), _prefixes(spark, base_dir))
 
@@ -66,15 +67,18 @@ def choropleth_map_layer(spark, base_dir):
 
 
 def choropleth_full_map(spark, base_dir):
+    """Every boundary with its origin's outflow rate, 0.0 where unranked."""
     outflow = A.outflow_by_origin(default_cohort(spark, base_dir))
     return G.choropleth_full_map(outflow, _summary(spark, base_dir), _prefixes(spark, base_dir))
 
 
 def travel_distance(spark, base_dir):
+    """Distance travelled by each home municipality's migrant patients."""
     return G.travel_distance(default_cohort(spark, base_dir), _summary(spark, base_dir))
 
 
 def municipality_summary(spark, base_dir):
+    """One profile row per municipality of the cohort."""
     return G.municipality_summary(default_cohort(spark, base_dir), _prefixes(spark, base_dir), _summary(spark, base_dir))
 
 
@@ -86,4 +90,5 @@ def boundaries_to_wgs84(source: DataFrame, source_epsg: int) -> DataFrame:
 
 
 def specialty_travel_distance(spark, base_dir):
+    """Distance travelled by migrant patients of each specialty."""
     return G.specialty_travel_distance(default_cohort(spark, base_dir), _summary(spark, base_dir))

@@ -54,12 +54,14 @@ def dedupe_admissions(spark: SparkSession, base_dir: str, out_path: str | None =
 
 
 def data_quality_profile(spark, base_dir):
+    """Rows, NULLs, distinct values and malformed values of each admission column."""
     return Q.data_quality_profile(
         _admissions(spark, base_dir), read_specialties(spark, table_path(base_dir, "especialidade"))
     )
 
 
 def unmatched_codes(spark, base_dir):
+    """Admission codes matching no facility, specialty, place name or boundary, with row counts."""
     return Q.unmatched_codes(
         _admissions(spark, base_dir),
         read_facilities(spark, table_path(base_dir, "hospital")),
@@ -70,16 +72,20 @@ def unmatched_codes(spark, base_dir):
 
 
 def hospital_conflicts(spark, base_dir):
+    """Facility codes listed more than once and the admission rows they add."""
     return Q.hospital_conflicts(read_facilities(spark, table_path(base_dir, "hospital")), _admissions(spark, base_dir))
 
 
 def resubmission_changes(spark, base_dir):
+    """Admission numbers delivered more than once and the fields that changed."""
     return Q.resubmission_changes(_admissions(spark, base_dir))
 
 
 def late_arrivals(spark, base_dir):
+    """Rows per processing month by delay since the admission month."""
     return Q.late_arrivals(_admissions(spark, base_dir))
 
 
 def specialty_name_merges(spark, base_dir):
+    """Specialty names held by several codes and the admissions they merge."""
     return Q.specialty_name_merges(read_specialties(spark, table_path(base_dir, "especialidade")), _admissions(spark, base_dir))

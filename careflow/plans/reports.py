@@ -32,10 +32,12 @@ def filter_options(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def known_states(spark, base_dir):
+    """Origin state prefixes that are real state codes, with abbreviations."""
     return O.known_states(spark, read_admissions(spark, table_path(base_dir, "internacoes")).frame)
 
 
 def place_options(spark, base_dir, states=("29", "35")):
+    """Labelled municipality choices for the city filter, in the chosen states."""
     return O.place_options(_names(spark, base_dir), states)
 
 
@@ -55,6 +57,7 @@ def city_cohort_kpi(spark, base_dir, labels=None, top_k: int = 3):
 
 
 def outflow_report(spark, base_dir):
+    """Labelled top-20 outflow ranking with the rate as text."""
     c = _default(spark, base_dir)
     return R.outflow_report(A.outflow_by_origin(c.flows), _names(spark, base_dir))
 
@@ -68,11 +71,13 @@ def outflow_report_export(spark: SparkSession, base_dir: str, out_dir: str | Non
 
 
 def hub_report(spark, base_dir):
+    """Labelled top-20 receiving municipalities."""
     c = _default(spark, base_dir)
     return R.hub_report(A.receiving_hubs(c.flows), _names(spark, base_dir))
 
 
 def gap_report(spark, base_dir):
+    """Every service gap, labelled with the municipality name."""
     c = _default(spark, base_dir)
     return R.gap_report(A.service_gaps(c.flows), _names(spark, base_dir))
 
@@ -91,6 +96,7 @@ def report_bundle_export(spark: SparkSession, base_dir: str, out_dir: str | None
 
 
 def kpi_display(spark, base_dir):
+    """Headline figures formatted for display."""
     return R.kpi_display(A.kpi_totals(_default(spark, base_dir).flows))
 
 
