@@ -10,6 +10,7 @@ from careflow.plans.analyses import default_cohort
 
 
 def hub_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """PageRank of every municipality in the network of migrant flows."""
     return N.pagerank(N.migrant_edges(default_cohort(spark, base_dir)))
 
 

@@ -25,6 +25,7 @@ def _default(spark, base_dir):
 
 
 def filter_options(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Domains of the filter panel as (facet, value) rows."""
     adm = read_admissions(spark, table_path(base_dir, "internacoes"))
     return O.filter_options(
         adm, read_specialties(spark, table_path(base_dir, "especialidade")), year_window_job(spark, base_dir)
