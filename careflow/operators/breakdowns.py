@@ -340,3 +340,17 @@ def hub_monthly_received(flows: DataFrame) -> DataFrame:
 def cohort_counts(flows: DataFrame, *keys: str) -> DataFrame:
     counts = flow_counts(flows, *keys)
     return counts.select(*keys, F.col("total").alias("demand"), "local", "migrant")
+
+
+def gap_trend(flows: DataFrame, min_demand: int = GAP_MIN_DEMAND) -> DataFrame:
+    """Service gaps per home state and year: how many pairs, and how many patients they displace.
+
+    The gap test is applied within each year, as in ``gap_persistence``;
+    a NULL origin gives a NULL state.
+    """
+    yearly = flow_counts(flows, "origin", "specialty", "year").where(
+        (F.col("local") == 0) & (F.col("total") >= min_demand)
+    )
+    return yearly.groupBy(state_prefix("origin").alias("state"), "year").agg(
+        F.count(F.lit(1)).alias("gaps"), F.sum("total").cast("long").alias("displaced")
+    )

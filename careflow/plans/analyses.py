@@ -252,3 +252,8 @@ def custom_cohort_counts(spark, base_dir, spec: CohortFilter = EXAMPLE_FILTER):
     return B.cohort_counts(c.flows, "origin", "specialty")
 
 
+
+
+def gap_trend(spark, base_dir):
+    """Service gaps per home state and year, to see whether gaps close over time."""
+    return B.gap_trend(default_cohort(spark, base_dir))

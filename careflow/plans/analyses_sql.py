@@ -289,3 +289,11 @@ FROM flows
 WHERE year BETWEEN 2021 AND 2023 AND specialty IN ('Obstetricia', 'Pediatria')
   AND substring(origin, 1, 2) IN ('29', '35') AND sex IN ('3') AND age BETWEEN 15 AND 45
 GROUP BY origin, specialty"""
+
+GAP_TREND = COHORT + """,
+g AS (
+  SELECT origin, specialty, year, count(*) AS n FROM cohort GROUP BY origin, specialty, year
+  HAVING count(CASE WHEN is_local THEN 1 END) = 0 AND count(*) >= 10
+)
+SELECT substring(origin, 1, 2) AS state, year, count(*) AS gaps, CAST(sum(n) AS BIGINT) AS displaced
+FROM g GROUP BY 1, 2"""

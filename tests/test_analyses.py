@@ -40,6 +40,7 @@ CASES = [
     ("period_comparison", jobs.period_comparison, sql.PERIOD_COMPARISON),
     ("hub_monthly_received", jobs.hub_monthly_received, sql.HUB_MONTHLY_RECEIVED),
     ("custom_cohort_counts", jobs.custom_cohort_counts, sql.CUSTOM_COHORT_COUNTS),
+    ("gap_trend", jobs.gap_trend, sql.GAP_TREND),
 ]
 
 ORDERED = {"monthly_series", "outflow_by_origin", "service_gaps", "receiving_hubs",
