@@ -189,3 +189,38 @@ def specialty_travel_distance(flows: DataFrame, boundary_summary: DataFrame) ->
         "specialty", "migrant", "measured",
         F.when(F.col("measured") > 0, F.col("km_sum") / F.col("measured")).alias("mean_km"), "max_km",
     )
+
+
+def facility_catchment(flows: DataFrame, boundary_summary: DataFrame) -> DataFrame:
+    """Reach of each facility: rows, outside patients, distinct home places and distance travelled.
+
+    Needs flows built with ``keep=("cnes",)``; rows with a NULL ``cnes``
+    are left out. Counts are taken per (facility, treating place, home
+    place) first, so distances are computed once per triple and weighted.
+    Distances cover migrant rows whose two places each have exactly one
+    boundary.
+    """
+    triples = flows.where(F.col("cnes").isNotNull()).groupBy("cnes", "destination", "origin").agg(
+        F.count(F.lit(1)).alias("c"), count_migrant().alias("m")
+    )
+    centres = bounded_broadcast(box_centres(boundary_summary))
+    o = centres.select(F.col("code").alias("o_code"), F.col("lon").alias("o_lon"), F.col("lat").alias("o_lat"))
+    d = centres.select(F.col("code").alias("d_code"), F.col("lon").alias("d_lon"), F.col("lat").alias("d_lat"))
+    located = triples.join(o, triples["origin"] == o["o_code"], "left").join(d, triples["destination"] == d["d_code"], "left")
+    km = F.when(
+        (F.col("m") > 0) & F.col("o_code").isNotNull() & F.col("d_code").isNotNull(),
+        haversine_km("o_lon", "o_lat", "d_lon", "d_lat"),
+    )
+    measured = F.when(km.isNotNull(), F.col("m")).otherwise(0)
+    per_facility = located.groupBy("cnes").agg(
+        F.sum("c").cast("long").alias("admissions"),
+        F.sum("m").cast("long").alias("from_elsewhere"),
+        F.count_distinct("origin").alias("origins"),
+        F.sum(measured).cast("long").alias("measured"),
+        F.sum(km * F.col("m")).alias("km_sum"),
+        F.max(km).alias("max_km"),
+    )
+    return per_facility.select(
+        "cnes", "admissions", "from_elsewhere", "origins",
+        F.when(F.col("measured") > 0, F.col("km_sum") / F.col("measured")).alias("mean_km"), "max_km",
+    )

@@ -92,3 +92,8 @@ def boundaries_to_wgs84(source: DataFrame, source_epsg: int) -> DataFrame:
 def specialty_travel_distance(spark, base_dir):
     """Distance travelled by migrant patients of each specialty."""
     return G.specialty_travel_distance(default_cohort(spark, base_dir), _summary(spark, base_dir))
+
+
+def facility_catchment(spark, base_dir):
+    """Reach of each facility: outside patients, distinct home places, distance travelled."""
+    return G.facility_catchment(default_cohort(spark, base_dir, keep=("cnes",)), _summary(spark, base_dir))

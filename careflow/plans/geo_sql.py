@@ -90,3 +90,19 @@ m AS (
 )
 SELECT specialty, count(*) AS migrant, count(km) AS measured, avg(km) AS mean_km, max(km) AS max_km
 FROM m GROUP BY specialty"""
+
+FACILITY_CATCHMENT = COHORT + ",\n" + BOUNDARY_SUMMARY.lstrip() + """,
+c AS (SELECT code, (min(min_lon) + min(max_lon)) / 2 AS lon, (min(min_lat) + min(max_lat)) / 2 AS lat
+      FROM bs GROUP BY code HAVING count(*) = 1),
+m AS (
+  SELECT f.cnes, f.origin, f.is_migrant,
+    CASE WHEN f.is_migrant AND co.code IS NOT NULL AND cd.code IS NOT NULL THEN
+      2 * 6371.0088 * asin(sqrt(pow(sin((radians(cd.lat) - radians(co.lat)) / 2), 2)
+        + cos(radians(co.lat)) * cos(radians(cd.lat)) * pow(sin((radians(cd.lon) - radians(co.lon)) / 2), 2)))
+    END AS km
+  FROM cohort f LEFT JOIN c co ON co.code = f.origin LEFT JOIN c cd ON cd.code = f.destination
+  WHERE f.cnes IS NOT NULL
+)
+SELECT cnes, count(*) AS admissions, count(CASE WHEN is_migrant THEN 1 END) AS from_elsewhere,
+       count(DISTINCT origin) AS origins, avg(km) AS mean_km, max(km) AS max_km
+FROM m GROUP BY cnes"""

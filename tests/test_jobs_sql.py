@@ -57,3 +57,11 @@ def test_map_layer_keeps_geometry(spark, sf001):
     assert layer.count() == table.count()
     row = layer.where("geometry is not null").first()
     assert row is not None and len(row["geometry"][0][0][0]) == 2
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_facility_catchment(spark, request, tables):
+    from careflow.plans import geo as g
+
+    base = request.getfixturevalue(tables)
+    assert_same_rows(g.facility_catchment(spark, base), duckdb_result(base, geo_sql.FACILITY_CATCHMENT))
