@@ -2,14 +2,14 @@
 
 Layout of a target folder::
 
-    delta/batch=<id>/      one merged batch, already one row per admission number
+    delta/batch=<id>/      the rows of one batch, as delivered
     base/seq=<n>/          compacted snapshot of every batch listed in the log
     _compactions/          log: one row per (compaction, batch folded into it)
 
-Each batch (a processing month, or a streaming micro-batch) is reduced to one
-row per ``n_aih`` and written as its own delta folder. Spark's output
-committer publishes a folder only when the whole write succeeded, so a delta
-folder that can be read is a committed batch. Reading the target resolves
+Each batch (a processing month, or a streaming micro-batch) is written as it
+arrives to its own delta folder, with no shuffle. Spark's output committer
+publishes a folder only when the whole write succeeded, so a delta folder
+that can be read is a committed batch. Reading the target resolves
 the latest base plus the deltas not yet folded into it by one rule: the
 latest ``loaded_at`` wins, then the larger ``competencia``, then the larger
 values in column order. Every ``compact_every`` pending batches the deltas
@@ -104,7 +104,7 @@ class MergeTarget:
         if batch_id in self.committed_batches():
             return False
         delta = f"{self.path}/delta/batch={batch_id}"
-        latest_versions(rows.select(*ADMISSION_COLUMNS)).write.mode("overwrite").parquet(delta)
+        rows.select(*ADMISSION_COLUMNS).write.mode("overwrite").parquet(delta)
         self._committed.add(batch_id)
         if len(self._state()[1]) >= self.compact_every:
             self.compact()
