@@ -1,7 +1,8 @@
-"""Connected components of a distributed edge list."""
+"""Connected components: of a distributed edge list, and of index arrays within a task."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,3 +42,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         low = _to_smallest(larger)
         smaller = low.where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         pairs = stored(smaller.union(low.select("u", F.col("m").alias("v"))).distinct(), "edges")
+
+
+def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Join the groups of ``a[k]`` and ``b[k]`` in place; ``root`` holds each element's smallest group member."""
+    while True:
+        left, right = root[a], root[b]
+        apart = left != right
+        if not apart.any():
+            return
+        a, b, left, right = a[apart], b[apart], left[apart], right[apart]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while (root[root] != root).any():
+            root[:] = root[root]

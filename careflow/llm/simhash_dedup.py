@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from careflow.llm.components import connected_components
+from careflow.llm.components import connected_components, unite
 from careflow.llm.storage import stored
 
 SHINGLE_WORDS = 3
@@ -75,24 +75,16 @@ def block_masks(blocks: int = BLOCKS, max_distance: int = MAX_DISTANCE) -> list[
 
 
 def _links(keys: np.ndarray, fps: np.ndarray, nodes: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """Edges from nodes to the smallest node they reach, among rows sorted by key."""
-    ends = np.searchsorted(keys, keys, side="right")
-    left, right, rows, step = [], [], np.arange(len(keys)), 1
+    """Edges that hold together the linked rows of each key, among rows sorted by key."""
+    ends, root = np.searchsorted(keys, keys, side="right"), np.arange(len(keys))
+    rows, step = np.arange(len(keys)), 1
     while len(rows := rows[rows + step < ends[rows]]):
-        close = rows[np.bitwise_count((fps[rows] ^ fps[rows + step]).view(np.uint64)) <= max_distance]
-        left.append(close)
-        right.append(close + step)
+        bits = np.bitwise_count((fps[rows] ^ fps[rows + step]).view(np.uint64))
+        close = rows[bits <= max_distance]
+        unite(root, close, close + step)
         step += 1
-    if not left:
-        return nodes[:0], nodes[:0]
-    a, b = np.concatenate(left), np.concatenate(right)
-    label = nodes.copy()
-    while True:
-        before = label.copy()
-        np.minimum.at(label, a, label[b])
-        np.minimum.at(label, b, label[a])
-        if (label == before).all():
-            return nodes[label != nodes], label[label != nodes]
+    moved = root != np.arange(len(keys))
+    return nodes[moved], nodes[root[moved]]
 
 
 def fingerprint_links(unique: DataFrame, max_distance: int = MAX_DISTANCE, blocks: int = BLOCKS) -> DataFrame:
