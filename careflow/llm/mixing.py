@@ -132,6 +132,18 @@ def mixed(documents: DataFrame, weights: Sequence[float] = WEIGHTS, share: float
     )
 
 
+@F.pandas_udf("string")
+def _cut(texts: pd.Series, sizes: pd.Series, begins: pd.Series, ends: pd.Series) -> pd.Series:
+    """The words of each text from every begin to its end; the text itself if that is all of them."""
+    out = []
+    for text, size, begin, end in zip(texts, sizes, begins, ends, strict=True):
+        if (end - begin).sum() < size:
+            words = text.encode("utf-8", "surrogatepass").split()
+            text = b" ".join(w for b, e in zip(begin, end, strict=True) for w in words[b:e]).decode("utf-8", "surrogatepass")
+        out.append(text)
+    return pd.Series(out, dtype=object)
+
+
 def mixed_documents(documents: DataFrame, **parameters) -> DataFrame:
     """The mix as documents, with the columns of ``documents``: one row per document and pass.
 
@@ -140,12 +152,10 @@ def mixed_documents(documents: DataFrame, **parameters) -> DataFrame:
     nothing is taken are left out. The doc_id must be unique.
     """
     plan = mixed(documents, **parameters).where("taken > 0").select("doc_id", "size", F.explode(F.array_distinct("pieces.pass")).alias("pass"), "pieces")
-    plan = plan.withColumn("pieces", F.filter("pieces", lambda p: p["pass"] == F.col("pass"))).withColumnsRenamed({"size": "_size", "pass": "_pass", "pieces": "_pieces"})
-    whole = F.aggregate("_pieces", F.lit(0).cast("long"), lambda n, p: n + p["to"] - p["from"]) == F.col("_size")
-    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
-    cut = F.array_join(F.flatten(F.transform("_pieces", lambda p: F.slice("_words", p["from"].cast("int") + 1, (p["to"] - p["from"]).cast("int")))), " ")
-    rows = documents.join(plan, "doc_id").withColumn("_words", F.when(~whole, words))
-    rows = rows.withColumn("text", F.when(whole, F.col("text")).otherwise(cut))
+    own = F.filter("pieces", lambda p: p["pass"] == F.col("pass"))
+    plan = plan.select("doc_id", "size", own["from"].alias("begins"), own["to"].alias("ends"))
+    plan = plan.withColumnsRenamed({"size": "_size", "begins": "_begins", "ends": "_ends"})
+    rows = documents.join(plan, "doc_id").withColumn("text", _cut("text", "_size", "_begins", "_ends"))
     if "n_chars" in documents.columns:
         rows = rows.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return rows.select(documents.columns)
