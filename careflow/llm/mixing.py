@@ -91,7 +91,9 @@ def _drawn_blocks(spark: SparkSession, sources: pd.DataFrame, seed: int) -> Data
     shards = spark.range(-(-total // SHARD_SLOTS)).mapInPandas(draw, "shard long, source_no int, n long").where("n > 0")
     earlier = Window.partitionBy("source_no").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     first = F.coalesce(F.sum("n").over(earlier), F.lit(0))
-    turns = shards.withColumn("first", first).select("source_no", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("n") - 1)).alias("turn"))
+    # The drawn counts are few and small, the slots they stand for are many.
+    spread = shards.withColumn("first", first).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "shard", "source_no")
+    turns = spread.select("source_no", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("n") - 1)).alias("turn"))
     blocks = spark.createDataFrame(sources[["source_no", "blocks"]], "source_no int, blocks long")
     turns = turns.join(F.broadcast(blocks), "source_no").withColumn("pass", F.floor(F.col("turn") / F.col("blocks")))
     # Chance may draw a slot more than the passes allowed hold; such a slot stays empty.

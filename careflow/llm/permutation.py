@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# An even number, so that the digits end in the order in which they started.
 ROUNDS = 4
 # Steps outside the range before the walk gives up. At most one in sqrt(size)
 # numbers lies outside, so even one long walk is practically impossible.
@@ -12,14 +13,17 @@ MAX_WALK = 64
 
 
 def _feistel(index: Column, high: Column, low: Column, key: Column) -> Column:
-    """Permute 0 .. high * low - 1: two digits in mixed base, each shifted by a hash of the other."""
-    left, right = F.floor(index / low).cast("long"), F.pmod(index, low)
-    for r in range(ROUNDS):
-        if r % 2:
-            left = F.pmod(left + F.pmod(F.xxhash64(right, key, F.lit(r)), high), high)
-        else:
-            right = F.pmod(right + F.pmod(F.xxhash64(left, key, F.lit(r)), low), low)
-    return left * low + right
+    """Permute 0 .. high * low - 1: two digits in mixed base, each shifted in turn by a hash of the other.
+
+    The rounds run as a fold, since written out they would repeat each other's expressions.
+    """
+    digits = F.struct(F.pmod(index, low).alias("a"), low.alias("size_a"), F.floor(index / low).cast("long").alias("b"), high.alias("size_b"))
+
+    def shifted(d: Column, r: Column) -> Column:
+        a = F.pmod(d["a"] + F.pmod(F.xxhash64(d["b"], key, r), d["size_a"]), d["size_a"])
+        return F.struct(d["b"].alias("a"), d["size_b"].alias("size_a"), a.alias("b"), d["size_a"].alias("size_b"))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), digits, shifted, lambda d: d["b"] * d["size_a"] + d["a"])
 
 
 def permuted(index: Column, size: Column, key: Column) -> Column:
@@ -31,9 +35,11 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
     """
     high = F.ceil(F.sqrt(size.cast("double"))).cast("long")
     low = F.ceil(size / high).cast("long")
-    walked = F.aggregate(
-        F.sequence(F.lit(1), F.lit(MAX_WALK)),
-        _feistel(index, high, low, key),
-        lambda at, _: F.when(at < size, at).otherwise(_feistel(at, high, low, key)),
-    )
-    return walked
+    steps = F.sequence(F.lit(1), F.lit(MAX_WALK))
+
+    def walked(start: Column) -> Column:
+        return F.aggregate(steps, start, lambda at, _: F.when(at < size, at).otherwise(_feistel(at, high, low, key)))
+
+    # Through an array of one element, so that the first step is computed once.
+    first = F.array(_feistel(index, high, low, key))
+    return F.get(F.transform(first, lambda at: F.when(at < size, at).otherwise(walked(at))), F.lit(0))
