@@ -111,8 +111,7 @@ def identified(documents: DataFrame, labelled: DataFrame) -> DataFrame:
 
 def with_known_language(documents: DataFrame) -> DataFrame:
     """The documents whose language is clear, with all their columns; learns from their own labels."""
-    clear = identified(documents, documents).where(~F.col("identified.rejected"))
-    return clear.select(documents.columns)
+    return documents.where(~language(F.col("text"), learn_dictionaries(documents))["rejected"])
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 from pyspark.sql.window import Window
 
 from careflow.llm.permutation import permuted
@@ -134,7 +135,7 @@ def mixed(documents: DataFrame, weights: Sequence[float] = WEIGHTS, share: float
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _cut(texts: pd.Series, sizes: pd.Series, begins: pd.Series, ends: pd.Series) -> pd.Series:
     """The words of each text from every begin to its end; the text itself if that is all of them."""
     out = []

@@ -21,7 +21,7 @@ BUCKET_ROWS = 20_000
 
 
 def numbered(frame: DataFrame, keys: list[str], rows: int) -> DataFrame:
-    """Add ``row_number``: 0 to ``rows`` - 1, without gaps, depending only on the data.
+    """Add ``_row``: 0 to ``rows`` - 1, without gaps, depending only on the data.
 
     Rows go to buckets by a hash of ``keys``; a bucket's rows are numbered in key
     order and start where the buckets before it end. No task sees more than its
@@ -36,7 +36,7 @@ def numbered(frame: DataFrame, keys: list[str], rows: int) -> DataFrame:
     starts = F.broadcast(starts) if buckets <= BROADCAST_ROWS else starts
     in_bucket = F.row_number().over(Window.partitionBy("_bucket").orderBy(*keys))
     placed = frame.withColumn("_place", in_bucket).join(starts, "_bucket")
-    return placed.withColumn("row_number", F.col("_start") + F.col("_place") - 1).drop("_bucket", "_start", "_place")
+    return placed.withColumn("_row", F.col("_start") + F.col("_place") - 1).drop("_bucket", "_start", "_place")
 
 
 def sharded(frame: DataFrame, keys: list[str], shards: int = SHARDS, seed: int = SEED) -> DataFrame:
@@ -46,10 +46,10 @@ def sharded(frame: DataFrame, keys: list[str], shards: int = SHARDS, seed: int =
     every run, and independent of how the table is partitioned. Null keys are
     allowed. Columns of ``frame`` with these two names are replaced.
     """
-    frame = frame.drop("shard", "slot", "row_number")
+    frame = frame.drop("shard", "slot")
     rows = frame.count()
-    place = permuted(F.col("row_number"), F.lit(rows).cast("long"), F.lit(seed))
-    placed = numbered(frame, keys, rows).withColumn("_at", place).drop("row_number")
+    place = permuted(F.col("_row"), F.lit(max(rows, 1)).cast("long"), F.lit(seed))
+    placed = numbered(frame, keys, rows).withColumn("_at", place).drop("_row")
     shard, slot = F.pmod("_at", F.lit(shards)).cast("int"), F.floor(F.col("_at") / shards).cast("long")
     return placed.withColumns({"shard": shard, "slot": slot}).drop("_at")
 
