@@ -31,7 +31,7 @@ PRIOR = 4.0
 # Steps of the stored log10 probabilities; 255 of them reach down to 1e-12.75.
 STEP = 0.05
 # Tokens counted together before they are shuffled.
-RUN_TOKENS = 2_000_000
+RUN_TOKENS = 1_000_000
 _PART_FIELDS = "part int, path string, width int, kind string, nodes long, words long, total long"
 
 

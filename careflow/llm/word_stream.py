@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 # Text bytes handled at once; a longer text is handled alone.
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 20
 # The mark after the last word of a text.
 END = np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
@@ -44,7 +44,7 @@ def _words(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts = np.flatnonzero(first & ~blank)
     if not len(starts):
         return np.empty(0, np.uint64), np.empty(0, np.int64)
-    power, inverse = _powers(1 << max(22, int(len(data)).bit_length()))
+    power, inverse = _powers(1 << max(20, int(len(data)).bit_length()))
     sums = np.add.reduceat(np.where(blank, np.uint64(0), _CODES[data] * power[: len(data)]), starts)
     hashes = sums * inverse[starts]
     hashes ^= hashes >> np.uint64(32)
