@@ -139,4 +139,4 @@ def fill_rate(rate: Column | str) -> Column:
 
 def code_digits(code: Column | str, n: int) -> Column:
     """True when the text is exactly ``n`` ASCII digits (no spaces, no signs)."""
-    return F.coalesce(col_or(code).rlike(f"^[0-9]{{{n}}}$"), F.lit(False))
+    return F.coalesce(col_or(code).rlike(f"^[0-9]{{{n}}}\\z"), F.lit(False))

@@ -20,10 +20,13 @@ def state_abbreviation(code: Column) -> Column:
     return F.try_element_at(F.create_map(*pairs), code)
 
 
-def state_code_of(abbreviation: Column) -> Column:
-    """Two-digit state code of an abbreviation; NULL when unknown."""
-    pairs = [F.lit(x) for k, v in STATE_ABBREVIATIONS.items() for x in (v, k)]
-    return F.try_element_at(F.create_map(*pairs), abbreviation)
+def state_code(state: str) -> str:
+    """Two-digit code of a state given by code or abbreviation; an unknown state is an error."""
+    codes = {abbreviation: code for code, abbreviation in STATE_ABBREVIATIONS.items()}
+    code = codes.get(state.upper(), state)
+    if code not in STATE_ABBREVIATIONS:
+        raise ValueError(f"unknown state: {state}")
+    return code
 
 
 def states_frame(spark: SparkSession) -> DataFrame:

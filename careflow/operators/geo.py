@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from careflow.functions.columns import UNKNOWN_NAME, count_local, count_migrant, fill_rate, outflow_rate
 from careflow.operators.analyses import GAP_MIN_DEMAND
-from careflow.session import bounded_broadcast, reliable_checkpoint
+from careflow.session import reliable_checkpoint
 
 # Mean Earth radius used for great-circle distances, in kilometres.
 EARTH_RADIUS_KM = 6371.0088
@@ -17,7 +17,7 @@ BOX_COLUMNS = ("n_vertices", "min_lon", "max_lon", "min_lat", "max_lat")
 
 def _named(frame: DataFrame, key: str, prefixes: DataFrame) -> DataFrame:
     """Left-join names whose id begins with ``frame[key]``; several names repeat the row."""
-    names = bounded_broadcast(prefixes.withColumnRenamed("name", "place_name_lookup"))
+    names = prefixes.withColumnRenamed("name", "place_name_lookup")
     return frame.join(names, frame[key] == names["prefix"], "left").drop("prefix")
 
 
@@ -88,7 +88,7 @@ def travel_distance(flows: DataFrame, boundary_summary: DataFrame) -> DataFrame:
     pairs = flows.where(F.col("origin") != F.col("destination")).groupBy("origin", "destination").agg(
         F.count(F.lit(1)).alias("c")
     )
-    centres = bounded_broadcast(box_centres(boundary_summary))
+    centres = box_centres(boundary_summary)
     o = centres.select(F.col("code").alias("o_code"), F.col("lon").alias("o_lon"), F.col("lat").alias("o_lat"))
     d = centres.select(F.col("code").alias("d_code"), F.col("lon").alias("d_lon"), F.col("lat").alias("d_lat"))
     located = pairs.join(o, pairs["origin"] == o["o_code"], "left").join(d, pairs["destination"] == d["d_code"], "left")
@@ -148,8 +148,8 @@ def municipality_summary(flows: DataFrame, prefixes: DataFrame, boundary_summary
     with_boundary = boundary_summary.select("code").distinct().withColumn("has_boundary", F.lit(True))
     out = (
         per_code.join(gap_counts, "code", "left")
-        .join(bounded_broadcast(first_names), "code", "left")
-        .join(bounded_broadcast(with_boundary), "code", "left")
+        .join(first_names, "code", "left")
+        .join(with_boundary, "code", "left")
     )
     return out.select(
         "code",
@@ -174,7 +174,7 @@ def specialty_travel_distance(flows: DataFrame, boundary_summary: DataFrame) ->
     triples = flows.where(F.col("origin") != F.col("destination")).groupBy("specialty", "origin", "destination").agg(
         F.count(F.lit(1)).alias("c")
     )
-    centres = bounded_broadcast(box_centres(boundary_summary))
+    centres = box_centres(boundary_summary)
     o = centres.select(F.col("code").alias("o_code"), F.col("lon").alias("o_lon"), F.col("lat").alias("o_lat"))
     d = centres.select(F.col("code").alias("d_code"), F.col("lon").alias("d_lon"), F.col("lat").alias("d_lat"))
     located = triples.join(o, triples["origin"] == o["o_code"], "left").join(d, triples["destination"] == d["d_code"], "left")
@@ -203,7 +203,7 @@ def facility_catchment(flows: DataFrame, boundary_summary: DataFrame) -> DataFra
     triples = flows.where(F.col("cnes").isNotNull()).groupBy("cnes", "destination", "origin").agg(
         F.count(F.lit(1)).alias("c"), count_migrant().alias("m")
     )
-    centres = bounded_broadcast(box_centres(boundary_summary))
+    centres = box_centres(boundary_summary)
     o = centres.select(F.col("code").alias("o_code"), F.col("lon").alias("o_lon"), F.col("lat").alias("o_lat"))
     d = centres.select(F.col("code").alias("d_code"), F.col("lon").alias("d_lon"), F.col("lat").alias("d_lat"))
     located = triples.join(o, triples["origin"] == o["o_code"], "left").join(d, triples["destination"] == d["d_code"], "left")

@@ -76,6 +76,8 @@ def pagerank(
         factor = damping**checkpoint_every
         if change * factor / (1 - factor) < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank did not settle within {max_rounds} rounds")
     total = y.agg(F.sum("y")).first()[0]
     in_w = edges.groupBy(F.col("dst").alias("code")).agg(F.sum("w").alias("in_weight"))
     out = out_w.select(F.col("src").alias("code"), F.col("out_w").alias("out_weight"))

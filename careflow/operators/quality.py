@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careflow.functions.columns import code_digits, place_code6
-from careflow.session import bounded_broadcast
 from careflow.sources.tables import ADMISSIONS_SCHEMA
 
 ADMISSION_COLUMNS = tuple(f.name for f in ADMISSIONS_SCHEMA.fields)
@@ -61,7 +60,9 @@ def latest_versions(admissions: DataFrame) -> DataFrame:
 
 def resubmission_changes(admissions: DataFrame) -> DataFrame:
     """Numbers delivered more than once, with the fields that changed from first to last version."""
-    distinct_rows = admissions.groupBy(*ADMISSION_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    # Few numbers repeat, so only their rows are shuffled whole.
+    repeated = admissions.groupBy("n_aih").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("n_aih")
+    distinct_rows = admissions.join(repeated, "n_aih", "left_semi").groupBy(*ADMISSION_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     per_number = distinct_rows.groupBy("n_aih").agg(
         F.sum("n").cast("long").alias("copies"),
         F.count(F.lit(1)).alias("versions"),
@@ -122,9 +123,7 @@ def data_quality_profile(admissions: DataFrame, specialties: DataFrame) -> DataF
         ).alias("p")
     ).select("p.*")
     per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    known_specialties = bounded_broadcast(
-        specialties.where(F.col("espec").isNotNull()).select(F.col("espec").alias("known_espec")).distinct()
-    )
+    known_specialties = specialties.where(F.col("espec").isNotNull()).select(F.col("espec").alias("known_espec")).distinct()
     per_value = per_value.join(
         known_specialties,
         (F.col("column_name") == F.lit("espec")) & (F.col("value") == F.col("known_espec")),
@@ -139,18 +138,19 @@ def data_quality_profile(admissions: DataFrame, specialties: DataFrame) -> DataF
         .when(F.col("column_name") == "espec", F.col("known_espec").isNull())
         .when(F.col("column_name") == "idade", ~F.coalesce(age.between(0, 120), F.lit(False)))
         .when(F.col("column_name") == "sexo", ~v.isin("1", "3"))
-        .when(F.col("column_name") == "competencia", ~F.coalesce(v.rlike("^[0-9]{4}(0[1-9]|1[0-2])$"), F.lit(False)))
+        .when(F.col("column_name") == "competencia", ~F.coalesce(v.rlike("^[0-9]{4}(0[1-9]|1[0-2])\\z"), F.lit(False)))
         .otherwise(F.lit(False))
     )
-    order = F.array_position(F.array(*[F.lit(c) for c in ADMISSION_COLUMNS]), F.col("column_name"))
     profile = per_value.groupBy("column_name").agg(
         F.sum("n").cast("long").alias("rows"),
         F.sum(F.when(v.isNull(), F.col("n")).otherwise(0)).cast("long").alias("nulls"),
         F.count(v).alias("distinct_values"),
         F.sum(F.when(v.isNotNull() & bad, F.col("n")).otherwise(0)).cast("long").alias("invalid"),
-        F.first(order).alias("pos"),
     )
-    return profile.orderBy("pos").drop("pos")
+    # Every column has its row, also in the profile of an empty table.
+    columns = admissions.sparkSession.createDataFrame(list(enumerate(ADMISSION_COLUMNS)), "pos int, column_name string")
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows", "nulls", "distinct_values", "invalid")]
+    return columns.join(profile, "column_name", "left").orderBy("pos").select("column_name", *counts)
 
 
 def unmatched_codes(
@@ -197,7 +197,7 @@ def unmatched_codes(
         .where(F.col("code").isNotNull())
         .distinct()
     )
-    return by_kind.join(bounded_broadcast(references), ["kind", "code"], "left_anti").select(
+    return by_kind.join(references, ["kind", "code"], "left_anti").select(
         "kind", "code", "rows"
     )
 

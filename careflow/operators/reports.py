@@ -16,7 +16,7 @@ from careflow.functions.columns import (
     share_pct,
 )
 from careflow.operators.analyses import GAP_MIN_DEMAND, OUTFLOW_MIN_DEMAND
-from careflow.session import bounded_broadcast, reliable_checkpoint
+from careflow.session import reliable_checkpoint
 
 # Rows kept in the exported rankings.
 REPORT_TOP = 20
@@ -32,7 +32,7 @@ HUB_SHEET = "Polos Receptores"
 
 def label_places(frame: DataFrame, key: str, place_names: DataFrame) -> DataFrame:
     """Add ``place`` = ``code - name`` for ``frame[key]``; a code with several names repeats."""
-    names = bounded_broadcast(place_names.select(F.col("code").alias("_code"), F.col("name").alias("_name")))
+    names = place_names.select(F.col("code").alias("_code"), F.col("name").alias("_name"))
     joined = frame.join(names, frame[key] == names["_code"], "left")
     return joined.withColumn("place", place_label(F.col(key), F.col("_name"))).drop("_code", "_name")
 

@@ -4,9 +4,8 @@
 municipality) and specialties (for the specialty name). Both joins are left
 joins on exact codes, so an admission with no facility or specialty match
 keeps one row with NULLs, and a code listed twice in a dimension multiplies
-the admission. Both dimensions are small and fixed in size; they are
-broadcast after a size check, so the large admissions side is never
-shuffled for the join.
+the admission. Both dimensions are small and fixed in size, so Spark
+broadcasts them and the large admissions side is not shuffled for the join.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careflow.functions.columns import is_local, is_migrant, month_of, year_of
-from careflow.session import bounded_broadcast
+from careflow.functions.states import state_code
 from careflow.sources.tables import Admissions
 
 FLOW_COLUMNS = (
@@ -54,8 +53,8 @@ def build_flows(
     """
     facility_side = facilities.select("cnes", F.col("munic_mov").alias("destination"))
     specialty_side = specialties.select("espec", F.col("descricao").alias("specialty"))
-    joined = admissions.join(bounded_broadcast(facility_side), on="cnes", how="left").join(
-        bounded_broadcast(specialty_side), on="espec", how="left"
+    joined = admissions.join(facility_side, on="cnes", how="left").join(
+        specialty_side, on="espec", how="left"
     )
     return joined.select(
         F.col("n_aih").alias("admission_id"),
@@ -72,27 +71,14 @@ def build_flows(
     )
 
 
-_latest_years: dict[tuple[int, int, int], int] = {}
-
-
 def latest_year(admissions: DataFrame, default: int = DEFAULT_LATEST_YEAR) -> int:
     """Latest calendar year of ``dt_inter``; ``default`` without any date.
 
     Runs one aggregation over a single column; only the scalar reaches the
-    driver. The answer is remembered per session and admissions plan, as a
-    dashboard keeps its filter domains; jobs over data that keeps changing
-    within one session pass an explicit ``CohortFilter(years=...)`` or call
-    ``forget_latest_years()``.
+    driver. It is read anew for every job, so a job sees data that arrived before it.
     """
-    key = (id(admissions.sparkSession), admissions.semanticHash(), default)
-    if key not in _latest_years:
-        row = admissions.agg(F.max("dt_inter").alias("d")).first()
-        _latest_years[key] = row["d"].year if row is not None and row["d"] is not None else default
-    return _latest_years[key]
-
-
-def forget_latest_years() -> None:
-    _latest_years.clear()
+    latest = admissions.agg(F.max("dt_inter").alias("d")).first()["d"]
+    return default if latest is None else latest.year
 
 
 def year_window(admissions: DataFrame, years: int = DEFAULT_WINDOW_YEARS) -> tuple[int, int]:
@@ -110,6 +96,8 @@ class CohortFilter:
     """A filter set for the analyses. Empty tuples mean no restriction.
 
     ``years`` and ``ages`` are inclusive ranges (``None`` for no limit).
+    ``states`` holds two-digit codes or abbreviations (``35`` or ``SP``); an
+    unknown one is an error.
     ``states`` and ``cities`` restrict the home municipality only, so filtered
     receiving hubs read as "where these residents go". ``cities`` holds
     ``code - name`` labels or bare codes. Age and sex filters are skipped when
@@ -136,12 +124,8 @@ class CohortFilter:
         if self.specialties:
             parts.append(_in_list(F.col("specialty"), self.specialties))
         if self.states:
-            origin = F.col("origin")
-            tests = [
-                origin.startswith(s) if len(s) == 2 else F.substring(origin, 1, 2) == F.lit(s)
-                for s in self.states
-            ]
-            parts.append(_any(tests))
+            codes = [state_code(s) for s in self.states]
+            parts.append(_any([F.col("origin").startswith(c) for c in codes]))
         if self.cities:
             parts.append(_in_list(F.col("origin"), cities_to_codes(self.cities)))
         if self.sexes and has_sex:

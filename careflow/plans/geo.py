@@ -54,10 +54,14 @@ def _prefixes(spark, base_dir) -> DataFrame:
     return names_by_prefix(read_place_rows(spark, table_path(base_dir, "municipios")))
 
 
-def choropleth_table(spark, base_dir):
-    """Outflow of every ranked origin that has a boundary, with display name and box."""
-    outflow = A.outflow_by_origin(default_cohort(spark, base_dir))
-    return G.choropleth_table(outflow, _summary(spark, base_dir), _prefixes(spark, base_dir))
+def choropleth_table(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Outflow of every ranked origin that has a boundary, with display name and box.
+
+    The whole layer is written with its geometry, ready for rendering; the table is read from it.
+    """
+    path = out_path or f"{work_dir(spark, 'map')}/layer"
+    choropleth_map_layer(spark, base_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).drop("geometry")
 
 
 def choropleth_map_layer(spark, base_dir):

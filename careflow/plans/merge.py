@@ -4,12 +4,13 @@ Layout of a target folder::
 
     delta/batch=<id>/      the rows of one batch, as delivered
     base/seq=<n>/          compacted snapshot of every batch listed in the log
+    _commits/              one row per batch, written after its delta
     _compactions/          log: one row per (compaction, batch folded into it)
 
 Each batch (a processing month, or a streaming micro-batch) is written as it
-arrives to its own delta folder, with no shuffle. Spark's output committer
-publishes a folder only when the whole write succeeded, so a delta folder
-that can be read is a committed batch. Reading the target resolves
+arrives to its own delta folder, with no shuffle, and then recorded as
+committed. A delta without that record may be incomplete; it is not read, and
+is written again when its batch comes again. Reading the target resolves
 the latest base plus the deltas not yet folded into it by one rule: the
 latest ``loaded_at`` wins, then the larger ``competencia``, then the larger
 values in column order. Every ``compact_every`` pending batches the deltas
@@ -54,10 +55,10 @@ class MergeTarget:
             raise
 
     def committed_batches(self) -> set[str]:
-        """Batch ids with a published delta folder (listed once, then tracked here)."""
+        """Batch ids with a commit record (read once, then tracked here)."""
         if self._committed is None:
             found = self._read_or_none(
-                lambda: self.spark.read.schema(DELTA_SCHEMA).parquet(f"{self.path}/delta").select("batch").distinct().collect()
+                lambda: self.spark.read.schema("batch string").parquet(f"{self.path}/_commits").collect()
             )
             self._committed = {r["batch"] for r in found} if found else set()
         return self._committed
@@ -105,6 +106,8 @@ class MergeTarget:
             return False
         delta = f"{self.path}/delta/batch={batch_id}"
         rows.select(*ADMISSION_COLUMNS).write.mode("overwrite").parquet(delta)
+        record = self.spark.createDataFrame([(batch_id,)], "batch string").coalesce(1)
+        record.write.mode("append").parquet(f"{self.path}/_commits")
         self._committed.add(batch_id)
         if len(self._state()[1]) >= self.compact_every:
             self.compact()

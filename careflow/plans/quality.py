@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from careflow.operators import quality as Q
 from careflow.sources.boundaries import boundary_summary, read_boundary_table
 from careflow.sources.places import read_place_names
 from careflow.sources.sinks import work_dir
-from careflow.sources.tables import read_admissions, read_facilities, read_specialties, table_path
+from careflow.sources.tables import ADMISSIONS_SCHEMA, read_admissions, read_facilities, read_specialties, table_path
 
 VALIDATED_COLUMNS = (*Q.ADMISSION_COLUMNS, "reason")
+QUARANTINE_SCHEMA = StructType([*ADMISSIONS_SCHEMA.fields, StructField("reason", StringType())])
 
 
 def _admissions(spark, base_dir) -> DataFrame:
@@ -21,28 +23,33 @@ def _admissions(spark, base_dir) -> DataFrame:
 def write_ingest(validated: DataFrame, admissions_path: str, quarantine_path: str) -> DataFrame:
     """Write valid rows partitioned by admission month and failed rows to quarantine.
 
-    Returns the row count per reason (NULL for valid rows), computed from the
+    Returns the row count per reason (NULL for valid rows), counted in the
     written tables.
     """
     validated = validated.withColumn("admission_month", F.date_format("dt_inter", "yyyyMM"))
     valid = validated.where(F.col("reason").isNull()).drop("reason")
     valid.write.mode("overwrite").partitionBy("admission_month").parquet(admissions_path)
     validated.where(F.col("reason").isNotNull()).drop("admission_month").write.mode("overwrite").parquet(quarantine_path)
-    return validated.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+    written = read_ingested(validated.sparkSession, admissions_path, quarantine_path)
+    return written.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def read_ingested(spark: SparkSession, admissions_path: str, quarantine_path: str) -> DataFrame:
-    valid = spark.read.parquet(admissions_path).select(*Q.ADMISSION_COLUMNS).withColumn(
+    valid = spark.read.schema(ADMISSIONS_SCHEMA).parquet(admissions_path).select(*Q.ADMISSION_COLUMNS).withColumn(
         "reason", F.lit(None).cast("string")
     )
-    return valid.unionByName(spark.read.parquet(quarantine_path).select(*VALIDATED_COLUMNS))
+    return valid.unionByName(spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path).select(*VALIDATED_COLUMNS))
 
 
 def ingest_admissions(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate every admission row, write valid and quarantined rows, return both with reasons."""
+    """Validate every admission row, write valid and quarantined rows, return both with reasons.
+
+    The number of rows per reason (NULL for valid rows) is written beside them, to ``counts``.
+    """
     out_dir = out_dir or work_dir(spark, "ingest")
     validated = Q.validate_admissions(_admissions(spark, base_dir))
-    write_ingest(validated, f"{out_dir}/admissions", f"{out_dir}/quarantine")
+    counts = write_ingest(validated, f"{out_dir}/admissions", f"{out_dir}/quarantine")
+    counts.write.mode("overwrite").parquet(f"{out_dir}/counts")
     return read_ingested(spark, f"{out_dir}/admissions", f"{out_dir}/quarantine")
 
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from careflow.operators import analyses as A
 from careflow.operators import options as O
 from careflow.operators import reports as R
 from careflow.plans.analyses import year_window as year_window_job
 from careflow.plans.flows import CohortFilter, cohort, year_window
+from careflow.session import reliable_checkpoint
 from careflow.sources.places import read_place_names
 from careflow.sources.sinks import work_dir, write_ranking_csv, write_report_set
 from careflow.sources.tables import read_admissions, read_flow_inputs, read_specialties, table_path
@@ -66,7 +68,7 @@ def outflow_report(spark, base_dir):
 def outflow_report_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Labelled top-20 outflow ranking, written as CSV named by the year window."""
     c = _default(spark, base_dir)
-    report = R.outflow_report(A.outflow_by_origin(c.flows), _names(spark, base_dir))
+    report = reliable_checkpoint(R.outflow_report(A.outflow_by_origin(c.flows), _names(spark, base_dir)))
     write_ranking_csv(R.with_headers(report, R.OUTFLOW_HEADERS), out_dir or work_dir(spark, "export"), (c.year_min, c.year_max))
     return report
 
@@ -87,7 +89,7 @@ def report_bundle_export(spark: SparkSession, base_dir: str, out_dir: str | None
     """Both labelled rankings, written as one report set named by the year window."""
     c = _default(spark, base_dir)
     names = _names(spark, base_dir)
-    outflow, hubs = A.outflow_by_origin(c.flows), A.receiving_hubs(c.flows)
+    outflow, hubs = reliable_checkpoint(A.outflow_by_origin(c.flows)), reliable_checkpoint(A.receiving_hubs(c.flows))
     sheets = {
         R.OUTFLOW_SHEET: R.with_headers(R.outflow_report(outflow, names), R.OUTFLOW_HEADERS),
         R.HUB_SHEET: R.with_headers(R.hub_report(hubs, names), R.HUB_HEADERS),
@@ -104,10 +106,10 @@ def kpi_display(spark, base_dir):
 def analysis_bundle(spark: SparkSession, base_dir: str, spec: CohortFilter | None = None) -> DataFrame:
     """Year window and the five analyses under one filter, as one long table."""
     inputs = read_flow_inputs(spark, base_dir)
-    lo, hi = year_window(inputs.admissions.frame)
-    spec = spec or CohortFilter(years=(lo, hi))
     c = cohort(inputs.admissions, inputs.facilities, inputs.specialties, spec=spec)
-    shown = spec.years if spec.years is not None else (lo, hi)
-    return R.analysis_bundle(c.flows, shown[0], shown[1])
+    years = c.year_min, c.year_max
+    if years == (None, None):  # without a year filter, the years that the rows cover
+        years = c.flows.agg(F.min("year"), F.max("year")).first()
+    return R.analysis_bundle(c.flows, *years)
 
 

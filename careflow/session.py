@@ -5,7 +5,6 @@ from __future__ import annotations
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # partition counts from real shuffle sizes, and splits skewed partitions (one
@@ -30,30 +29,6 @@ def build_session(master: str | None = None, app_name: str = "careflow", **conf)
     return builder.getOrCreate()
 
 
-# Dimension tables larger than this many rows are joined by shuffle, not broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-_size_checks: dict[tuple[int, int, int], bool] = {}
-
-
-def bounded_broadcast(frame: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``frame`` only if it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap for a
-    large table. Beyond the bound the plain frame is returned and Spark picks
-    a shuffle join (or adaptive execution converts it once sizes are known).
-    The outcome is remembered per session and logical plan, so a dimension
-    used by many jobs of one session is counted once.
-    """
-    key = (id(frame.sparkSession), frame.semanticHash(), max_rows)
-    small = _size_checks.get(key)
-    if small is None:
-        small = frame.limit(max_rows + 1).count() <= max_rows
-        _size_checks[key] = small
-    return F.broadcast(frame) if small else frame
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, as configured on the session.
 

@@ -24,15 +24,15 @@ def read_place_names(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
     return names.select(place_code6("id").alias("code"), F.col("nome").alias("name"))
 
 
-def names_by_prefix(spark_names_raw: DataFrame, max_len: int = 7) -> DataFrame:
+def names_by_prefix(spark_names_raw: DataFrame) -> DataFrame:
     """Every leading prefix of each id's text, with the row's name.
 
     Turns "id begins with code" into an equality join: the lookup is a
-    fixed-size dimension, and ``max_len`` prefixes per row keep it so.
+    fixed-size dimension of short ids, and a few prefixes per row keep it so.
     """
     ids = spark_names_raw.select(F.col("id").cast("string").alias("id_text"), F.col("nome").alias("name"))
     return ids.select(
-        F.explode(F.sequence(F.lit(1), F.least(F.length("id_text"), F.lit(max_len)))).alias("n"),
+        F.explode(F.sequence(F.lit(1), F.length("id_text"))).alias("n"),
         "id_text",
         "name",
     ).select(F.expr("substring(id_text, 1, n)").alias("prefix"), "name")

@@ -16,6 +16,7 @@ own output instead of adding it twice.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from careflow.functions.columns import count_local, count_migrant, is_local, is_
 from careflow.operators.quality import ADMISSION_COLUMNS, validate_admissions
 from careflow.plans.flows import build_flows
 from careflow.plans.merge import MergeTarget
-from careflow.session import bounded_broadcast
+from careflow.plans.quality import QUARANTINE_SCHEMA
 from careflow.sources.tables import ADMISSIONS_SCHEMA
 
 # Days after the end of an admission month during which its rows still count.
@@ -94,8 +95,8 @@ def run_competencia_totals(
     """Per processing month: rows, migrant rows, rows with no facility match, load times."""
     marked = facilities.select("cnes", "munic_mov", F.lit(True).alias("_facility_found"))
     adm = admissions_stream(spark, source_dir, files_per_batch)
-    joined = adm.join(bounded_broadcast(marked), "cnes", "left").join(
-        bounded_broadcast(specialties.select("espec")), "espec", "left"
+    joined = adm.join(marked, "cnes", "left").join(
+        specialties.select("espec"), "espec", "left"
     )
     totals = joined.groupBy("competencia").agg(
         F.count(F.lit(1)).alias("total"),
@@ -132,7 +133,8 @@ def run_on_time_monthly_counts(
     seen, the month is final: after every batch, months whose close is at or
     before the latest load time seen are appended to the closed table, once.
     Each batch writes its closed months to its own folder, so a replayed
-    batch rewrites the same months. ``dropped`` is kept as a running table.
+    batch rewrites the same months. All months are kept as a running table, which
+    gives the dropped rows and the months still open when the data ends.
     """
     flows = build_flows(admissions_stream(spark, source_dir, files_per_batch), facilities, specialties,
                         keep=("loaded_at",)).where(F.col("year").isNotNull())
@@ -145,7 +147,7 @@ def run_on_time_monthly_counts(
         F.max("loaded_at").alias("last_loaded"),
     )
     closed_root = f"{folders.output}/closed"
-    dropped_path = f"{folders.output}/dropped"
+    months_path = f"{folders.output}/months"
 
     def publish(state: DataFrame, batch_id: int) -> None:
         state = state.persist()
@@ -157,15 +159,16 @@ def run_on_time_monthly_counts(
             earlier = spark.read.parquet(closed_root).where(F.col("batch") < batch_id).select("year", "month")
             closing = closing.join(earlier, ["year", "month"], "left_anti")
             closing.write.mode("overwrite").parquet(f"{closed_root}/batch={batch_id}")
-        state.select("year", "month", "dropped").write.mode("overwrite").parquet(dropped_path)
+        state.drop("last_loaded").write.mode("overwrite").parquet(months_path)
         state.unpersist()
 
     # An empty first folder gives the closed table its schema before any month closes.
     spark.createDataFrame([], CLOSED_MONTH_SCHEMA).write.mode("overwrite").parquet(f"{closed_root}/batch=-1")
     _complete(per_month, folders, "on_time_months", publish)
     closed = spark.read.parquet(closed_root).select(*[c.split()[0] for c in CLOSED_MONTH_SCHEMA.split(", ")])
-    dropped = spark.read.parquet(dropped_path)
-    return closed.join(dropped, ["year", "month"], "left").select(
+    months = spark.read.parquet(months_path)
+    still_open = months.where("total > 0").join(closed, ["year", "month"], "left_anti").select(closed.columns)
+    return closed.unionByName(still_open).join(months.select("year", "month", "dropped"), ["year", "month"], "left").select(
         "year", "month", "total", "local", "migrant", F.coalesce("dropped", F.lit(0)).cast("long").alias("dropped")
     )
 
@@ -177,7 +180,9 @@ def run_upsert_admissions(
     target = MergeTarget(spark, f"{folders.output}/current", compact_every=compact_every)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        target.merge(f"{batch_id:012d}", batch)
+        # Batch numbers start over with a new checkpoint; the stream's own id tells them apart.
+        stream = json.loads(spark.read.text(f"{folders.checkpoint}/upsert/metadata").first()[0])["id"]
+        target.merge(f"{stream}-{batch_id:012d}", batch)
 
     query = (
         admissions_stream(spark, source_dir, files_per_batch)
@@ -215,8 +220,8 @@ def run_validated_ingest(
         .start()
     )
     _drain(query)
-    valid = spark.read.parquet(admissions_root).select(*ADMISSION_COLUMNS).withColumn("reason", F.lit(None).cast("string"))
-    failed = spark.read.parquet(quarantine_root).select(*ADMISSION_COLUMNS, "reason")
+    valid = spark.read.schema(ADMISSIONS_SCHEMA).parquet(f"{admissions_root}/*").select(*ADMISSION_COLUMNS).withColumn("reason", F.lit(None).cast("string"))
+    failed = spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{quarantine_root}/*").select(*ADMISSION_COLUMNS, "reason")
     return valid.unionByName(failed)
 
 
