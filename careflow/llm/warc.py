@@ -158,7 +158,9 @@ def read_records(index: DataFrame, with_payload: bool = True) -> DataFrame:
 
     places = index.select("path", "offset", "length")
     stretch = F.floor(F.col("offset") / (8 * READ_BYTES))
-    return places.repartition("path", stretch).sortWithinPartitions("path", "offset").mapInArrow(read, RECORDS)
+    # A fixed number, as the few bytes of the index say nothing about those of the archives.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return places.repartition(tasks, "path", stretch).sortWithinPartitions("path", "offset").mapInArrow(read, RECORDS)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
