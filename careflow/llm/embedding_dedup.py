@@ -22,10 +22,10 @@ from careflow.llm.storage import stored
 
 MIN_COSINE = 0.98
 # Vectors per cluster, and the bound of the sample from which centres are learned.
-SHARD_ROWS = 2000
+SHARD_ROWS = 8000
 SAMPLE_ROWS = 20_000
 # Larger shards, such as thousands of copies with slight noise, are searched part against part.
-PART_ROWS = 4000
+PART_ROWS = 16_000
 NEAR, FAR, DEGREE, ALPHA = 32, 16, 24, 1.2
 BEAM = 24
 AUDIT_EVERY = 50
