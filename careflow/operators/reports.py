@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careflow.functions.columns import (
-    count_local,
-    count_migrant,
     format_count,
     format_percent,
+    is_local,
+    is_migrant,
     outflow_rate,
     period_label,
     place_label,
     share_pct,
 )
 from careflow.operators.analyses import GAP_MIN_DEMAND, OUTFLOW_MIN_DEMAND
-from careflow.session import reliable_checkpoint
 
 # Rows kept in the exported rankings.
 REPORT_TOP = 20
@@ -103,70 +102,63 @@ def with_headers(frame: DataFrame, headers) -> DataFrame:
     return frame.toDF(*headers)
 
 
-def _long(section: str, frame: DataFrame, k1, k2, metrics: dict) -> DataFrame:
-    return frame.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(section).alias("section"),
-                        (k1 if k1 is not None else F.lit(None)).cast("string").alias("k1"),
-                        (k2 if k2 is not None else F.lit(None)).cast("string").alias("k2"),
-                        F.lit(name).alias("metric"),
-                        value.cast("double").alias("value"),
-                    )
-                    for name, value in metrics.items()
-                ]
+def _metrics(section: str, k1: Column, k2: Column, **values: Column) -> Column:
+    """An array of (section, k1, k2, metric, value) structs, one per value."""
+    return F.array(
+        *[
+            F.struct(
+                F.lit(section).alias("section"),
+                k1.cast("string").alias("k1"),
+                k2.cast("string").alias("k2"),
+                F.lit(name).alias("metric"),
+                value.cast("double").alias("value"),
             )
-        ).alias("r")
-    ).select("r.*")
+            for name, value in values.items()
+        ]
+    )
 
 
 def analysis_bundle(flows: DataFrame, year_min: int, year_max: int) -> DataFrame:
     """Year window plus the five analyses of one filter, as (section, k1, k2, metric, value).
 
-    The filtered flows are aggregated once at the finest grain any section
-    needs, (origin, destination, specialty, year, month), and that cube is
-    checkpointed; the five sections are small aggregations over it, so the
-    admissions are scanned and shuffled once whatever the number of
-    sections. The cube is bounded by places, specialties and months, not by
-    the number of admissions.
+    Grouping sets count the rows for all sections in one scan and one shuffle.
     """
-    cube = reliable_checkpoint(
-        flows.groupBy("origin", "destination", "specialty", "year", "month").agg(
-            F.count(F.lit(1)).alias("n"), count_local().alias("l"), count_migrant().alias("m")
-        )
+    counted = flows.select(
+        "year", "month", "origin", "specialty", "destination",
+        F.lit(1).alias("n"),
+        F.coalesce(is_local().cast("int"), F.lit(0)).alias("l"),
+        F.coalesce(is_migrant().cast("int"), F.lit(0)).alias("m"),
     )
-    total, local, migrant = F.sum("n").cast("long"), F.sum("l").cast("long"), F.sum("m").cast("long")
-
-    years = flows.sparkSession.range(1).select(
-        F.lit(year_min).cast("long").alias("year_min"), F.lit(year_max).cast("long").alias("year_max")
+    # A row that counts nothing: an empty cohort has totals too.
+    nothing = flows.sparkSession.range(1).select(
+        *[F.lit(None).cast(counted.schema[c].dataType).alias(c) for c in counted.columns[:5]],
+        *[F.lit(0).alias(c) for c in ("n", "l", "m")],
     )
-    kpi = cube.agg(total.alias("total"), migrant.alias("migrant")).withColumn(
-        "migrant_pct", share_pct("migrant", "total")
+    year, month, origin, specialty, destination = (F.col(c) for c in counted.columns[:5])
+    groups = (
+        counted.unionByName(nothing)
+        .groupingSets(
+            [[], [year, month], [origin], [origin, specialty], [destination]], year, month, origin, specialty, destination
+        )
+        .agg(
+            F.sum("n").alias("total"), F.sum("l").alias("local"), F.sum("m").alias("migrant"),
+            *[F.grouping(c).alias(f"all_{c}") for c in ("year", "origin", "specialty", "destination")],
+        )
     )
-    kpi = kpi.select(F.coalesce("total", F.lit(0)).alias("total"), F.coalesce("migrant", F.lit(0)).alias("migrant"),
-                     "migrant_pct")
-    monthly = cube.where(F.col("year").isNotNull()).groupBy("year", "month").agg(
-        local.alias("local"), migrant.alias("migrant")
-    ).withColumn("period", period_label())
-    outflow = cube.groupBy("origin").agg(total.alias("demand"), migrant.alias("migrant")).where(
-        F.col("demand") > OUTFLOW_MIN_DEMAND
-    ).withColumn("outflow_rate", outflow_rate("migrant", "demand"))
-    gaps = cube.groupBy("origin", "specialty").agg(total.alias("displaced"), local.alias("local")).where(
-        (F.col("local") == 0) & (F.col("displaced") >= GAP_MIN_DEMAND)
+    total, local, migrant, none = F.col("total"), F.col("local"), F.col("migrant"), F.lit(None)
+    rows = (
+        F.when((F.col("all_year") == 0) & year.isNotNull(),
+               _metrics("monthly", period_label(), none, local=local, migrant=migrant))
+        .when((F.col("all_specialty") == 0) & (local == 0) & (total >= GAP_MIN_DEMAND),
+              _metrics("gaps", origin, specialty, displaced=total))
+        .when((F.col("all_origin") == 0) & (F.col("all_specialty") == 1) & (total > OUTFLOW_MIN_DEMAND),
+              _metrics("outflow", origin, none, demand=total, migrant=migrant, outflow_rate=outflow_rate("migrant", "total")))
+        .when((F.col("all_destination") == 0) & (total > 0),
+              _metrics("hubs", destination, none, admissions=total, received=migrant))
+        .when(F.expr("all_year + all_origin + all_specialty + all_destination = 4"),
+              _metrics("kpi", none, none, total=total, migrant=migrant, migrant_pct=share_pct("migrant", "total")))
+    )
+    years = flows.sparkSession.range(1).select(
+        F.inline(_metrics("years", none, none, year_min=F.lit(year_min), year_max=F.lit(year_max)))
     )
-    hubs = cube.groupBy("destination").agg(total.alias("admissions"), migrant.alias("received"))
-    parts = [
-        _long("years", years, None, None, {"year_min": F.col("year_min"), "year_max": F.col("year_max")}),
-        _long("kpi", kpi, None, None, {"total": F.col("total"), "migrant": F.col("migrant"), "migrant_pct": F.col("migrant_pct")}),
-        _long("monthly", monthly, F.col("period"), None, {"local": F.col("local"), "migrant": F.col("migrant")}),
-        _long("outflow", outflow, F.col("origin"), None,
-              {"demand": F.col("demand"), "migrant": F.col("migrant"), "outflow_rate": F.col("outflow_rate")}),
-        _long("gaps", gaps, F.col("origin"), F.col("specialty"), {"displaced": F.col("displaced")}),
-        _long("hubs", hubs, F.col("destination"), None, {"admissions": F.col("admissions"), "received": F.col("received")}),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return years.unionByName(groups.select(F.inline(rows)))

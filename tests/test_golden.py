@@ -114,6 +114,11 @@ def test_empty_fact(spark, inputs):
     assert rows(A.kpi_totals(c.flows)) == [(0, 0, 0.0)]
     assert A.outflow_by_origin(c.flows).count() == 0
     assert A.monthly_series(c.flows).columns == ["period", "local", "migrant"]
+    bundle = R.analysis_bundle(c.flows, c.year_min, c.year_max)
+    assert {(r["section"], r["metric"], r["value"]) for r in bundle.collect()} == {
+        ("years", "year_min", 2019.0), ("years", "year_max", 2023.0),
+        ("kpi", "total", 0.0), ("kpi", "migrant", 0.0), ("kpi", "migrant_pct", 0.0),
+    }
 
 
 def test_upper_case_names_and_integer_codes(spark):

@@ -40,6 +40,6 @@ def test_core_analyses_run_without_python(spark, sf001):
 
 
 def test_bundle_reads_admissions_once(spark, sf001):
-    # The sections read the checkpointed cube, so the bundle's own plan scans no admissions.
     text = plan_text(reports.analysis_bundle(spark, sf001))
-    assert "internacoes.parquet" not in text
+    scans = [line for line in text.splitlines() if line.startswith("Location") and "internacoes.parquet" in line]
+    assert len(scans) == 1
