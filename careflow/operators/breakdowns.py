@@ -354,3 +354,41 @@ def gap_trend(flows: DataFrame, min_demand: int = GAP_MIN_DEMAND) -> DataFrame:
     return yearly.groupBy(state_prefix("origin").alias("state"), "year").agg(
         F.count(F.lit(1)).alias("gaps"), F.sum("total").cast("long").alias("displaced")
     )
+
+
+def hub_dependency(flows: DataFrame) -> DataFrame:
+    """Share of each origin's migrants that its main destination takes, year by year.
+
+    The main destination (``hub``) has the most of the origin's migrants over
+    all years together; ties go to the smaller code.
+    """
+    pairs = pair_counts(migrant_rows(flows), "year").withColumn(
+        "all_years", F.sum("admissions").over(Window.partitionBy("origin", "destination"))
+    )
+    main = F.min(F.struct(-F.col("all_years"), "destination")).over(Window.partitionBy("origin"))["destination"]
+    yearly = pairs.withColumn("hub", main).groupBy("origin", "year", "hub").agg(
+        F.sum("admissions").alias("migrant"),
+        F.sum(F.when(F.col("destination") == F.col("hub"), F.col("admissions")).otherwise(0)).alias("to_hub"),
+    )
+    return yearly.select("origin", "year", "hub", "migrant", "to_hub", ratio("to_hub", "migrant").alias("hub_share"))
+
+
+def adjusted_outflow(flows: DataFrame, band: int = 10) -> DataFrame:
+    """Each origin's migrants against those its mix of patients would lead one to expect.
+
+    The expectation gives every admission the migrant share that its
+    specialty, age band and sex have over all origins (NULL counts as a value of its own). A
+    ``ratio`` above 1 means more outflow than the mix explains, and
+    ``adjusted_rate`` is the overall rate in percent times that ratio.
+    """
+    known = flows.where(F.col("origin").isNotNull() & F.col("destination").isNotNull())
+    stratum = ("specialty", "age_band", "sex")
+    counts = flow_counts(known.withColumn("age_band", F.floor(F.col("age") / band)), "origin", *stratum)
+    in_stratum = Window.partitionBy(*stratum)
+    expected = F.col("total") * F.sum("migrant").over(in_stratum) / F.sum("total").over(in_stratum)
+    per_origin = counts.withColumn("expected", expected).groupBy("origin").agg(
+        F.sum("total").alias("admissions"), F.sum("migrant").alias("migrant"), F.sum("expected").alias("expected")
+    )
+    overall = per_origin.agg(outflow_rate(F.sum("migrant"), F.sum("admissions"))).scalar()
+    per_origin = per_origin.withColumn("ratio", ratio("migrant", "expected"))
+    return per_origin.withColumn("adjusted_rate", F.col("ratio") * overall)

@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careflow.functions.columns import code_digits, place_code6
+from careflow.functions.columns import code_digits, month_of, place_code6, state_prefix, year_of
+from careflow.functions.states import STATE_ABBREVIATIONS
 from careflow.sources.tables import ADMISSIONS_SCHEMA
 
 ADMISSION_COLUMNS = tuple(f.name for f in ADMISSIONS_SCHEMA.fields)
@@ -241,3 +242,39 @@ def specialty_name_merges(specialties: DataFrame, admissions: DataFrame) -> Data
 
 def place_codes(place_names_raw: DataFrame) -> DataFrame:
     return place_names_raw.select(place_code6("id").alias("code"), F.col("nome").alias("name"))
+
+
+def corrected_flows(current: DataFrame, facilities: DataFrame, specialties: DataFrame) -> DataFrame:
+    """Flows with repaired codes, one row per row of ``current`` (the latest version of each admission).
+
+    Spaces around codes go, a municipality's seventh (check) digit goes, and a
+    one-digit specialty gets its leading zero back. What is still malformed,
+    or names no state or specialty, becomes NULL. A facility listed in
+    several municipalities has no known destination.
+    """
+    described = specialties.groupBy(F.col("espec").alias("specialty_code")).agg(F.min("descricao").alias("specialty"))
+    # The spellings of each code: itself, and without its zero unless that is another code.
+    bare = described.where(F.col("specialty_code").rlike("^0[0-9]\\z")).withColumn("spelling", F.substring("specialty_code", 2, 1))
+    bare = bare.join(described.select(F.col("specialty_code").alias("spelling")), "spelling", "left_anti")
+    spellings = described.withColumn("spelling", F.col("specialty_code")).unionByName(bare)
+    located = facilities.groupBy("cnes").agg(F.min("munic_mov").alias("destination"), F.max("munic_mov").alias("_other"))
+    located = located.where(F.col("destination") == F.col("_other")).drop("_other")
+
+    place = F.trim("munic_res")
+    place = F.when(code_digits(place, 7), F.substring(place, 1, 6)).otherwise(place)
+    known_place = code_digits(place, 6) & state_prefix(place).isin(list(STATE_ABBREVIATIONS))
+    facility = F.trim("cnes")
+    repaired = current.select(
+        F.col("n_aih").alias("admission_id"),
+        F.col("dt_inter").alias("admitted_on"),
+        year_of("dt_inter").alias("year"),
+        month_of("dt_inter").alias("month"),
+        F.when(known_place, place).alias("origin"),
+        F.when(code_digits(facility, 7), facility).alias("cnes"),
+        F.trim("espec").alias("spelling"),
+        F.when(F.col("idade").between(0, 120), F.col("idade")).alias("age"),
+        F.when(F.col("sexo").isin("1", "3"), F.col("sexo")).alias("sex"),
+    )
+    return repaired.join(located, "cnes", "left").join(spellings, "spelling", "left").select(
+        "admission_id", "admitted_on", "year", "month", "origin", "destination", "specialty_code", "specialty", "age", "sex"
+    )

@@ -257,3 +257,13 @@ def custom_cohort_counts(spark, base_dir, spec: CohortFilter = EXAMPLE_FILTER):
 def gap_trend(spark, base_dir):
     """Service gaps per home state and year, to see whether gaps close over time."""
     return B.gap_trend(default_cohort(spark, base_dir))
+
+
+def hub_dependency(spark, base_dir):
+    """Share of each home municipality's outflow that its main hub takes, per year."""
+    return B.hub_dependency(default_cohort(spark, base_dir))
+
+
+def adjusted_outflow(spark, base_dir):
+    """Outflow of each home municipality against what its patient mix leads one to expect."""
+    return B.adjusted_outflow(default_cohort(spark, base_dir))

@@ -297,3 +297,20 @@ g AS (
 )
 SELECT substring(origin, 1, 2) AS state, year, count(*) AS gaps, CAST(sum(n) AS BIGINT) AS displaced
 FROM g GROUP BY 1, 2"""
+
+HUB_DEPENDENCY = COHORT + """,
+p AS (SELECT origin, destination, count(*) AS c FROM cohort WHERE is_migrant GROUP BY origin, destination),
+h AS (SELECT origin, destination AS hub FROM p
+      QUALIFY row_number() OVER (PARTITION BY origin ORDER BY c DESC, destination) = 1)
+SELECT c.origin, c.year, h.hub, count(*) AS migrant, count(CASE WHEN c.destination = h.hub THEN 1 END) AS to_hub,
+       count(CASE WHEN c.destination = h.hub THEN 1 END)::DOUBLE / count(*) AS hub_share
+FROM cohort c JOIN h ON h.origin = c.origin WHERE c.is_migrant GROUP BY ALL"""
+
+ADJUSTED_OUTFLOW = COHORT + """,
+r AS (SELECT origin, is_migrant::INTEGER AS m,
+             avg(is_migrant::INTEGER) OVER (PARTITION BY specialty, floor(age / 10), sex) AS share
+      FROM cohort WHERE is_migrant IS NOT NULL),
+o AS (SELECT origin, count(*) AS admissions, CAST(sum(m) AS BIGINT) AS migrant, sum(share) AS expected FROM r GROUP BY origin)
+SELECT origin, admissions, migrant, expected, migrant / nullif(expected, 0) AS ratio,
+       migrant / nullif(expected, 0) * 100 * (SELECT avg(m) FROM r) AS adjusted_rate
+FROM o"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from careflow.operators import analyses as A
 from careflow.operators import geo as G
 from careflow.plans.analyses import default_cohort
+from careflow.session import reliable_checkpoint
 from careflow.sources.boundaries import boundary_summary, read_boundary_table, to_wgs84, summarise_geometry
 from careflow.sources.places import names_by_prefix, read_place_names, read_place_rows
 from careflow.sources.sinks import work_dir
@@ -70,6 +71,25 @@ def choropleth_map_layer(spark, base_dir):
     return G.choropleth_table(outflow, _summary_with_geometry(spark, base_dir), _prefixes(spark, base_dir), keep_geometry=True)
 
 
+def write_geojson(layer: DataFrame, path: str) -> str:
+    """Write a map layer as text, with one GeoJSON feature per line."""
+    properties = F.struct(
+        F.col("origin").alias("code"), F.col("place_name").alias("name"), "demand", "migrant", F.col("outflow_rate").alias("rate")
+    )
+    shape = F.struct(F.lit("MultiPolygon").alias("type"), F.col("geometry").alias("coordinates"))
+    feature = F.struct(F.lit("Feature").alias("type"), properties.alias("properties"), shape.alias("geometry"))
+    layer.select(F.to_json(feature, {"ignoreNullFields": "false"})).write.mode("overwrite").text(path)
+    return path
+
+
+def outflow_map_layer(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Outflow and full boundary of every ranked origin, also written as GeoJSON features."""
+    layer = choropleth_map_layer(spark, base_dir).drop(*G.BOX_COLUMNS)
+    layer = reliable_checkpoint(layer)
+    write_geojson(layer, out_path or f"{work_dir(spark, 'map')}/features")
+    return layer
+
+
 def choropleth_full_map(spark, base_dir):
     """Every boundary with its origin's outflow rate, 0.0 where unranked."""
     outflow = A.outflow_by_origin(default_cohort(spark, base_dir))

@@ -106,3 +106,14 @@ m AS (
 SELECT cnes, count(*) AS admissions, count(CASE WHEN is_migrant THEN 1 END) AS from_elsewhere,
        count(DISTINCT origin) AS origins, avg(km) AS mean_km, max(km) AS max_km
 FROM m GROUP BY cnes"""
+
+OUTFLOW_MAP_LAYER = COHORT + _OUTFLOW + """,
+shapes AS (
+  SELECT substr(codarea, 1, 6) AS code, CAST(json_transform(
+    CASE WHEN geom_type = 'Polygon' THEN '[' || coordinates || ']' ELSE coordinates END, '[[[["DOUBLE"]]]]'
+  ) AS DOUBLE[][][][]) AS geometry FROM malha_municipal
+)
+SELECT o.origin, COALESCE(m.nome, bs.geo_name, 'Desconhecido') AS place_name, o.demand, o.migrant,
+       COALESCE(o.outflow_rate, 0.0) AS outflow_rate, shapes.geometry
+FROM o JOIN bs ON bs.code = o.origin JOIN shapes ON shapes.code = o.origin
+LEFT JOIN municipios m ON starts_with(CAST(m.id AS VARCHAR), o.origin)"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from careflow.operators import quality as Q
+from careflow.plans.analyses import read_flows, write_flows
 from careflow.sources.boundaries import boundary_summary, read_boundary_table
 from careflow.sources.places import read_place_names
 from careflow.sources.sinks import work_dir
@@ -96,3 +97,13 @@ def late_arrivals(spark, base_dir):
 def specialty_name_merges(spark, base_dir):
     """Specialty names held by several codes and the admissions they merge."""
     return Q.specialty_name_merges(read_specialties(spark, table_path(base_dir, "especialidade")), _admissions(spark, base_dir))
+
+
+def corrected_flows(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """One repaired flow per admission number, written by year like the flows table and read back."""
+    flows = Q.corrected_flows(
+        Q.latest_versions(_admissions(spark, base_dir)),
+        read_facilities(spark, table_path(base_dir, "hospital")),
+        read_specialties(spark, table_path(base_dir, "especialidade")),
+    )
+    return read_flows(spark, write_flows(flows, out_path or f"{work_dir(spark, 'corrected')}/flows"))

@@ -111,3 +111,23 @@ WITH s AS (SELECT descricao AS specialty, list_sort(list(espec)) AS codes FROM e
 SELECT s.specialty, s.codes,
        (SELECT count(*) FROM internacoes i WHERE list_contains(s.codes, i.espec)) AS admissions
 FROM s"""
+
+CORRECTED_FLOWS = "WITH d AS (" + DEDUPE_ADMISSIONS + """),
+t AS (
+  SELECT *, trim(munic_res, ' ') AS place, trim(cnes, ' ') AS facility, trim(espec, ' ') AS code FROM d
+),
+c AS (
+  SELECT *, CASE WHEN regexp_full_match(place, '[0-9]{7}') THEN substr(place, 1, 6) ELSE place END AS place6,
+         CASE WHEN regexp_full_match(code, '[0-9]') AND code NOT IN (SELECT espec FROM especialidade)
+              THEN '0' || code ELSE code END AS code2
+  FROM t
+),
+h AS (SELECT cnes, min(munic_mov) AS munic_mov FROM hospital GROUP BY cnes HAVING count(DISTINCT munic_mov) = 1)
+SELECT c.n_aih AS admission_id, c.dt_inter AS admitted_on, year(c.dt_inter) AS year, month(c.dt_inter) AS month,
+       CASE WHEN regexp_full_match(place6, '[0-9]{6}') AND substr(place6, 1, 2) IN (
+         '11', '12', '13', '14', '15', '16', '17', '21', '22', '23', '24', '25', '26', '27', '28', '29', '31', '32',
+         '33', '35', '41', '42', '43', '50', '51', '52', '53') THEN place6 END AS origin,
+       CASE WHEN regexp_full_match(facility, '[0-9]{7}') THEN h.munic_mov END AS destination,
+       e.espec AS specialty_code, e.descricao AS specialty,
+       CASE WHEN idade BETWEEN 0 AND 120 THEN idade END AS age, CASE WHEN sexo IN ('1', '3') THEN sexo END AS sex
+FROM c LEFT JOIN h ON h.cnes = c.facility LEFT JOIN especialidade e ON e.espec = c.code2"""

@@ -41,6 +41,8 @@ CASES = [
     ("hub_monthly_received", jobs.hub_monthly_received, sql.HUB_MONTHLY_RECEIVED),
     ("custom_cohort_counts", jobs.custom_cohort_counts, sql.CUSTOM_COHORT_COUNTS),
     ("gap_trend", jobs.gap_trend, sql.GAP_TREND),
+    ("hub_dependency", jobs.hub_dependency, sql.HUB_DEPENDENCY),
+    ("adjusted_outflow", jobs.adjusted_outflow, sql.ADJUSTED_OUTFLOW),
 ]
 
 ORDERED = {"monthly_series", "outflow_by_origin", "service_gaps", "receiving_hubs",

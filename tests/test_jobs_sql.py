@@ -1,5 +1,7 @@
 """Quality, map, option and report jobs against their reference SQL."""
 
+import json
+
 import pytest
 
 from careflow.plans import geo, geo_sql, quality, quality_sql, reports, reports_sql
@@ -14,6 +16,8 @@ CASES = [
     ("resubmission_changes", quality.resubmission_changes, quality_sql.RESUBMISSION_CHANGES),
     ("late_arrivals", quality.late_arrivals, quality_sql.LATE_ARRIVALS),
     ("specialty_name_merges", quality.specialty_name_merges, quality_sql.SPECIALTY_NAME_MERGES),
+    ("corrected_flows", quality.corrected_flows, quality_sql.CORRECTED_FLOWS),
+    ("outflow_map_layer", geo.outflow_map_layer, geo_sql.OUTFLOW_MAP_LAYER),
     ("load_place_names", geo.load_place_names, geo_sql.LOAD_PLACE_NAMES),
     ("load_boundaries", geo.load_boundaries, geo_sql.LOAD_BOUNDARIES),
     ("choropleth_table", geo.choropleth_table, geo_sql.CHOROPLETH_TABLE),
@@ -65,3 +69,10 @@ def test_facility_catchment(spark, request, tables):
 
     base = request.getfixturevalue(tables)
     assert_same_rows(g.facility_catchment(spark, base), duckdb_result(base, geo_sql.FACILITY_CATCHMENT))
+
+
+def test_map_features_are_geojson(spark, sf001, scratch):
+    layer = geo.outflow_map_layer(spark, sf001, f"{scratch}/features")
+    features = [json.loads(r["value"]) for r in spark.read.text(f"{scratch}/features").collect()]
+    written = {f["properties"]["code"]: (f["properties"]["rate"], f["geometry"]["coordinates"]) for f in features}
+    assert written == {r["origin"]: (r["outflow_rate"], r["geometry"]) for r in layer.collect()}
