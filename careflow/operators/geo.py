@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from careflow.functions.columns import UNKNOWN_NAME, count_local, count_migrant, fill_rate, outflow_rate
 from careflow.operators.analyses import GAP_MIN_DEMAND
@@ -224,3 +225,114 @@ def facility_catchment(flows: DataFrame, boundary_summary: DataFrame) -> DataFra
         "cnes", "admissions", "from_elsewhere", "origins",
         F.when(F.col("measured") > 0, F.col("km_sum") / F.col("measured")).alias("mean_km"), "max_km",
     )
+
+
+# Side of the squares that places are sorted into when looking for near ones, in degrees.
+CELL_DEGREES = 2.0
+
+
+def cells_around(lon: Column, lat: Column, km: Column) -> Column:
+    """The squares that a circle around a point touches, as an array of (x, y) structs."""
+    reach = km / EARTH_RADIUS_KM + F.lit(1e-9)
+    half_height = F.degrees(reach)
+    # Meridians draw together toward the poles; a circle around a pole meets them all.
+    narrowing = F.sin(reach) / F.cos(F.radians(lat))
+    half_width = F.when((F.abs(lat) + half_height < 90) & (narrowing < 1), F.degrees(F.asin(narrowing))).otherwise(F.lit(180.0))
+    xs = F.sequence(F.floor((lon - half_width) / CELL_DEGREES), F.floor((lon + half_width) / CELL_DEGREES))
+    ys = F.sequence(F.floor((lat - half_height) / CELL_DEGREES), F.floor((lat + half_height) / CELL_DEGREES))
+    around = F.array_distinct(F.transform(xs, lambda x: F.pmod(x, F.lit(int(360 / CELL_DEGREES)))))
+    return F.flatten(F.transform(around, lambda x: F.transform(ys, lambda y: F.struct(x.alias("x"), y.alias("y")))))
+
+
+def cell_of(lon: Column, lat: Column) -> Column:
+    """The square that holds a point."""
+    x = F.pmod(F.floor(lon / CELL_DEGREES), F.lit(int(360 / CELL_DEGREES)))
+    return F.struct(x.alias("x"), F.floor(lat / CELL_DEGREES).alias("y"))
+
+
+def measured_journeys(flows: DataFrame, centres: DataFrame) -> DataFrame:
+    """Migrant rows per (specialty, origin, destination) with the distance between the places' centres.
+
+    Only places with a centre are kept, and only rows with a specialty name.
+    """
+    counts = flows.where((F.col("origin") != F.col("destination")) & F.col("specialty").isNotNull()).groupBy(
+        "specialty", "origin", "destination"
+    ).agg(F.count(F.lit(1)).alias("patients"))
+    start = centres.select(F.col("code").alias("origin"), F.col("lon").alias("o_lon"), F.col("lat").alias("o_lat"))
+    end = centres.select(F.col("code").alias("destination"), F.col("lon").alias("d_lon"), F.col("lat").alias("d_lat"))
+    km = haversine_km("o_lon", "o_lat", "d_lon", "d_lat")
+    return counts.join(start, "origin").join(end, "destination").withColumn("km", km).where(F.col("km").isNotNull())
+
+
+def bypassed_care(flows: DataFrame, boundary_summary: DataFrame) -> DataFrame:
+    """Patients who travelled beyond the nearest place that treats their specialty.
+
+    One row per (origin, specialty) with measured migrants. The nearest such
+    place lies no farther than the nearest one these patients went to, so it
+    is looked for only in the squares of the map within that distance.
+    """
+    centres = box_centres(boundary_summary)
+    journeys = reliable_checkpoint(measured_journeys(flows, centres))
+    treating = flows.where(F.col("specialty").isNotNull()).select("specialty", F.col("destination").alias("code")).distinct()
+    treating = treating.join(centres, "code").withColumn("cell", cell_of(F.col("lon"), F.col("lat")))
+    searches = journeys.groupBy("specialty", "origin", "o_lon", "o_lat").agg(F.min("km").alias("reach"))
+    searches = searches.withColumn("cell", F.explode(cells_around(F.col("o_lon"), F.col("o_lat"), F.col("reach"))))
+    found = searches.join(treating, ["specialty", "cell"]).withColumn("near_km", haversine_km("o_lon", "o_lat", "lon", "lat"))
+    nearest = found.groupBy("specialty", "origin").agg(F.min(F.struct("near_km", "code")).alias("near")).select(
+        "specialty", "origin", F.col("near.code").alias("nearest"), F.col("near.near_km").alias("nearest_km")
+    )
+    extra = F.greatest(F.col("km") - F.col("nearest_km"), F.lit(0.0))
+    return (
+        journeys.join(nearest, ["specialty", "origin"])
+        .groupBy("origin", "specialty", "nearest", "nearest_km")
+        .agg(
+            F.sum("patients").alias("measured"),
+            F.sum(F.when(extra > 0, F.col("patients")).otherwise(0)).alias("bypassed"),
+            F.sum(extra * F.col("patients")).alias("extra"),
+        )
+        .select("origin", "specialty", "measured", "nearest", "nearest_km", "bypassed", (F.col("extra") / F.col("measured")).alias("extra_km"))
+    )
+
+
+def service_siting(flows: DataFrame, boundary_summary: DataFrame, sites: int = 5, min_saving: float = 0.001) -> DataFrame:
+    """Where to open each specialty next, so that journeys shorten most.
+
+    Sites open one after another, each where it saves the migrants of the
+    specialty the most kilometres given those already open. Only places that
+    do not treat the specialty yet are considered. A saving less than ``min_saving``
+    kilometres below the largest ties with it and the smallest code wins;
+    a specialty gets no more sites once none saves that much.
+    """
+    centres = box_centres(boundary_summary).where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
+    journeys = measured_journeys(flows, centres).groupBy("specialty", "origin", "o_lon", "o_lat", "km").agg(
+        F.sum("patients").alias("patients")
+    )
+    journeys = reliable_checkpoint(journeys)
+    # Each origin's near places serve all its specialties.
+    reach = journeys.groupBy("origin", "o_lon", "o_lat").agg(F.max("km").alias("reach"))
+    reach = reach.withColumn("cell", F.explode(cells_around(F.col("o_lon"), F.col("o_lat"), F.col("reach"))))
+    places = centres.select(F.col("code").alias("site"), "lon", "lat", cell_of(F.col("lon"), F.col("lat")).alias("cell"))
+    near = reach.join(places, "cell").withColumn("site_km", haversine_km("o_lon", "o_lat", "lon", "lat"))
+    near = reliable_checkpoint(near.where(F.col("site_km") < F.col("reach")).select("origin", "site", "site_km"))
+    treating = flows.select("specialty", F.col("destination").alias("site")).distinct()
+    treating = reliable_checkpoint(treating.where(F.col("specialty").isNotNull() & F.col("site").isNotNull()))
+
+    journeys = journeys.select("specialty", "origin", "km", "patients")
+    opened = None
+    for rank in range(1, sites + 1):
+        shorter = journeys.join(near, "origin").where(F.col("site_km") < F.col("km"))
+        savings = shorter.groupBy("specialty", "site").agg(
+            F.sum("patients").alias("patients"), F.sum((F.col("km") - F.col("site_km")) * F.col("patients")).alias("saved_km")
+        ).where(F.col("saved_km") >= min_saving).join(treating, ["specialty", "site"], "left_anti")
+        best = savings.withColumn("most", F.max("saved_km").over(Window.partitionBy("specialty")))
+        best = best.where(F.col("saved_km") > F.col("most") - min_saving).groupBy("specialty").agg(
+            F.min(F.struct("site", "patients", "saved_km")).alias("best")
+        )
+        chosen = reliable_checkpoint(best.select("specialty", F.lit(rank).alias("site_rank"), "best.*"))
+        opened = chosen if opened is None else opened.unionByName(chosen)
+        moved = near.join(chosen.select("specialty", "site"), "site").drop("site")
+        journeys = journeys.join(moved, ["specialty", "origin"], "left").select(
+            "specialty", "origin", F.least("km", "site_km").alias("km"), "patients"
+        )
+        journeys = reliable_checkpoint(journeys)
+    return opened.select("specialty", "site_rank", "site", "patients", "saved_km")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from careflow.functions.columns import (
     format_count,
@@ -14,8 +15,11 @@ from careflow.functions.columns import (
     period_label,
     place_label,
     share_pct,
+    state_prefix,
 )
-from careflow.operators.analyses import GAP_MIN_DEMAND, OUTFLOW_MIN_DEMAND
+from careflow.functions.states import STATE_ABBREVIATIONS, state_abbreviation, state_code
+from careflow.operators.analyses import GAP_MIN_DEMAND, OUTFLOW_MIN_DEMAND, flow_counts
+from careflow.session import reliable_checkpoint
 
 # Rows kept in the exported rankings.
 REPORT_TOP = 20
@@ -27,6 +31,7 @@ GAP_HEADERS = ("Municipio", "Especialidade", "Volume Deslocado")
 # Sheet names of the report set.
 OUTFLOW_SHEET = "Evasoes"
 HUB_SHEET = "Polos Receptores"
+GAP_SHEET = "Vazios Assistenciais"
 
 
 def label_places(frame: DataFrame, key: str, place_names: DataFrame) -> DataFrame:
@@ -162,3 +167,61 @@ def analysis_bundle(flows: DataFrame, year_min: int, year_max: int) -> DataFrame
         F.inline(_metrics("years", none, none, year_min=F.lit(year_min), year_max=F.lit(year_max)))
     )
     return years.unionByName(groups.select(F.inline(rows)))
+
+
+def state_report_sets(flows: DataFrame, place_names: DataFrame, states: tuple[str, ...] = (), k: int = REPORT_TOP) -> DataFrame:
+    """The three labelled reports for each home state and, with ``state`` NULL, the country.
+
+    A state's reports cover its residents: which of its municipalities they
+    leave, where they are treated, and which services they lack at home. With
+    ``states`` (codes or abbreviations), only those sets. ``position`` orders the rows of a sheet.
+    """
+    abbreviation = state_abbreviation(state_prefix("origin"))
+    wanted = F.array(F.lit(None).cast("string"), abbreviation)
+    if states:
+        chosen = [STATE_ABBREVIATIONS[state_code(s)] for s in states]
+        flows = flows.where(abbreviation.isin(chosen))
+        wanted = F.array(abbreviation)
+    # Residents of no known state are in the country's set alone.
+    member = F.explode(F.when(abbreviation.isNotNull(), wanted).otherwise(F.array(F.lit(None).cast("string")))).alias("state")
+    cube = reliable_checkpoint(flow_counts(flows, "origin", "destination", "specialty"))
+    sums = [F.sum(c).alias(c) for c in ("total", "local", "migrant")]
+
+    outflow = cube.groupBy("origin").agg(*sums).where(F.col("total") > OUTFLOW_MIN_DEMAND).select(
+        "*", member, outflow_rate("migrant", "total").alias("rate")
+    )
+    hubs = cube.select("*", member).groupBy("state", "destination").agg(*sums)
+    gaps = cube.groupBy("origin", "specialty").agg(*sums).where((F.col("local") == 0) & (F.col("total") >= GAP_MIN_DEMAND))
+
+    def sheet(name: str, rows: DataFrame, place: str, order: Column, limit: int | None, **columns: Column) -> DataFrame:
+        in_set = Window.partitionBy("state").orderBy(F.desc(order), F.asc_nulls_last(place))
+        if limit is not None:
+            rows = rows.withColumn("rank", F.row_number().over(in_set)).where(F.col("rank") <= limit)
+        values = {"specialty": F.lit(None), "migrant": F.lit(None), "outflow_pct": F.lit(None), **columns}
+        types = {"specialty": "string", "migrant": "long", "outflow_pct": "string"}
+        labelled = label_places(rows, place, place_names).select(
+            "state", F.lit(name).alias("sheet"), "place", "total", order.cast("double").alias("_order"),
+            (F.col(place) if limit is not None else F.lit(None).cast("string")).alias("_code"),
+            *[values[c].cast(t).alias(c) for c, t in types.items()],
+        )
+        ranking = Window.partitionBy("state").orderBy(
+            F.desc("_order"), F.asc_nulls_last("_code"), F.asc_nulls_last("place"), F.asc_nulls_last("specialty")
+        )
+        return labelled.select(
+            "state", "sheet", "place", "specialty", "total", "migrant", "outflow_pct", F.row_number().over(ranking).alias("position")
+        )
+
+    migrant = F.col("migrant")
+    return (
+        sheet(OUTFLOW_SHEET, outflow, "origin", F.col("rate"), k, migrant=migrant, outflow_pct=format_percent("rate"))
+        .unionByName(sheet(HUB_SHEET, hubs, "destination", migrant, k, migrant=migrant))
+        .unionByName(sheet(GAP_SHEET, gaps.select("*", member), "origin", F.col("total"), None, specialty=F.col("specialty")))
+    )
+
+
+# The columns and headers of each sheet of a state's report set.
+STATE_SHEETS = {
+    OUTFLOW_SHEET: (("place", "total", "migrant", "outflow_pct"), OUTFLOW_HEADERS),
+    HUB_SHEET: (("place", "total", "migrant"), HUB_HEADERS),
+    GAP_SHEET: (("place", "specialty", "total"), GAP_HEADERS),
+}

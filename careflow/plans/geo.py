@@ -121,3 +121,13 @@ def specialty_travel_distance(spark, base_dir):
 def facility_catchment(spark, base_dir):
     """Reach of each facility: outside patients, distinct home places, distance travelled."""
     return G.facility_catchment(default_cohort(spark, base_dir, keep=("cnes",)), _summary(spark, base_dir))
+
+
+def bypassed_care(spark, base_dir):
+    """Migrant patients treated farther away than the nearest place with their specialty."""
+    return G.bypassed_care(default_cohort(spark, base_dir), _summary(spark, base_dir))
+
+
+def service_siting(spark, base_dir):
+    """The five places per specialty where a new service would shorten journeys most."""
+    return G.service_siting(default_cohort(spark, base_dir), _summary(spark, base_dir))

@@ -117,3 +117,27 @@ SELECT o.origin, COALESCE(m.nome, bs.geo_name, 'Desconhecido') AS place_name, o.
        COALESCE(o.outflow_rate, 0.0) AS outflow_rate, shapes.geometry
 FROM o JOIN bs ON bs.code = o.origin JOIN shapes ON shapes.code = o.origin
 LEFT JOIN municipios m ON starts_with(CAST(m.id AS VARCHAR), o.origin)"""
+
+BYPASSED_CARE = COHORT + ",\n" + BOUNDARY_SUMMARY.lstrip() + """,
+c AS (SELECT code, (min(min_lon) + min(max_lon)) / 2 AS lon, (min(min_lat) + min(max_lat)) / 2 AS lat
+      FROM bs GROUP BY code HAVING count(*) = 1),
+treats AS (SELECT DISTINCT specialty, destination FROM cohort WHERE specialty IS NOT NULL AND destination IN (SELECT code FROM c)),
+km AS (
+  SELECT o.code AS origin, d.code AS destination,
+    2 * 6371.0088 * asin(sqrt(pow(sin((radians(d.lat) - radians(o.lat)) / 2), 2)
+      + cos(radians(o.lat)) * cos(radians(d.lat)) * pow(sin((radians(d.lon) - radians(o.lon)) / 2), 2))) AS km
+  FROM (SELECT * FROM c WHERE code IN (SELECT origin FROM cohort WHERE is_migrant)) o,
+       (SELECT * FROM c WHERE code IN (SELECT destination FROM treats)) d
+),
+m AS (
+  SELECT f.origin, f.specialty, km.km, count(*) AS n FROM cohort f JOIN km USING (origin, destination)
+  WHERE f.is_migrant AND f.specialty IS NOT NULL GROUP BY ALL
+),
+near AS (
+  SELECT o.origin, o.specialty, min({'km': km.km, 'code': t.destination}) AS near
+  FROM (SELECT DISTINCT origin, specialty FROM m) o JOIN treats t USING (specialty)
+  JOIN km ON km.origin = o.origin AND km.destination = t.destination GROUP BY ALL
+)
+SELECT m.origin, m.specialty, CAST(sum(n) AS BIGINT) AS measured, near.code AS nearest, near.km AS nearest_km,
+       CAST(COALESCE(sum(n) FILTER (m.km > near.km), 0) AS BIGINT) AS bypassed, sum(n * (m.km - near.km)) / sum(n) AS extra_km
+FROM m JOIN near USING (origin, specialty) GROUP BY ALL"""

@@ -12,7 +12,7 @@ from careflow.plans.analyses import year_window as year_window_job
 from careflow.plans.flows import CohortFilter, cohort, year_window
 from careflow.session import reliable_checkpoint
 from careflow.sources.places import read_place_names
-from careflow.sources.sinks import work_dir, write_ranking_csv, write_report_set
+from careflow.sources.sinks import REPORT_SET_NAME, work_dir, write_ranking_csv, write_report_set
 from careflow.sources.tables import read_admissions, read_flow_inputs, read_specialties, table_path
 
 
@@ -113,3 +113,19 @@ def analysis_bundle(spark: SparkSession, base_dir: str, spec: CohortFilter | Non
     return R.analysis_bundle(c.flows, *years)
 
 
+def state_report_sets(
+    spark: SparkSession, base_dir: str, states: tuple[str, ...] = (), out_dir: str | None = None
+) -> DataFrame:
+    """The labelled reports of every home state and of the country, written as one report set each."""
+    c = _default(spark, base_dir)
+    reports = reliable_checkpoint(R.state_report_sets(c.flows, _names(spark, base_dir), states))
+    out_dir = out_dir or work_dir(spark, "state-reports")
+    sets: dict[str | None, dict[str, DataFrame]] = {}
+    for state, sheet in reports.select("state", "sheet").distinct().collect():
+        columns, headers = R.STATE_SHEETS[sheet]
+        rows = reports.where(F.col("state").eqNullSafe(F.lit(state)) & (F.col("sheet") == sheet)).orderBy("position")
+        sets.setdefault(state, {})[sheet] = R.with_headers(rows.select(*columns), headers)
+    for state, sheets in sets.items():
+        prefix = REPORT_SET_NAME if state is None else f"{REPORT_SET_NAME}_{state}"
+        write_report_set(sheets, out_dir, (c.year_min, c.year_max), prefix=prefix)
+    return reports.drop("position")

@@ -113,3 +113,31 @@ UNION ALL SELECT 'gaps', origin, specialty, 'displaced', count(*) FROM cohort GR
   HAVING count(CASE WHEN is_local THEN 1 END) = 0 AND count(*) >= 10
 UNION ALL SELECT 'hubs', destination, NULL, 'admissions', count(*) FROM cohort GROUP BY destination
 UNION ALL SELECT 'hubs', destination, NULL, 'received', count(CASE WHEN is_migrant THEN 1 END) FROM cohort GROUP BY destination"""
+
+STATE_REPORT_SETS = COHORT + """,
+r AS (
+  SELECT cohort.*, NULL AS state FROM cohort
+  UNION ALL SELECT cohort.*, s.state FROM cohort JOIN """ + _STATES + """ ON s.state_code = substr(origin, 1, 2)
+),
+o AS (
+  SELECT state, origin, count(*) AS demand, count(CASE WHEN is_migrant THEN 1 END) AS migrant,
+         count(CASE WHEN is_migrant THEN 1 END) * 100.0::DOUBLE / count(*) AS outflow_rate
+  FROM r GROUP BY state, origin HAVING count(*) > 50
+  QUALIFY row_number() OVER (PARTITION BY state ORDER BY outflow_rate DESC, origin NULLS LAST) <= 20
+),
+h AS (
+  SELECT state, destination, count(*) AS admissions, count(CASE WHEN is_migrant THEN 1 END) AS received
+  FROM r GROUP BY state, destination
+  QUALIFY row_number() OVER (PARTITION BY state ORDER BY received DESC, destination NULLS LAST) <= 20
+),
+g AS (
+  SELECT state, origin, specialty, count(*) AS displaced FROM r GROUP BY state, origin, specialty
+  HAVING count(CASE WHEN is_local THEN 1 END) = 0 AND count(*) >= 10
+), """ + _NAMES + """
+SELECT state, 'Evasoes' AS sheet, origin || ' - ' || COALESCE(n.name, 'Desconhecido') AS place, NULL AS specialty,
+       demand AS total, migrant, printf('%.2f', outflow_rate) || '%' AS outflow_pct
+FROM o LEFT JOIN names n ON n.code = origin
+UNION ALL SELECT state, 'Polos Receptores', destination || ' - ' || COALESCE(n.name, 'Desconhecido'), NULL, admissions, received, NULL
+FROM h LEFT JOIN names n ON n.code = destination
+UNION ALL SELECT state, 'Vazios Assistenciais', origin || ' - ' || COALESCE(n.name, 'Desconhecido'), specialty, displaced, NULL, NULL
+FROM g LEFT JOIN names n ON n.code = origin"""

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from careflow.plans import geo, geo_sql, quality, quality_sql, reports, reports_sql
+from careflow.sources.sinks import read_csv
 from tests.compare import assert_same_rows, duckdb_result
 
 CASES = [
@@ -23,6 +24,7 @@ CASES = [
     ("choropleth_table", geo.choropleth_table, geo_sql.CHOROPLETH_TABLE),
     ("choropleth_full_map", geo.choropleth_full_map, geo_sql.CHOROPLETH_FULL_MAP),
     ("travel_distance", geo.travel_distance, geo_sql.TRAVEL_DISTANCE),
+    ("bypassed_care", geo.bypassed_care, geo_sql.BYPASSED_CARE),
     ("municipality_summary", geo.municipality_summary, geo_sql.MUNICIPALITY_SUMMARY),
     ("filter_options", reports.filter_options, reports_sql.FILTER_OPTIONS),
     ("known_states", reports.known_states, reports_sql.KNOWN_STATES),
@@ -32,6 +34,7 @@ CASES = [
     ("hub_report", reports.hub_report, reports_sql.HUB_REPORT),
     ("gap_report", reports.gap_report, reports_sql.GAP_REPORT),
     ("report_bundle_export", reports.report_bundle_export, reports_sql.REPORT_BUNDLE_EXPORT),
+    ("state_report_sets", reports.state_report_sets, reports_sql.STATE_REPORT_SETS),
     ("kpi_display", reports.kpi_display, reports_sql.KPI_DISPLAY),
     ("analysis_bundle", reports.analysis_bundle, reports_sql.ANALYSIS_BUNDLE),
 ]
@@ -76,3 +79,16 @@ def test_map_features_are_geojson(spark, sf001, scratch):
     features = [json.loads(r["value"]) for r in spark.read.text(f"{scratch}/features").collect()]
     written = {f["properties"]["code"]: (f["properties"]["rate"], f["geometry"]["coordinates"]) for f in features}
     assert written == {r["origin"]: (r["outflow_rate"], r["geometry"]) for r in layer.collect()}
+
+
+def test_state_report_set_files(spark, sf001, scratch):
+    rows = reports.state_report_sets(spark, sf001, ("SP",), scratch)
+    assert {r["state"] for r in rows.select("state").distinct().collect()} == {"SP"}
+    years = reports.year_window_job(spark, sf001).first()
+    folder = f"{scratch}/relatorio_sih_SP_{years['year_min']}_{years['year_max']}"
+    hubs = read_csv(spark, f"{folder}/Polos Receptores").collect()
+    assert hubs[0].asDict().keys() == {"Mun. Destino", "Admissões Totais", "Pacientes de Fora"}
+    received = [int(r["Pacientes de Fora"]) for r in hubs]
+    assert received == sorted(received, reverse=True) and len(received) <= 20
+    gaps = read_csv(spark, f"{folder}/Vazios Assistenciais")
+    assert gaps.columns == ["Municipio", "Especialidade", "Volume Deslocado"]
