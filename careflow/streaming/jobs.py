@@ -7,9 +7,10 @@ landing folder. Started again with the same folders, it resumes from its
 checkpoint and only reads files it has not seen. Each returns the result
 table as written by the sink.
 
-Result tables of aggregations are rewritten after every micro-batch from
-Spark's state (complete output mode), so a reader always sees the state up
-to the last finished batch. Jobs that append rows write each micro-batch to
+Result tables of aggregations are published after every micro-batch from
+Spark's state (complete output mode), each time as a new version of one file;
+``read_published`` gives the latest, so a reader sees the state up to the last
+finished batch, and never a part of it. Jobs that append rows write each micro-batch to
 its own folder, so a batch that is replayed after a failure overwrites its
 own output instead of adding it twice.
 """
@@ -17,6 +18,7 @@ own output instead of adding it twice.
 from __future__ import annotations
 
 import json
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,15 +58,23 @@ def _drain(query) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def _publish(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+def publish(table: DataFrame, path: str) -> None:
+    """Add ``table`` as the newest version of the result at ``path``.
+
+    Results have a row per month or place and month, so one file holds them; it appears whole.
+    """
+    table.coalesce(1).write.mode("append").parquet(f"{path}/version={time.time_ns()}")
 
-    return write
 
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of a published result."""
+    versions = spark.read.parquet(path)
+    newest = versions.agg(F.max("version")).scalar()
+    return versions.where(F.col("version") == newest).drop("version")
 
-def _complete(frame: DataFrame, folders: StreamFolders, name: str, publish=None):
-    sink = publish or _publish(folders.output)
+
+def _complete(frame: DataFrame, folders: StreamFolders, name: str, sink=None):
+    sink = sink or (lambda batch, batch_id: publish(batch, folders.output))
     query = (
         frame.writeStream.outputMode("complete")
         .option("checkpointLocation", f"{folders.checkpoint}/{name}")
@@ -85,7 +95,7 @@ def run_monthly_counts(
         F.count(F.lit(1)).alias("total"), count_local().alias("local"), count_migrant().alias("migrant")
     )
     _complete(counts, folders, "monthly_counts")
-    return spark.read.parquet(folders.output)
+    return read_published(spark, folders.output)
 
 
 def run_competencia_totals(
@@ -106,7 +116,7 @@ def run_competencia_totals(
         F.max("loaded_at").alias("last_loaded"),
     )
     _complete(totals, folders, "competencia_totals")
-    return spark.read.parquet(folders.output)
+    return read_published(spark, folders.output)
 
 
 def month_close(year: F.Column, month: F.Column, grace_days: int = GRACE_DAYS) -> F.Column:
@@ -149,7 +159,7 @@ def run_on_time_monthly_counts(
     closed_root = f"{folders.output}/closed"
     months_path = f"{folders.output}/months"
 
-    def publish(state: DataFrame, batch_id: int) -> None:
+    def close_months(state: DataFrame, batch_id: int) -> None:
         state = state.persist()
         latest = state.agg(F.max("last_loaded")).first()[0]
         if latest is not None:
@@ -159,14 +169,14 @@ def run_on_time_monthly_counts(
             earlier = spark.read.parquet(closed_root).where(F.col("batch") < batch_id).select("year", "month")
             closing = closing.join(earlier, ["year", "month"], "left_anti")
             closing.write.mode("overwrite").parquet(f"{closed_root}/batch={batch_id}")
-        state.drop("last_loaded").write.mode("overwrite").parquet(months_path)
+        publish(state.drop("last_loaded"), months_path)
         state.unpersist()
 
     # An empty first folder gives the closed table its schema before any month closes.
     spark.createDataFrame([], CLOSED_MONTH_SCHEMA).write.mode("overwrite").parquet(f"{closed_root}/batch=-1")
-    _complete(per_month, folders, "on_time_months", publish)
+    _complete(per_month, folders, "on_time_months", close_months)
     closed = spark.read.parquet(closed_root).select(*[c.split()[0] for c in CLOSED_MONTH_SCHEMA.split(", ")])
-    months = spark.read.parquet(months_path)
+    months = read_published(spark, months_path)
     still_open = months.where("total > 0").join(closed, ["year", "month"], "left_anti").select(closed.columns)
     return closed.unionByName(still_open).join(months.select("year", "month", "dropped"), ["year", "month"], "left").select(
         "year", "month", "total", "local", "migrant", F.coalesce("dropped", F.lit(0)).cast("long").alias("dropped")
@@ -220,8 +230,8 @@ def run_validated_ingest(
         .start()
     )
     _drain(query)
-    valid = spark.read.schema(ADMISSIONS_SCHEMA).parquet(f"{admissions_root}/*").select(*ADMISSION_COLUMNS).withColumn("reason", F.lit(None).cast("string"))
-    failed = spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{quarantine_root}/*").select(*ADMISSION_COLUMNS, "reason")
+    valid = spark.read.schema(ADMISSIONS_SCHEMA).parquet(admissions_root).select(*ADMISSION_COLUMNS).withColumn("reason", F.lit(None).cast("string"))
+    failed = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_root).select(*ADMISSION_COLUMNS, "reason")
     return valid.unionByName(failed)
 
 
@@ -240,12 +250,12 @@ def run_hub_received(
     triples = flows.where(is_migrant()).groupBy("destination", "competencia", "origin").agg(
         F.count(F.lit(1)).alias("n")
     )
-    out = folders.output
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.groupBy("destination", "competencia").agg(
+    def count_origins(batch: DataFrame, batch_id: int) -> None:
+        received = batch.groupBy("destination", "competencia").agg(
             F.sum("n").cast("long").alias("received"), F.count(F.lit(1)).alias("origins")
-        ).write.mode("overwrite").parquet(out)
+        )
+        publish(received, folders.output)
 
-    _complete(triples, folders, "hub_received", publish)
-    return spark.read.parquet(out)
+    _complete(triples, folders, "hub_received", count_origins)
+    return read_published(spark, folders.output)
