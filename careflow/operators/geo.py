@@ -264,6 +264,20 @@ def measured_journeys(flows: DataFrame, centres: DataFrame) -> DataFrame:
     return counts.join(start, "origin").join(end, "destination").withColumn("km", km).where(F.col("km").isNotNull())
 
 
+def nearest_treating(searches: DataFrame, treating: DataFrame) -> DataFrame:
+    """The nearest place that treats a specialty, per (specialty, origin).
+
+    ``searches`` holds the origin's centre and a ``reach`` in kilometres within which there is such
+    a place, so only the squares of the map within it are looked at.
+    """
+    searches = searches.withColumn("cell", F.explode(cells_around(F.col("o_lon"), F.col("o_lat"), F.col("reach"))))
+    treating = treating.withColumn("cell", cell_of(F.col("lon"), F.col("lat")))
+    found = searches.join(treating, ["specialty", "cell"]).withColumn("near_km", haversine_km("o_lon", "o_lat", "lon", "lat"))
+    return found.groupBy("specialty", "origin").agg(F.min(F.struct("near_km", "code")).alias("near")).select(
+        "specialty", "origin", F.col("near.code").alias("nearest"), F.col("near.near_km").alias("nearest_km")
+    )
+
+
 def bypassed_care(flows: DataFrame, boundary_summary: DataFrame) -> DataFrame:
     """Patients who travelled beyond the nearest place that treats their specialty.
 
@@ -274,13 +288,8 @@ def bypassed_care(flows: DataFrame, boundary_summary: DataFrame) -> DataFrame:
     centres = box_centres(boundary_summary)
     journeys = reliable_checkpoint(measured_journeys(flows, centres))
     treating = flows.where(F.col("specialty").isNotNull()).select("specialty", F.col("destination").alias("code")).distinct()
-    treating = treating.join(centres, "code").withColumn("cell", cell_of(F.col("lon"), F.col("lat")))
     searches = journeys.groupBy("specialty", "origin", "o_lon", "o_lat").agg(F.min("km").alias("reach"))
-    searches = searches.withColumn("cell", F.explode(cells_around(F.col("o_lon"), F.col("o_lat"), F.col("reach"))))
-    found = searches.join(treating, ["specialty", "cell"]).withColumn("near_km", haversine_km("o_lon", "o_lat", "lon", "lat"))
-    nearest = found.groupBy("specialty", "origin").agg(F.min(F.struct("near_km", "code")).alias("near")).select(
-        "specialty", "origin", F.col("near.code").alias("nearest"), F.col("near.near_km").alias("nearest_km")
-    )
+    nearest = nearest_treating(searches, treating.join(centres, "code"))
     extra = F.greatest(F.col("km") - F.col("nearest_km"), F.lit(0.0))
     return (
         journeys.join(nearest, ["specialty", "origin"])
@@ -336,3 +345,54 @@ def service_siting(flows: DataFrame, boundary_summary: DataFrame, sites: int = 5
         )
         journeys = reliable_checkpoint(journeys)
     return opened.select("specialty", "site_rank", "site", "patients", "saved_km")
+
+
+def hub_closure(flows: DataFrame, boundary_summary: DataFrame, hub: str) -> DataFrame:
+    """Where the patients of ``hub`` would be treated if it stopped admitting, and how far away.
+
+    Patients follow those of the same home and specialty who already go elsewhere, in proportion;
+    the nearest other place that treats the specialty counts as one more such patient, so it takes all
+    of them where nobody goes elsewhere. One row per (origin, specialty, destination) with the expected
+    number of patients and the distances before and after (NULL without a centre). A NULL
+    ``destination`` means that no other place treats the specialty. Missing homes and
+    specialties are groups of their own.
+    """
+    centres = reliable_checkpoint(box_centres(boundary_summary).where(F.col("lon").isNotNull() & F.col("lat").isNotNull()))
+    keys = ["specialty", "origin"]
+    counts = flows.where(F.col("destination").isNotNull()).groupBy(
+        *[F.coalesce(c, F.lit("")).alias(c) for c in keys], "destination"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    counts = reliable_checkpoint(counts)
+    moved = counts.where(F.col("destination") == hub).select(*keys, F.col("n").alias("moved"))
+    others = counts.where(F.col("destination") != hub)
+
+    # The place nearest to the hub is within everyone's reach: it bounds the search, and serves homes without a centre.
+    at_hub = centres.where(F.col("code") == hub).first()
+    hub_lon, hub_lat = (F.lit(at_hub[c] if at_hub else None).cast("double") for c in ("lon", "lat"))
+    treating = others.groupBy("specialty", F.col("destination").alias("code")).agg(F.sum("n").alias("n")).join(centres, "code", "left")
+    order = F.struct(F.coalesce(haversine_km("lon", "lat", hub_lon, hub_lat), F.lit(float("inf"))).alias("km"), (-F.col("n")).alias("n"), "code", "lon", "lat")
+    substitute = treating.groupBy("specialty").agg(F.min(order).alias("substitute"))
+    home = centres.select(F.col("code").alias("origin"), F.col("lon").alias("o_lon"), F.col("lat").alias("o_lat"))
+    leaving = moved.join(substitute, "specialty", "left").join(home, "origin", "left")
+    reach = haversine_km("o_lon", "o_lat", "substitute.lon", "substitute.lat")
+    searches = leaving.withColumn("reach", reach).where(F.col("reach").isNotNull())
+    nearest = nearest_treating(searches, treating.where(F.col("lon").isNotNull()))
+    nearest = leaving.join(nearest, keys, "left").select(
+        *keys, F.coalesce("nearest", "substitute.code").alias("destination"), F.lit(1).alias("n")
+    )
+
+    choices = others.join(moved, keys, "left_semi").select(*nearest.columns).unionByName(nearest)
+    choices = choices.groupBy(*keys, "destination").agg(F.sum("n").alias("n"))
+    share = F.col("n") / F.sum("n").over(Window.partitionBy(*keys))
+    there = centres.select(F.col("code").alias("destination"), "lon", "lat")
+    return (
+        choices.withColumn("share", share).join(leaving, keys).join(there, "destination", "left")
+        .select(
+            F.lit(hub).alias("hub"),
+            *[F.nullif(F.col(c), F.lit("")).alias(c) for c in ("origin", "specialty")],
+            "destination",
+            (F.col("moved") * F.col("share")).alias("patients"),
+            haversine_km("o_lon", "o_lat", hub_lon, hub_lat).alias("km_before"),
+            haversine_km("o_lon", "o_lat", "lon", "lat").alias("km_after"),
+        )
+    )

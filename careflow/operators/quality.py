@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from careflow.functions.columns import code_digits, month_of, place_code6, state_prefix, year_of
 from careflow.functions.states import STATE_ABBREVIATIONS
@@ -59,6 +60,25 @@ def latest_versions(admissions: DataFrame) -> DataFrame:
     return winners.select(*[F.col(c) if c == "n_aih" else F.col(f"v.{c}").alias(c) for c in ADMISSION_COLUMNS])
 
 
+def version_changes(admissions: DataFrame) -> DataFrame:
+    """When each version of an admission starts and stops to count, as processing months arrive in order.
+
+    The columns of an admission with ``as_of``, the processing month of the change, and
+    ``change``: 1 where the version becomes the latest of its number, -1 where a later month
+    replaces it. The sum of the changes up to a month gives the table of ``latest_versions`` then.
+    """
+    monthly = admissions.groupBy("n_aih", F.col("competencia").alias("as_of")).agg(F.max(version_order()).alias("v"))
+    arrival = Window.partitionBy("n_aih").orderBy("as_of")
+    latest = monthly.withColumn("latest", F.max("v").over(arrival)).where(F.col("v").eqNullSafe(F.col("latest")))
+    replaced = latest.withColumn("until", F.lead("as_of").over(arrival))
+    changes = F.array(
+        F.struct("as_of", F.lit(1).alias("change")), F.struct(F.col("until").alias("as_of"), F.lit(-1).alias("change"))
+    )
+    return replaced.select("n_aih", "v", F.inline(changes)).where(F.col("as_of").isNotNull()).select(
+        *[F.col(c) if c == "n_aih" else F.col(f"v.{c}").alias(c) for c in ADMISSION_COLUMNS], "as_of", "change"
+    )
+
+
 def resubmission_changes(admissions: DataFrame) -> DataFrame:
     """Numbers delivered more than once, with the fields that changed from first to last version."""
     # Few numbers repeat, so only their rows are shuffled whole.
@@ -244,13 +264,15 @@ def place_codes(place_names_raw: DataFrame) -> DataFrame:
     return place_names_raw.select(place_code6("id").alias("code"), F.col("nome").alias("name"))
 
 
-def corrected_flows(current: DataFrame, facilities: DataFrame, specialties: DataFrame) -> DataFrame:
+def corrected_flows(
+    current: DataFrame, facilities: DataFrame, specialties: DataFrame, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Flows with repaired codes, one row per row of ``current`` (the latest version of each admission).
 
     Spaces around codes go, a municipality's seventh (check) digit goes, and a
     one-digit specialty gets its leading zero back. What is still malformed,
     or names no state or specialty, becomes NULL. A facility listed in
-    several municipalities has no known destination.
+    several municipalities has no known destination. ``keep`` passes extra columns through.
     """
     described = specialties.groupBy(F.col("espec").alias("specialty_code")).agg(F.min("descricao").alias("specialty"))
     # The spellings of each code: itself, and without its zero unless that is another code.
@@ -274,7 +296,8 @@ def corrected_flows(current: DataFrame, facilities: DataFrame, specialties: Data
         F.trim("espec").alias("spelling"),
         F.when(F.col("idade").between(0, 120), F.col("idade")).alias("age"),
         F.when(F.col("sexo").isin("1", "3"), F.col("sexo")).alias("sex"),
+        *keep,
     )
     return repaired.join(located, "cnes", "left").join(spellings, "spelling", "left").select(
-        "admission_id", "admitted_on", "year", "month", "origin", "destination", "specialty_code", "specialty", "age", "sex"
+        "admission_id", "admitted_on", "year", "month", "origin", "destination", "specialty_code", "specialty", "age", "sex", *keep
     )

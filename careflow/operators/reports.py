@@ -123,16 +123,20 @@ def _metrics(section: str, k1: Column, k2: Column, **values: Column) -> Column:
     )
 
 
-def analysis_bundle(flows: DataFrame, year_min: int, year_max: int) -> DataFrame:
+def analysis_bundle(flows: DataFrame, year_min: int, year_max: int, admissions: Column | None = None) -> DataFrame:
     """Year window plus the five analyses of one filter, as (section, k1, k2, metric, value).
 
+    ``admissions`` is how many admissions a row of ``flows`` stands for (one by default); negative
+    numbers take back admissions of other rows.
+
     Grouping sets count the rows for all sections in one scan and one shuffle.
     """
+    n = F.lit(1) if admissions is None else admissions
     counted = flows.select(
         "year", "month", "origin", "specialty", "destination",
-        F.lit(1).alias("n"),
-        F.coalesce(is_local().cast("int"), F.lit(0)).alias("l"),
-        F.coalesce(is_migrant().cast("int"), F.lit(0)).alias("m"),
+        n.alias("n"),
+        F.when(is_local(), n).otherwise(0).alias("l"),
+        F.when(is_migrant(), n).otherwise(0).alias("m"),
     )
     # A row that counts nothing: an empty cohort has totals too.
     nothing = flows.sparkSession.range(1).select(
@@ -152,7 +156,7 @@ def analysis_bundle(flows: DataFrame, year_min: int, year_max: int) -> DataFrame
     )
     total, local, migrant, none = F.col("total"), F.col("local"), F.col("migrant"), F.lit(None)
     rows = (
-        F.when((F.col("all_year") == 0) & year.isNotNull(),
+        F.when((F.col("all_year") == 0) & year.isNotNull() & (total > 0),
                _metrics("monthly", period_label(), none, local=local, migrant=migrant))
         .when((F.col("all_specialty") == 0) & (local == 0) & (total >= GAP_MIN_DEMAND),
               _metrics("gaps", origin, specialty, displaced=total))

@@ -131,3 +131,16 @@ def bypassed_care(spark, base_dir):
 def service_siting(spark, base_dir):
     """The five places per specialty where a new service would shorten journeys most."""
     return G.service_siting(default_cohort(spark, base_dir), _summary(spark, base_dir))
+
+
+def hub_closure_scenario(spark: SparkSession, base_dir: str, hub: str | None = None) -> DataFrame:
+    """Where patients would go, and how far, if ``hub`` stopped admitting.
+
+    Without a code, the hub is the one that receives the most patients from elsewhere.
+    """
+    flows = default_cohort(spark, base_dir)
+    if hub is None:
+        ranking = A.receiving_hubs(flows).where(F.col("destination").isNotNull())
+        top = ranking.orderBy(F.desc("received"), "destination").first()
+        hub = top["destination"] if top else ""
+    return G.hub_closure(flows, _summary(spark, base_dir), hub)

@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB) for the filter panel, the reports and the bundle."""
 
-from careflow.plans.analyses_sql import COHORT
+from careflow.plans.analyses_sql import COHORT, FLOWS
+from careflow.plans.quality_sql import CORRECTED_FLOWS
 
 # The 27 state codes and abbreviations, as a SQL VALUES list.
 _STATES = """(VALUES ('11','RO'),('12','AC'),('13','AM'),('14','RR'),('15','PA'),('16','AP'),('17','TO'),
@@ -114,6 +115,11 @@ UNION ALL SELECT 'gaps', origin, specialty, 'displaced', count(*) FROM cohort GR
 UNION ALL SELECT 'hubs', destination, NULL, 'admissions', count(*) FROM cohort GROUP BY destination
 UNION ALL SELECT 'hubs', destination, NULL, 'received', count(CASE WHEN is_migrant THEN 1 END) FROM cohort GROUP BY destination"""
 
+# The same analyses over the corrected flows.
+MONTHLY_PUBLICATION = ANALYSIS_BUNDLE.replace(FLOWS, " flows AS (" + CORRECTED_FLOWS + ")").replace(
+    "FROM internacoes),\ncohort", "FROM (SELECT admitted_on AS dt_inter FROM flows)),\ncohort"
+)
+
 STATE_REPORT_SETS = COHORT + """,
 r AS (
   SELECT cohort.*, NULL AS state FROM cohort

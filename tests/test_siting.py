@@ -37,3 +37,31 @@ def test_sites_save_the_most_kilometres(spark, sf0001):
             rows = [[o, min(d, km[o][best])] for o, d in rows]
         left = max(sum(max(0, d - km[o][c]) for o, d in rows) for c in centres.keys() - treating[specialty])
         assert len(got[specialty]) == 5 or left < 0.001
+
+
+def test_closing_a_hub_sends_its_patients_where_others_go(spark, sf0001):
+    centres = {r["code"]: (r["lon"], r["lat"]) for r in box_centres(geo.load_boundaries(spark, sf0001)).collect()}
+    rows = geo.hub_closure_scenario(spark, sf0001).collect()
+    hub = rows[0]["hub"]
+    chosen, treating = defaultdict(lambda: defaultdict(int)), defaultdict(lambda: defaultdict(int))
+    for r in analyses.cohort_flows(spark, sf0001).where("destination is not null").collect():
+        chosen[r["specialty"], r["origin"]][r["destination"]] += 1
+        if r["destination"] != hub:
+            treating[r["specialty"]][r["destination"]] += 1
+    got = defaultdict(dict)
+    for r in rows:
+        got[r["specialty"], r["origin"]][r["destination"]] = r["patients"]
+        if r["origin"] in centres and r["destination"] in centres:
+            assert math.isclose(r["km_after"], _km(centres[r["origin"]], centres[r["destination"]]), abs_tol=1e-6)
+    assert set(got) == {k for k, places in chosen.items() if hub in places}
+    for (specialty, origin), places in got.items():
+        weights = {d: n for d, n in chosen[specialty, origin].items() if d != hub}
+        others = treating[specialty]
+        near = None
+        if others:
+            start = origin if origin in centres else hub
+            near = min(others, key=lambda d: (_km(centres[start], centres[d]) if d in centres else math.inf, -others[d], d))
+        weights[near] = weights.get(near, 0) + 1
+        moved = chosen[specialty, origin][hub]
+        assert places.keys() == weights.keys()
+        assert all(math.isclose(places[d], moved * n / sum(weights.values())) for d, n in weights.items())
