@@ -3,9 +3,9 @@
 Layout of a target folder::
 
     delta/batch=<id>/      the rows of one batch, as delivered
-    base/seq=<n>/          compacted snapshot of every batch listed in the log
+    base/seq=<n>/          snapshot of every batch that the log lists up to compaction n
     _commits/              one row per batch, written after its delta
-    _compactions/          log: one row per (compaction, batch folded into it)
+    _compactions/          log: one row per batch, with the compaction that folded it in
 
 Each batch (a processing month, or a streaming micro-batch) is written as it
 arrives to its own delta folder, with no shuffle, and then recorded as
@@ -20,6 +20,9 @@ This is merge-on-read: a batch costs work proportional to its own size, not
 to the size of the table, and the rule is associative, so the result does
 not depend on batch order or on when compaction runs. Merging a batch that
 is already committed is skipped; rewriting it would give the same rows.
+
+Nothing is deleted here, as readers may still be at work on what a compaction
+replaced; ``replaced_folders`` lists what can go once they are done.
 """
 
 from __future__ import annotations
@@ -73,9 +76,7 @@ class MergeTarget:
         log = self._log()
         if not log:
             return None, sorted(self.committed_batches())
-        seq = log[-1][0]
-        folded = {b for s, b in log if s == seq}
-        return f"{self.path}/base/seq={seq}", sorted(self.committed_batches() - folded)
+        return f"{self.path}/base/seq={log[-1][0]}", sorted(self.committed_batches() - {batch for _, batch in log})
 
     def _rows(self) -> DataFrame | None:
         base, pending = self._state()
@@ -115,19 +116,24 @@ class MergeTarget:
 
     def compact(self) -> None:
         """Fold pending deltas into a new base snapshot, then log the batches it holds."""
-        base, pending = self._state()
+        _, pending = self._state()
         if not pending:
             return
         log = self._log()
         seq = (log[-1][0] + 1) if log else 1
         latest_versions(self._rows()).write.mode("overwrite").parquet(f"{self.path}/base/seq={seq}")
-        held = sorted({b for s, b in log if s == seq - 1} | set(pending)) if log else sorted(pending)
-        entries = [(seq, b) for b in held]
+        entries = [(seq, batch) for batch in pending]
         self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.path}/_compactions"
         )
         self._compactions = log + entries
 
+    def replaced_folders(self) -> list[str]:
+        """Folders that the latest base makes superfluous: earlier bases, and the deltas folded into it."""
+        log = self._log()
+        earlier = sorted({seq for seq, _ in log})[:-1]
+        return [f"{self.path}/base/seq={seq}" for seq in earlier] + [f"{self.path}/delta/batch={batch}" for _, batch in log]
+
 
 def merge_by_processing_month(admissions: DataFrame, target: MergeTarget) -> DataFrame:
     """Merge ``admissions`` one ``competencia`` at a time, in ascending order.
