@@ -25,14 +25,16 @@ from careflow.llm import elias_fano
 from careflow.llm.storage import shared_path
 from careflow.llm.word_stream import END, token_chunks
 
-ORDER = 2
+ORDER = 3
 # Weight of the shorter context, in occurrences of the longer one.
 PRIOR = 4.0
 # Steps of the stored log10 probabilities; 255 of them reach down to 1e-12.75.
 STEP = 0.05
 # Tokens counted together before they are shuffled.
 RUN_TOKENS = 1_000_000
-_PART_FIELDS = "part int, path string, width int, kind string, nodes long, words long, total long"
+# Counts from here on are stored apart, so that each of the many small ones takes one byte.
+LARGE = 255
+_PART_FIELDS = "part int, path string, width int, kind string, nodes long, words long, large long, total long"
 
 
 def _local(path: str) -> Path:
@@ -69,14 +71,22 @@ class Level:
         """Map the files of all parts; nothing is read before it is needed."""
         self.files = {}
         for p in self.parts:
-            data, at, arrays = np.memmap(p["path"], np.uint8, "r"), 0, []
-            sizes = ((p["nodes"], p["kind"]), (p["words"], "u8"), (p["words"], "u8"), (p["nodes"], "u8"), (p["nodes"], "u1"))
+            data, at, arrays = np.memmap(p["path"], np.uint8, "r").view(np.ndarray), 0, []
+            sizes = [(p["nodes"], p["kind"]), (p["words"], "u8"), (p["words"], "u8"), (p["nodes"], "u1"), (p["nodes"], "u1"), (p["large"], "u8"), (p["large"], "u8")]
             for count, kind in sizes:
                 size = count * np.dtype(kind).itemsize
                 arrays.append(data[at : at + size].view(kind))
                 at += -(-size // 8) * 8
             self.files[p["part"]] = arrays
 
+    def _counts(self, part: int, at: np.ndarray) -> np.ndarray:
+        """Counts of the nodes at these places of a part."""
+        _, _, _, small, _, places, large = self.files[part]
+        counts = small[at].astype(np.int64)
+        apart = counts == LARGE
+        counts[apart] = large[np.searchsorted(places, at[apart].astype(np.uint64))]
+        return counts
+
     def counts_at(self, place: np.ndarray) -> np.ndarray:
         """Counts of the nodes at these places."""
         if self.files is None:
@@ -85,7 +95,7 @@ class Level:
         owner = np.searchsorted(starts, place, side="right") - 1
         for k in np.unique(owner):
             own = owner == k
-            out[own] = self.files[self.parts[k]["part"]][3][place[own] - starts[k]]
+            out[own] = self._counts(self.parts[k]["part"], place[own] - starts[k])
         return out
 
     def look_up(self, context: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -100,10 +110,11 @@ class Level:
         for p in self.parts:
             own = order[bounds[p["part"]] : bounds[p["part"] + 1]]
             if len(own):
-                lower, words, zeros, counts, codes = self.files[p["part"]]
-                at = elias_fano.find(p["width"], lower, words, zeros, key[own])
+                lower, words, zeros, _, codes, _, _ = self.files[p["part"]]
+                distinct, back = np.unique(key[own], return_inverse=True)
+                at = elias_fano.find(p["width"], lower, words, zeros, distinct)[back]
                 own, at = known[own[at >= 0]], at[at >= 0]
-                place[own], count[own], code[own] = at + self.first[p["part"]], counts[at], codes[at]
+                place[own], count[own], code[own] = at + self.first[p["part"]], self._counts(p["part"], at), codes[at]
         return place, count, code
 
 
@@ -204,14 +215,15 @@ def _build_level(texts: DataFrame, below: list[Level], folder: str, split: int,
             share = times / (below[-1].counts_at((key // each).astype(np.int64)) + prior)
             code = np.clip(np.rint(-np.log10(share) / STEP), 0, 255).astype(np.uint8)
         width, lower, words, zeros = elias_fano.encode(key)
+        large = np.flatnonzero(times >= LARGE)
         path = _local(folder) / f"{uuid.uuid4().hex}.level"
         path.parent.mkdir(parents=True, exist_ok=True)
         with path.open("wb") as out:
-            for array in (lower, words, zeros, times.astype(np.uint64), code):
+            for array in (lower, words, zeros, np.minimum(times, LARGE).astype(np.uint8), code, large.astype(np.uint64), times[large].astype(np.uint64)):
                 out.write(array.tobytes())
                 out.write(b"\0" * (-array.nbytes % 8))
-        row = (part, str(path), width, lower.dtype.str, len(key), len(words), int(times.sum()))
-        return pd.DataFrame([row], columns=["part", "path", "width", "kind", "nodes", "words", "total"])
+        row = (part, str(path), width, lower.dtype.str, len(key), len(words), len(large), int(times.sum()))
+        return pd.DataFrame([row], columns=["part", "path", "width", "kind", "nodes", "words", "large", "total"])
 
     runs = texts.mapInArrow(count, "part int, keys binary, counts binary")
     made = runs.repartition(split, "part").sortWithinPartitions("part").mapInPandas(write, _PART_FIELDS)
