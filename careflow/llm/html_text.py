@@ -5,7 +5,9 @@ page: tags, text slots, repeated groups and optional parts. It is built by
 aligning the token streams of some of the host's pages one after another: a
 group that follows itself becomes a repeated group, and what only some pages have
 becomes optional. Each text slot is then marked as article or not, by what
-the pages say about it. A page's text is what fills the article slots.
+the pages say about it. A page's text is what fills the article slots. A mark
+holds only for text in the same enclosing elements, so that a page in another
+layout than those learned from keeps its article.
 """
 
 from __future__ import annotations
@@ -13,7 +15,8 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections import Counter
+import zlib
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
@@ -46,22 +49,33 @@ INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark", "q", "s",
     "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
+# Elements that end where the next of their kind begins.
+SELF_ENDING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 
 
-def tokens(page: str) -> tuple[list[str], list[tuple[int, str]], list[bool]]:
-    """Token keys, the text tokens as (number, text), and for each text whether it is article text by its surroundings.
+def tokens(page: str) -> tuple[list[str], list[tuple[int, str]], dict[int, tuple[str, bool]]]:
+    """Token keys, the text tokens as (number, text), and by number each text's place and whether it is article text by its surroundings.
 
     Text counts as article text inside ``article`` or ``main`` (anywhere, if the page has neither) and outside of parts set apart.
+    A place stands for the enclosing elements with their names, and for whether the page has text in ``article`` or ``main``.
     """
-    keys, texts, inside, clear = [], [], [], []
+    keys, texts, inside, clear, within = [], [], [], [], []
     article, apart, depth = 0, "", 0
+    around: list[tuple[str, int]] = [("", 0)]
     for m in _TOKEN.finditer(page):
         name = (m[3] or "").lower()
         if name:
             names = " ".join("".join(n) for n in _NAMES.findall(m[4])) if m[4] else ""
             closing = bool(m[2])
             keys.append(f"</{name}>" if closing else f"<{name} {names}>" if names else f"<{name}>")
+            if closing:
+                if (last := next((k for k in range(len(around) - 1, 0, -1) if around[k][0] == name), 0)):
+                    del around[last:]
+            elif name not in VOID:
+                if name in SELF_ENDING and around[-1][0] == name:
+                    around.pop()
+                around.append((name, zlib.crc32(keys[-1].encode(errors="replace"), around[-1][1])))
             if apart:
                 depth += 0 if name != apart else -1 if closing else 1
                 apart = apart if depth else ""
@@ -74,9 +88,11 @@ def tokens(page: str) -> tuple[list[str], list[tuple[int, str]], list[bool]]:
             texts.append((len(keys), m[0]))
             inside.append(article > 0)
             clear.append(not apart)
+            within.append(around[-1][1])
             keys.append("#")
     marked = any(inside)
-    return keys, texts, [c and (i or not marked) for c, i in zip(clear, inside, strict=True)]
+    found = zip(texts, within, clear, inside, strict=True)
+    return keys, texts, {number: (f"{place:x}{'+' if marked else '-'}", c and (i or not marked)) for (number, _), place, c, i in found}
 
 
 def folded(keys: list[str], groups: set[tuple[str, ...]]) -> list[tuple[str, list[list[int]]]]:
@@ -111,15 +127,22 @@ def folded(keys: list[str], groups: set[tuple[str, ...]]) -> list[tuple[str, lis
     return out
 
 
+def _outcome(votes: Counter[tuple[str, bool]]) -> dict[str, bool]:
+    """Article flag for each place that was voted on."""
+    balance: dict[str, int] = defaultdict(int)
+    for (place, flag), count in votes.items():
+        balance[place] += count if flag else -count
+    return {place: more > 0 for place, more in balance.items()}
+
+
 def learn_wrapper(pages: list[str]) -> str:
-    """Wrapper of some pages of one host, as JSON: items as [key, optional, article flag of each part], and the repeated groups."""
+    """Wrapper of some pages of one host, as JSON: items as [key, optional, article flags by place for each part], and the repeated groups."""
     groups: set[tuple[str, ...]] = set()
     read = [tokens(page) for page in pages]
     for keys, _, _ in read:
         folded(keys, groups)
     wrapper: list[list] = []
-    for keys, texts, article in read:
-        says = {number: flag for (number, _), flag in zip(texts, article, strict=True)}
+    for keys, _, says in read:
         items = [[key, False, [Counter(says[n] for n in part if n in says) for part in parts]] for key, parts in folded(keys, set(groups))]
         if not wrapper:
             wrapper = items
@@ -131,12 +154,12 @@ def learn_wrapper(pages: list[str]) -> str:
             else:
                 joined += [[x[0], True, x[2]] for x in wrapper[a:b] + items[c:d]]
         wrapper = joined
-    slots = [[key, optional, [votes[True] > votes[False] for votes in parts]] for key, optional, parts in wrapper]
+    slots = [[key, optional, [_outcome(votes) for votes in parts]] for key, optional, parts in wrapper]
     return json.dumps([slots, sorted(groups)], separators=(",", ":"))
 
 
 @lru_cache(maxsize=4096)
-def _loaded(wrapper: str) -> tuple[list[str], list[list[bool]], frozenset[tuple[str, ...]]]:
+def _loaded(wrapper: str) -> tuple[list[str], list[list[dict[str, bool]]], frozenset[tuple[str, ...]]]:
     slots, groups = json.loads(wrapper)
     return [s[0] for s in slots], [s[2] for s in slots], frozenset(map(tuple, groups))
 
@@ -146,15 +169,15 @@ def main_text(page: str | None, wrapper: str | None) -> str:
 
     Parts of the page that the wrapper does not know are judged by their own surroundings.
     """
-    keys, texts, article = tokens(page or "")
-    chosen = {number: flag for (number, _), flag in zip(texts, article, strict=True)}
+    keys, texts, says = tokens(page or "")
+    chosen = {number: flag for number, (_, flag) in says.items()}
     if wrapper and texts:
         names, flags, groups = _loaded(wrapper)
         items = folded(keys, set(groups))
         for a, c, size in SequenceMatcher(None, names, [i[0] for i in items], autojunk=False).get_matching_blocks():
             for k in range(size):
-                for flag, part in zip(flags[a + k], items[c + k][1], strict=True):
-                    chosen.update((n, flag) for n in part if n in chosen)
+                for known, part in zip(flags[a + k], items[c + k][1], strict=True):
+                    chosen.update((n, known[says[n][0]]) for n in part if n in says and says[n][0] in known)
     lines, line, at = [], [], 0
     for number, text in [*texts, (len(keys), "")]:
         for key in keys[at:number]:

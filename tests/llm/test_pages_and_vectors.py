@@ -32,6 +32,14 @@ def test_text_of_an_article(spark):
     assert html_text.extracted(pages(spark, rows).limit(0)).count() == 0
 
 
+def test_a_rare_layout_keeps_its_article():
+    usual = "<div class=notice><p>Sale</p></div><article><h1>a</h1><p>b</p><p>c</p></article>"
+    rare = "<div class=content><p>one</p><p>two</p></div>"
+    wrapper = html_text.learn_wrapper([usual] * 12)
+    assert html_text.main_text(rare, wrapper) == "one\ntwo"
+    assert html_text.main_text(usual, wrapper) == "a\nb\nc"
+
+
 def test_wrapper_has_optional_and_repeated_groups():
     short, long = "<h1>a</h1><p>b</p>", "<h1>a</h1><i>new</i><p>b</p><p>c</p><p>d</p>"
     wrapper = html_text.learn_wrapper([short, long])
