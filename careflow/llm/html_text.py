@@ -38,13 +38,23 @@ _TOKEN = re.compile(
     re.I | re.S,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-# Elements that never hold article text, and words in a class, id or role that say the same.
+# Elements that never hold article text, and whole names in a class, id or role that say the same. A word within
+# a longer name may be the topic of the text (category-social, related-work), so only usual compounds count.
 APART = {"head", "nav", "footer", "aside", "form", "button", "dialog", "menu", "label", "title"}
+_APART_WORDS = (
+    r"(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|footer|menu|modal|nav|navbar|navigation"
+    r"|newsletter|notice|popup|promo|promoted|related|search|share|sharing|sidebar|social|sponsor|sponsored|subscribe|toolbar|widget)"
+)
 APART_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|footer|menu|modal|nav|navbar|navigation"
-    r"|newsletter|notice|popup|promo|promoted|related|search|share|sharing|sidebar|social|sponsor|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])",
+    rf"(?:^|\s)(?:{_APART_WORDS}"
+    rf"|{_APART_WORDS}[_-]+(?:area|banner|bar|box|buttons?|consent|container|form|icons|inner|left|links|list|menu|notice|popup|right|signup|slot|unit|wrapper)"
+    r"|related[_-]+(?:articles|posts|stories)|comments?[_-]+(?:respond|section)"
+    r"|(?:article|bottom|entry|global|left|main|mobile|page|post|primary|right|secondary|site|top)[_-]+"
+    r"(?:ads?|banner|breadcrumbs?|comments|footer|menu|nav|navbar|navigation|share|sharing|sidebar|toolbar))(?:$|\s)",
     re.I,
 )
+# Never set apart by name, since their ids are often made from the text.
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark", "q", "s",
     "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
@@ -79,10 +89,10 @@ def tokens(page: str) -> tuple[list[str], list[tuple[int, str]], dict[int, tuple
             if apart:
                 depth += 0 if name != apart else -1 if closing else 1
                 apart = apart if depth else ""
-            elif name in ("article", "main") and not (names and APART_NAMES.search(names)):
+            elif name in ("article", "main"):
                 article = max(0, article - 1) if closing else article + 1
             elif not closing and name not in VOID and name not in ("html", "body"):
-                if name in APART or name == "header" and not article or names and APART_NAMES.search(names):
+                if name in APART or name == "header" and not article or names and name not in HEADINGS and APART_NAMES.search(names):
                     apart, depth = name, 1
         elif m[0][0] != "<" or m[0] == "<":
             texts.append((len(keys), m[0]))

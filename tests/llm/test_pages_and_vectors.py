@@ -40,6 +40,12 @@ def test_a_rare_layout_keeps_its_article():
     assert html_text.main_text(usual, wrapper) == "a\nb\nc"
 
 
+def test_names_that_tell_the_topic_keep_their_text():
+    page = """<article class="post category-social"><h1 id=search>Search</h1><h2 id="search-methods">Methods</h2><section id="related-work"><p>Work</p></section>
+        <div class="related-posts">More</div><div class="box sidebar">Side</div><div class="site-footer">Us</div></article>"""
+    assert html_text.main_text(page, None) == "Search\nMethods\nWork"
+
+
 def test_wrapper_has_optional_and_repeated_groups():
     short, long = "<h1>a</h1><p>b</p>", "<h1>a</h1><i>new</i><p>b</p><p>c</p><p>d</p>"
     wrapper = html_text.learn_wrapper([short, long])
