@@ -56,7 +56,8 @@ def scanned(documents: DataFrame, ledger: str, rules=RULES) -> tuple[DataFrame,
     unseen = stored(pairs.join(known, ["blob", "rule"], "left_anti"), "unseen-pairs")
     due = unseen.groupBy("blob", "doc_id").agg(F.collect_set("rule").alias("rules"))
     # Hashing the narrow side spares sorting the texts.
-    rows = texts.join(due.hint("shuffle_hash"), ["doc_id", "blob"])
+    due = due.select(F.col("doc_id").alias("first_id"), F.col("blob").alias("due"), "rules").hint("shuffle_hash")
+    rows = texts.join(due, (F.col("blob") == F.col("due")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
     hits = rows.select("blob", F.explode(F.concat(*[_matches(*r) for r in rules])).alias("m")).select("blob", "m.*").distinct()
     upto = F.sum(F.col("gap") + F.col("chars")).over(Window.partitionBy("blob", "rule").orderBy("k"))
     spans = hits.withColumn("end", upto).where("counts").withColumn("start", F.col("end") - F.col("chars"))
