@@ -1,10 +1,12 @@
 """An n-gram language model as a trie in memory-mapped files, and text scores from it.
 
-Level 1 of the trie lists the words, level k the k-grams. A node is found by
-the place of its context in the level before and its last word, so its key is
-relative to the context and the keys of a level are one sorted row of numbers,
-stored in Elias-Fano form. Beside the keys lie counts and quantised
-probabilities. Levels are cut into parts by word, each built by one task.
+Level 1 of the trie lists the words with their counts, level k the k-grams. A
+node is found by the place of its context in the level before and its last
+word, so its key is relative to the context and the keys of a level are one
+sorted row of numbers, stored in Elias-Fano form. Beside the keys lie quantised
+probabilities. They are rounded down, and what a context has left over is what
+the shorter context may share out, so that all words together have chance 1.
+Levels are cut into parts that hold whole contexts, each built by one task.
 """
 
 from __future__ import annotations
@@ -28,13 +30,16 @@ from careflow.llm.word_stream import END, token_chunks
 ORDER = 3
 # Weight of the shorter context, in occurrences of the longer one.
 PRIOR = 4.0
-# Steps of the stored log10 probabilities; 255 of them reach down to 1e-12.75.
+# Steps of the stored log10 probabilities. The last code stands for none at all.
 STEP = 0.05
+SHARES = np.append(10.0 ** (-STEP * np.arange(255)), 0.0)
 # Tokens counted together before they are shuffled.
 RUN_TOKENS = 1_000_000
 # Counts from here on are stored apart, so that each of the many small ones takes one byte.
 LARGE = 255
-_PART_FIELDS = "part int, path string, width int, kind string, nodes long, words long, large long, total long"
+# Tokens behind one part of a level. Larger corpora make more parts, not larger ones.
+PART_TOKENS = 20_000_000
+_PART_FIELDS = "part int, path string, width int, kind string, nodes long, bits long, large long, contexts long, total long"
 
 
 def _local(path: str) -> Path:
@@ -47,11 +52,15 @@ def _local(path: str) -> Path:
 
 @dataclass
 class Level:
-    """One level of the trie: its parts by number, and how many symbols a key can end in."""
+    """One level of the trie: its parts by number, how many parts there are at most, and the number of contexts and words.
+
+    The first level has no contexts; its keys are the hashes of the words.
+    """
 
     parts: list[dict]
-    symbols: int
     split: int
+    contexts: int = 0
+    words: int = 0
 
     def __post_init__(self):
         self.first = np.zeros(self.split, np.int64)
@@ -61,61 +70,54 @@ class Level:
             before += part["nodes"]
         self.nodes, self.total, self.files = before, sum(p["total"] for p in self.parts), None
 
-    def keys(self, context: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Part and key of nodes with these contexts (places in the level before) and last symbols."""
+    def keys(self, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Part and key of nodes with these contexts (places in the level before) and last words."""
         split = np.uint64(self.split)
-        each = np.uint64(-(-self.symbols // self.split))
-        return (symbol % split).astype(np.int32), context.astype(np.uint64) * each + symbol // split
+        dealt = context.astype(np.uint64) if self.contexts else word
+        key = dealt // split * np.uint64(self.words) + word if self.contexts else dealt // split
+        return (dealt % split).astype(np.int32), key
 
     def _open(self) -> None:
         """Map the files of all parts; nothing is read before it is needed."""
         self.files = {}
         for p in self.parts:
             data, at, arrays = np.memmap(p["path"], np.uint8, "r").view(np.ndarray), 0, []
-            sizes = [(p["nodes"], p["kind"]), (p["words"], "u8"), (p["words"], "u8"), (p["nodes"], "u1"), (p["nodes"], "u1"), (p["large"], "u8"), (p["large"], "u8")]
+            sizes = [(p["nodes"], p["kind"]), (p["bits"], "u8"), (p["bits"], "u8"), (p["nodes"], "u1"), (p["large"], "u8"), (p["large"], "u8"), (p["contexts"], "f4")]
             for count, kind in sizes:
                 size = count * np.dtype(kind).itemsize
                 arrays.append(data[at : at + size].view(kind))
                 at += -(-size // 8) * 8
             self.files[p["part"]] = arrays
 
-    def _counts(self, part: int, at: np.ndarray) -> np.ndarray:
-        """Counts of the nodes at these places of a part."""
-        _, _, _, small, _, places, large = self.files[part]
-        counts = small[at].astype(np.int64)
-        apart = counts == LARGE
-        counts[apart] = large[np.searchsorted(places, at[apart].astype(np.uint64))]
-        return counts
+    def look_up(self, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each node its place, its value, and what its context leaves to the shorter one.
 
-    def counts_at(self, place: np.ndarray) -> np.ndarray:
-        """Counts of the nodes at these places."""
-        if self.files is None:
-            self._open()
-        starts, out = np.array([self.first[p["part"]] for p in self.parts]), np.zeros(len(place))
-        owner = np.searchsorted(starts, place, side="right") - 1
-        for k in np.unique(owner):
-            own = owner == k
-            out[own] = self._counts(self.parts[k]["part"], place[own] - starts[k])
-        return out
-
-    def look_up(self, context: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Place, count and quantised probability of each node; place -1 and count 0 if it is not in the trie."""
+        The value is a count at the first level, else a probability. A node that is not in the trie has place -1 and value 0.
+        """
         if self.files is None:
             self._open()
-        place, count, code = np.full(len(symbol), -1), np.zeros(len(symbol), np.int64), np.zeros(len(symbol), np.uint8)
+        place, value, left = np.full(len(word), -1), np.zeros(len(word), np.float64), np.ones(len(word))
         known = np.flatnonzero(context >= 0)
-        part, key = self.keys(context[known], symbol[known])
+        part, key = self.keys(context[known], word[known])
         order = np.argsort(part, kind="stable")
         bounds = np.searchsorted(part[order], np.arange(self.split + 1))
         for p in self.parts:
             own = order[bounds[p["part"]] : bounds[p["part"] + 1]]
             if len(own):
-                lower, words, zeros, _, codes, _, _ = self.files[p["part"]]
+                lower, bits, zeros, small, places, large, rest = self.files[p["part"]]
                 distinct, back = np.unique(key[own], return_inverse=True)
-                at = elias_fano.find(p["width"], lower, words, zeros, distinct)[back]
+                at = elias_fano.find(p["width"], lower, bits, zeros, distinct)[back]
+                if self.contexts:
+                    left[known[own]] = rest[context[known[own]] // self.split]
                 own, at = known[own[at >= 0]], at[at >= 0]
-                place[own], count[own], code[own] = at + self.first[p["part"]], self._counts(p["part"], at), codes[at]
-        return place, count, code
+                place[own] = at + self.first[p["part"]]
+                if self.contexts:
+                    value[own] = SHARES[small[at]]
+                else:
+                    counts = small[at].astype(np.int64)
+                    counts[counts == LARGE] = large[np.searchsorted(places, at[counts == LARGE].astype(np.uint64))]
+                    value[own] = counts
+        return place, value, left
 
 
 def _previous(values: np.ndarray, opening: np.ndarray, at_start: int) -> np.ndarray:
@@ -125,26 +127,24 @@ def _previous(values: np.ndarray, opening: np.ndarray, at_start: int) -> np.ndar
     return out
 
 
-def _traced(levels: list[Level], tokens: np.ndarray, row: np.ndarray) -> tuple[list[tuple[np.ndarray, ...]], np.ndarray, np.ndarray]:
+def _traced(levels: list[Level], tokens: np.ndarray, row: np.ndarray) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray, np.ndarray]:
     """Follow the tokens of some texts through the trie.
 
-    Returns for each level (known context, count of the context, count and code
-    of the n-gram that ends at each token); then the context places for one
-    more level, and the word numbers. The end mark is the context of a text's first word.
+    Returns for each level (value, left to the shorter context) of the n-gram that ends at each token; then the context places for
+    one more level, and the word numbers. The end mark is the context of a text's first word.
     """
     opening = np.ones(len(tokens), bool)
     opening[1:] = row[1:] != row[:-1]
     distinct, back = np.unique(tokens, return_inverse=True)
-    place, count, code = (x[back] for x in levels[0].look_up(np.zeros(len(distinct), np.int64), distinct))
-    word, steps = place, [(np.ones(len(tokens), bool), count, count, code)]
+    place, count, left = (x[back] for x in levels[0].look_up(np.zeros(len(distinct), np.int64), distinct))
+    word, steps = place, [(count, left)]
     ends = np.flatnonzero(tokens == END)[:1]
-    start, start_count = (int(place[ends[0]]), int(count[ends[0]])) if len(ends) else (-1, 0)
-    context = _previous(place, opening, start)
+    context = _previous(place, opening, int(place[ends[0]]) if len(ends) else -1)
     for level in levels[1:]:
-        above = _previous(count, opening, start_count)
-        place, count, code = level.look_up(np.where(word >= 0, context, -1), word.astype(np.uint64))
-        steps.append((context >= 0, above, count, code))
-        context, start_count = _previous(place, opening, -1), 0
+        # An unknown word follows known contexts too, with nothing but their rest.
+        place, share, left = level.look_up(context, np.where(word >= 0, word, level.words - 1).astype(np.uint64))
+        steps.append((share, left))
+        context = _previous(place, opening, -1)
     return steps, context, word
 
 
@@ -159,7 +159,8 @@ def _unpacked(data: bytes) -> np.ndarray:
 
 def _build_level(texts: DataFrame, below: list[Level], folder: str, split: int, prior: float) -> Level:
     """Count the n-grams one longer than ``below`` has, and write them as the next level."""
-    level = Level([], below[0].nodes if below else 1 << 64, split)
+    contexts, words = (below[-1].nodes, below[0].nodes + 1) if below else (0, 0)
+    level = Level([], split, contexts, words)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sorted runs of distinct keys with their counts, one row for each part."""
@@ -169,7 +170,8 @@ def _build_level(texts: DataFrame, below: list[Level], folder: str, split: int,
                 context, symbol = np.zeros(len(tokens), np.int64), tokens
                 if below:
                     _, context, word = _traced(below, tokens, row)
-                    symbol, context = word[context >= 0].astype(np.uint64), context[context >= 0]
+                    known = (context >= 0) & (word >= 0)
+                    symbol, context = word[known].astype(np.uint64), context[known]
                 held.append(level.keys(context, symbol))
                 if sum(len(part) for part, _ in held) >= RUN_TOKENS:
                     yield counted(held)
@@ -209,42 +211,46 @@ def _build_level(texts: DataFrame, below: list[Level], folder: str, split: int,
         key = key[order]
         starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
         key, times = key[starts], np.add.reduceat(times[order], starts)
-        code = np.zeros(len(key), np.uint8)
+        total, large, rest = int(times.sum()), np.flatnonzero(times >= LARGE), np.empty(0, np.float32)
+        values = np.minimum(times, LARGE).astype(np.uint8)
         if below:
-            each = np.uint64(-(-level.symbols // split))
-            share = times / (below[-1].counts_at((key // each).astype(np.int64)) + prior)
-            code = np.clip(np.rint(-np.log10(share) / STEP), 0, 255).astype(np.uint8)
-        width, lower, words, zeros = elias_fano.encode(key)
-        large = np.flatnonzero(times >= LARGE)
+            context = (key // np.uint64(words)).astype(np.int64)
+            first = np.flatnonzero(np.diff(context, prepend=-1))
+            above = np.repeat(np.add.reduceat(times, first), np.diff(first, append=len(key)))
+            values = np.minimum(np.ceil(-np.log10(times / (above + prior)) / STEP), 255).astype(np.uint8)
+            rest = np.ones((contexts - part + split - 1) // split, np.float32)
+            rest[context[first]] = np.nextafter((1 - np.add.reduceat(SHARES[values], first)).astype(np.float32), np.float32(0))
+            large = large[:0]
+        width, lower, bits, zeros = elias_fano.encode(key)
         path = _local(folder) / f"{uuid.uuid4().hex}.level"
         path.parent.mkdir(parents=True, exist_ok=True)
         with path.open("wb") as out:
-            for array in (lower, words, zeros, np.minimum(times, LARGE).astype(np.uint8), code, large.astype(np.uint64), times[large].astype(np.uint64)):
+            for array in (lower, bits, zeros, values, large.astype(np.uint64), times[large].astype(np.uint64), rest):
                 out.write(array.tobytes())
                 out.write(b"\0" * (-array.nbytes % 8))
-        row = (part, str(path), width, lower.dtype.str, len(key), len(words), len(large), int(times.sum()))
-        return pd.DataFrame([row], columns=["part", "path", "width", "kind", "nodes", "words", "large", "total"])
+        row = (part, str(path), width, lower.dtype.str, len(key), len(bits), len(large), len(rest), total)
+        return pd.DataFrame([row], columns=["part", "path", "width", "kind", "nodes", "bits", "large", "contexts", "total"])
 
     runs = texts.mapInArrow(count, "part int, keys binary, counts binary")
     made = runs.repartition(split, "part").sortWithinPartitions("part").mapInPandas(write, _PART_FIELDS)
-    return Level([r.asDict() for r in made.collect()], level.symbols, split)
+    return Level([r.asDict() for r in made.collect()], split, contexts, words)
 
 
 def learn(texts: DataFrame, order: int = ORDER, prior: float = PRIOR) -> list[Level]:
     """Levels of the trie for all n-grams up to ``order`` words of ``texts`` (one text column).
 
-    Every n-gram counts; none is pruned. A level has as many parts as the session has
-    shuffle partitions. The driver holds only a line about each part.
+    Every n-gram counts; none is pruned. A level has as many parts as the session has shuffle
+    partitions, or more for a large corpus. The driver holds only a line about each part.
     """
     spark = texts.sparkSession
     folder, split = shared_path(spark, "ngram-model"), max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
     levels: list[Level] = []
     while len(levels) < order and (not levels or levels[0].nodes):
-        levels.append(_build_level(texts, levels, folder, split, prior))
+        levels.append(_build_level(texts, levels, folder, max(split, levels[0].total // PART_TOKENS if levels else 0), prior))
     return levels
 
 
-def scored(documents: DataFrame, levels: list[Level], prior: float = PRIOR) -> DataFrame:
+def scored(documents: DataFrame, levels: list[Level]) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for every row of ``documents``.
 
     Scores are log10 probabilities of the whole text with its end. ``base_score``
@@ -258,11 +264,10 @@ def scored(documents: DataFrame, levels: list[Level], prior: float = PRIOR) -> D
             known, sizes = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
             base, full = np.zeros(batch.num_rows), np.zeros(batch.num_rows)
             for first, rows, tokens, row in token_chunks(batch.column(1)):
-                (_, _, count, _), *longer = _traced(levels, tokens, row)[0]
+                (count, _), *longer = _traced(levels, tokens, row)[0]
                 chance = single = (count + 1) / (total + words + 1)
-                for has_context, above, times, code in longer:
-                    share = np.where(times > 0, 10.0 ** (-STEP * code), 0.0)
-                    chance = np.where(has_context, share + prior / (above + prior) * chance, chance)
+                for share, left in longer:
+                    chance = share + left * chance
                 here = slice(first, first + rows)
                 sizes[here], known[here] = np.bincount(row, minlength=rows), np.bincount(row, count > 0, rows)
                 base[here], full[here] = np.bincount(row, np.log10(single), rows), np.bincount(row, np.log10(chance), rows)
