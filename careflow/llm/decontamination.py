@@ -46,12 +46,22 @@ def contained_items(
 
     A document holds an item if at least ``min_containment`` of the item's
     distinct shingles occur in it. Case and punctuation do not matter. An item
-    of fewer words than a shingle is held only by a text of the same words.
+    of fewer words than a shingle is one shingle of its own length, held by every text with the same words in a row.
     Items and documents that are null or without a word match nothing. An
     item_id with several texts is reported once for each text held. Either table may be empty.
     """
+    items = stored(benchmark.select("item_id", _words("text").alias("words")).where(F.size("words") > 0).distinct(), "items")
+    texts = documents.select("doc_id", "text").where("text is not null")
+    found = _held(texts, items.where(F.size("words") >= shingle_words), shingle_words, min_containment)
+    # At most one run for each length below a shingle's, and none if there are no such items.
+    for (width,) in items.select(F.size("words").alias("width")).where(F.col("width") < shingle_words).distinct().sort("width").collect():
+        found = found.union(_held(texts, items.where(F.size("words") == width), width, min_containment))
+    return found
+
+
+def _held(texts: DataFrame, items: DataFrame, shingle_words: int, min_containment: float) -> DataFrame:
+    """The items (item_id, words) of at least ``shingle_words`` words that the texts hold, as ``contained_items`` returns them."""
     parts = [f"w{k}" for k in range(shingle_words)]
-    items = benchmark.select("item_id", _words("text").alias("words")).distinct()
     items = items.withColumn("item", F.xxhash64("item_id", "words"))
     shingles = _shingles(items, ["item", "item_id"], shingle_words).drop("n_words").distinct()
     by_item = Window.partitionBy("item")
@@ -68,7 +78,6 @@ def contained_items(
         fits = F.when(F.col("n_words") >= F.lit(c["least"]), F.lit(c["top"]))
         longest_top = F.coalesce(F.greatest(longest_top, fits), longest_top, fits)
 
-    texts = documents.select("doc_id", "text").where("text is not null")
     hashes = _shingles(texts.select("doc_id", _words("text").alias("words")), ["doc_id"], shingle_words)
     hashes = hashes.select("doc_id", F.xxhash64(*parts).alias("hash"), longest_top.alias("top")).where("hash <= top")
     wanted = broadcast_if_small(sketch.select("hash").distinct())
@@ -88,9 +97,11 @@ def contained_items(
 
 
 def without_benchmark_items(documents: DataFrame, benchmark: DataFrame, **parameters) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
-    found = stored(contained_items(documents, benchmark, **parameters).select("doc_id").distinct(), "contaminated-ids")
-    return documents.join(broadcast_if_small(found), "doc_id", "left_anti").select(documents.columns)
+    """The documents that hold no benchmark item, with all their columns. They are told apart by text, whatever their doc_id."""
+    text = F.xxhash64("text")
+    found = contained_items(documents.select(text.alias("doc_id"), "text"), benchmark, **parameters)
+    found = stored(found.select(F.col("doc_id").alias("_text")).distinct(), "contaminated-texts")
+    return documents.join(broadcast_if_small(found), text == F.col("_text"), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

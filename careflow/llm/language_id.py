@@ -110,8 +110,13 @@ def identified(documents: DataFrame, labelled: DataFrame) -> DataFrame:
 
 
 def with_known_language(documents: DataFrame) -> DataFrame:
-    """The documents whose language is clear, with all their columns; learns from their own labels."""
-    return documents.where(~language(F.col("text"), learn_dictionaries(documents))["rejected"])
+    """The documents whose language is clear, with all their columns; learns from their own labels.
+
+    Texts that are null or have no letter are left out. If no document has both text and label, there is nothing to tell
+    languages by, and all documents stay.
+    """
+    dictionaries = learn_dictionaries(documents)
+    return documents.where(~language(F.col("text"), dictionaries)["rejected"]) if dictionaries else documents
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

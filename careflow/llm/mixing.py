@@ -147,18 +147,25 @@ def _cut(texts: pd.Series, sizes: pd.Series, begins: pd.Series, ends: pd.Series)
     return pd.Series(out, dtype=object)
 
 
+def with_row_keys(documents: DataFrame) -> DataFrame:
+    """``documents`` with a doc_id that tells different texts and sources apart, also where the given one is null or repeated."""
+    return documents.withColumn("doc_id", F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.hex(F.xxhash64("source", "text"))))
+
+
 def mixed_documents(documents: DataFrame, **parameters) -> DataFrame:
     """The mix as documents, with the columns of ``documents``: one row per document and pass.
 
     A document taken whole in a pass keeps its text. One taken in part has the
     words taken, in order, joined by a space. ``n_chars``, if there, is counted anew. Documents of which
-    nothing is taken are left out. The doc_id must be unique.
+    nothing is taken are left out. Documents need no doc_id, and may share one.
     """
-    plan = mixed(documents, **parameters).where("taken > 0").select("doc_id", "size", F.explode(F.array_distinct("pieces.pass")).alias("pass"), "pieces")
+    keyed = with_row_keys(documents.withColumn("_doc_id", F.col("doc_id"))).withColumnsRenamed({"doc_id": "_key", "_doc_id": "doc_id"})
+    plan = mixed(keyed.select(F.col("_key").alias("doc_id"), "source", "text"), **parameters).where("taken > 0").select("doc_id", "size", F.explode(F.array_distinct("pieces.pass")).alias("pass"), "pieces")
     own = F.filter("pieces", lambda p: p["pass"] == F.col("pass"))
     plan = plan.select("doc_id", "size", own["from"].alias("begins"), own["to"].alias("ends"))
-    plan = plan.withColumnsRenamed({"size": "_size", "begins": "_begins", "ends": "_ends"})
-    rows = documents.join(plan, "doc_id").withColumn("text", _cut("text", "_size", "_begins", "_ends"))
+    plan = plan.withColumnsRenamed({"doc_id": "_key", "size": "_size", "begins": "_begins", "ends": "_ends"})
+    # Equal rows have one key, and a share of the plan each.
+    rows = keyed.dropDuplicates(["_key"]).join(plan, "_key").withColumn("text", _cut("text", "_size", "_begins", "_ends"))
     if "n_chars" in documents.columns:
         rows = rows.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return rows.select(documents.columns)

@@ -16,7 +16,6 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from careflow.llm.components import connected_components, unite
 from careflow.llm.storage import stored
@@ -57,13 +56,13 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fp) of every row; a null text counts as empty."""
+    """(doc_id, text_hash, fp) of every row; a null text counts as empty in its fingerprint ``fp``."""
 
     @F.pandas_udf("long")
     def of_text(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
 
-    return documents.select("doc_id", of_text("text").alias("fp"))
+    return documents.select("doc_id", F.xxhash64("text").alias("text_hash"), of_text("text").alias("fp"))
 
 
 def block_masks(blocks: int = BLOCKS, max_distance: int = MAX_DISTANCE) -> list[int]:
@@ -97,7 +96,8 @@ def fingerprint_links(unique: DataFrame, max_distance: int = MAX_DISTANCE, block
     """
     masks = F.array(*[F.struct(F.lit(k).alias("mask"), F.col("fp").bitwiseAND(F.lit(m)).alias("bits")) for k, m in enumerate(block_masks(blocks, max_distance))])
     met = unique.select("fp", "node", F.explode(masks).alias("k")).select("fp", "node", "k.mask", "k.bits")
-    met = met.withColumn("n", F.count("*").over(Window.partitionBy("mask", "bits"))).where("n > 1")
+    # Counted before the shuffle and joined back, so that no task has to hold all members of a busy key.
+    met = met.join(met.groupBy("mask", "bits").agg(F.count("*").alias("n")).where("n > 1"), ["mask", "bits"])
     parts = F.ceil(F.col("n") / PART_ROWS).cast("int")
     own = F.pmod(F.xxhash64("fp"), parts).cast("int")
     against = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda j: F.struct(F.least("own", j).alias("p"), F.greatest("own", j).alias("q")))
@@ -122,6 +122,13 @@ def fingerprint_links(unique: DataFrame, max_distance: int = MAX_DISTANCE, block
     return met.repartition("key").sortWithinPartitions("key").mapInPandas(compare, "a long, b long").distinct()
 
 
+def _grouped(prints: DataFrame, max_distance: int, blocks: int) -> DataFrame:
+    """(fp, group): the same group for all fingerprints that are linked, directly or over others."""
+    unique = stored(prints.select("fp").distinct(), "unique-fingerprints")
+    groups = connected_components(fingerprint_links(unique.withColumn("node", F.col("fp")), max_distance, blocks))
+    return stored(unique.join(groups, F.col("fp") == F.col("node"), "left").select("fp", F.coalesce("component", "fp").alias("group")), "fingerprint-groups")
+
+
 def near_duplicates(
     documents: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
@@ -134,23 +141,34 @@ def near_duplicates(
     differ in at most ``max_distance`` bits. Copies share a fingerprint and are
     compared once. Texts without a word (null, empty, white space) have
     fingerprint zero and so form one group with each other. Rows that repeat a
-    doc_id are all returned. An empty table gives an empty result.
+    doc_id are all returned. ``component_id`` is null where no row of a group has a doc_id. An empty table gives an empty result.
     """
     prints = stored(fingerprints(documents, shingle_words), "fingerprints")
-    unique = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("node")), "unique-fingerprints")
-    groups = connected_components(fingerprint_links(unique, max_distance, blocks))
-    of_print = unique.join(groups, "node", "left").select("fp", F.coalesce("component", "node").alias("component_id"))
+    lowest = prints.groupBy("fp").agg(F.min("doc_id").alias("lowest")).join(_grouped(prints, max_distance, blocks), "fp")
+    component = lowest.groupBy("group").agg(F.min("lowest").alias("component_id"))
+    of_print = stored(lowest.join(component, "group").select("fp", "component_id"), "fingerprint-components")
     text = F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint")
     return prints.join(of_print, "fp").select("doc_id", text, "component_id")
 
 
-def keep_one_of_each_group(documents: DataFrame, **parameters) -> DataFrame:
-    """The documents without near-duplicates: of each group the one with the smallest doc_id.
+def keep_one_of_each_group(
+    documents: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+    blocks: int = BLOCKS,
+) -> DataFrame:
+    """The documents without near-duplicates: of each group the row with the smallest doc_id. All columns are returned.
 
-    Rows that repeat a kept doc_id are reduced to one. All columns are returned.
+    A row without a doc_id stays only where its group has no other. Different texts stay apart whatever their doc_id. Of
+    rows that repeat both doc_id and text, one stays.
     """
-    kept = near_duplicates(documents, **parameters).where("doc_id = component_id").select("doc_id")
-    return documents.join(stored(kept, "kept-ids"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(documents.columns)
+    prints = stored(fingerprints(documents, shingle_words), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first")
+    kept = prints.groupBy("fp").agg(first).join(_grouped(prints, max_distance, blocks), "fp").groupBy("group").agg(F.min("first").alias("first"))
+    kept = stored(kept.select(F.col("first.doc_id").alias("_doc_id"), F.col("first.text_hash").alias("_hash")), "kept-documents")
+    rows = documents.withColumn("_text_hash", F.xxhash64("text"))
+    rows = rows.join(kept, rows["doc_id"].eqNullSafe(kept["_doc_id"]) & (rows["_text_hash"] == kept["_hash"]), "left_semi")
+    return rows.dropDuplicates(["doc_id", "_text_hash"]).select(documents.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
