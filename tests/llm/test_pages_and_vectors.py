@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import os
+import time
 
 import numpy as np
 import pytest
@@ -46,6 +47,59 @@ def test_names_that_tell_the_topic_keep_their_text():
     assert html_text.main_text(page, None) == "Search\nMethods\nWork"
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ('<article><p class="notice">Ad<p>First paragraph.<p>Second.</article>', "First paragraph.\nSecond."),
+        ('<article><ul><li class="share">Share<li>One<li>Two</ul><p>End</article>', "One\nTwo\nEnd"),
+        ('<div class="site right-sidebar"><article><p>Text</p></article></div>', "Text"),
+        ('<article><p>Text</p></article><div id="comments"><article><p>Nice!</p></article></div>', "Text"),
+        ("""<article><p>See <a href="x"">here</a> and <a title='a>b' href=y">there</a></p></article>""", "See here and there"),
+        ("<main><table><tr><td>a<td>b<tr><td>c</table><dl><dt>d<dd>e</dl></main>", "a\nb\nc\nd\ne"),
+    ],
+)
+def test_markup_as_browsers_read_it(page, text):
+    assert html_text.main_text(page, None) == text
+
+
+def test_a_menu_that_all_pages_repeat_is_left_out(spark):
+    page = "<div><a href=/>Home</a> <a href=/n>News</a></div><div><h1>Title {0}</h1><p>Story {0} goes on.</p><p>It ends {0}.</p></div><div>All rights reserved</div>"
+    rows = [(f"http://plain.org/{k}", page.format(k)) for k in range(12)] + [("http://other.org/", page.format(1))]
+    rows += [(f"http://copies.org/{k}", page.format("same")) for k in range(5)]
+    got = [r["text"] for r in html_text.extracted(pages(spark, rows)).orderBy("page_id").collect()]
+    assert got[:12] == [f"Title {k}\nStory {k} goes on.\nIt ends {k}." for k in range(12)]
+    # A single page and copies of one page tell nothing about the site.
+    assert got[12] == "Home News\nTitle 1\nStory 1 goes on.\nIt ends 1.\nAll rights reserved"
+    assert got[13:] == ["Home News\nTitle same\nStory same goes on.\nIt ends same.\nAll rights reserved"] * 5
+
+
+def test_each_layout_has_its_own_wrapper(spark):
+    layout = "<div class={1}><b>{1}</b></div><div class=text><p>Story {0}</p></div>"
+    rows = [("http://a.org/", layout.format(k, "usual")) for k in range(300)] + [("http://a.org/", layout.format(k, "rare")) for k in range(4)]
+    assert {r["text"] for r in html_text.extracted(pages(spark, rows)).collect()} == {f"Story {k}" for k in range(300)}
+
+
+def test_alignment_is_in_order_and_nearly_complete():
+    rng = np.random.default_rng(3)
+    for size in (0, 5, 60, 700):
+        a = [str(x) for x in rng.integers(0, max(2, size // 2), size)]
+        b = [x for x in a if rng.random() < 0.9]
+        pairs = html_text.aligned(a, b)
+        assert all(a[i] == b[j] for i, j in pairs)
+        assert all(p[0] < q[0] and p[1] < q[1] for p, q in zip(pairs, pairs[1:], strict=False))
+        assert len(pairs) >= 0.8 * len(b)
+
+
+def test_long_pages_take_seconds():
+    blocks = [f"<h2 class=c{k % 331}>Part {k}</h2><p>" + f"<i>{k}</i> <b>text</b> " * (k % 5) + "and more text to read</p>" for k in range(14_000)]
+    page = "<body><article>" + "".join(blocks) + "</article>"
+    assert len(page) > 1_000_000
+    start = time.perf_counter()
+    text = html_text.main_text(page, html_text.learn_wrapper([page, page.replace("more", "less")]))
+    assert text.count("\n") == 2 * 14_000 - 1
+    assert time.perf_counter() - start < 60
+
+
 def test_wrapper_has_optional_and_repeated_groups():
     short, long = "<h1>a</h1><p>b</p>", "<h1>a</h1><i>new</i><p>b</p><p>c</p><p>d</p>"
     wrapper = html_text.learn_wrapper([short, long])
