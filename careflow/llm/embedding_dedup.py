@@ -15,15 +15,18 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from careflow.llm.components import connected_components, unite
-from careflow.llm.storage import stored
+from careflow.llm.storage import broadcast_if_small, stored
 
 MIN_COSINE = 0.98
 # Vectors per cluster, and the bound of the sample from which centres are learned.
 SHARD_ROWS = 8000
 SAMPLE_ROWS = 20_000
+# Vectors of the sample behind each centre at least. So clusters, not their number, grow once the sample is used up.
+SAMPLE_PER_CENTRE = 5
+# Vectors compared with all centres at once.
+SLICE_ROWS = 1024
 # Larger shards, such as thousands of copies with slight noise, are searched part against part.
 PART_ROWS = 16_000
 NEAR, FAR, DEGREE, ALPHA = 32, 16, 24, 1.2
@@ -43,9 +46,9 @@ def _centres(sample: pd.DataFrame, rate: float) -> dict[tuple[int, int], np.ndar
     """Cluster centres for each label and vector length that needs more than one shard."""
     out = {}
     for key, rows in sample.groupby(["label", "dims"]):
-        count = -(-round(len(rows) / rate) // SHARD_ROWS)
         points = _unit(rows["embedding"])
-        if 1 < count <= len(points):
+        count = min(-(-round(len(rows) / rate) // SHARD_ROWS), -(-len(points) // SAMPLE_PER_CENTRE))
+        if count > 1:
             centres = points[np.random.default_rng(0).choice(len(points), count, replace=False)]
             for _ in range(8):
                 nearest = (points @ centres.T).argmax(axis=1)
@@ -74,18 +77,20 @@ def _dealt(unique: DataFrame, min_cosine: float) -> DataFrame:
                     yield rows.assign(shard=0, home=True)
                     continue
                 middle = centres[key]
-                near = _unit(rows["embedding"]) @ middle.T
-                home = near.argmax(axis=1)
-                gap = np.linalg.norm(middle[home][:, None] - middle[None], axis=2)
-                # Distance to the plane halfway between two centres.
-                inside = (near.max(axis=1)[:, None] - near) <= reach * gap + 1e-9
-                row, shard = np.nonzero(inside)
-                yield rows.iloc[row].assign(shard=shard, home=home[row] == shard)
+                between = np.sqrt(np.maximum(2 - 2 * middle @ middle.T, 0))
+                for start in range(0, len(rows), SLICE_ROWS):
+                    own = rows.iloc[start : start + SLICE_ROWS]
+                    near = _unit(own["embedding"]) @ middle.T
+                    home = near.argmax(axis=1)
+                    # Distance to the plane halfway between two centres.
+                    inside = (near.max(axis=1)[:, None] - near) <= reach * between[home] + 1e-9
+                    row, shard = np.nonzero(inside)
+                    yield own.iloc[row].assign(shard=shard, home=home[row] == shard)
 
     schema = "node long, label long, dims int, embedding array<double>, copies long, shard int, home boolean"
-    members = unique.select("node", "label", "dims", "embedding", "copies").mapInPandas(deal, schema)
-    size = F.count("*").over(Window.partitionBy(*_SHARD))
-    members = members.withColumn("parts", F.ceil(size / PART_ROWS).cast("int"))
+    members = stored(unique.select("node", "label", "dims", "embedding", "copies").mapInPandas(deal, schema), "shard-members")
+    parts = members.groupBy(*_SHARD).agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
+    members = members.join(broadcast_if_small(stored(parts, "shard-parts")), _SHARD)
     return members.withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
 
 
@@ -195,7 +200,7 @@ def linked_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFr
     unique = rows.where(usable & F.col("label").isNotNull()).groupBy("label", "embedding")
     unique = stored(unique.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")).withColumn("dims", F.size("embedding")), "unique-vectors")
 
-    members = stored(_dealt(unique, min_cosine), "shard-members")
+    members = _dealt(unique, min_cosine)
     lists = members.groupBy(*_SHARD, "part").applyInPandas(_built, "node long, neighbours array<long>")
     graph = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
 

@@ -134,8 +134,9 @@ def vectors(spark, rows):
     return spark.createDataFrame([(k, None if v is None else [None if x is None else float(x) for x in v], label, 1) for k, (v, label) in enumerate(rows)], "vec_id long, embedding array<float>, label int, node int")
 
 
-@pytest.mark.parametrize("shard_rows,part_rows", [(2000, 4000), (60, 4000), (60, 50)])
-def test_vector_links_match_comparing_all(spark, monkeypatch, shard_rows, part_rows):
+@pytest.mark.parametrize("shard_rows,part_rows,sample_rows", [(2000, 4000, 20_000), (60, 4000, 20_000), (60, 50, 20_000), (2, 50, 60)])
+def test_vector_links_match_comparing_all(spark, monkeypatch, shard_rows, part_rows, sample_rows):
+    monkeypatch.setattr(embedding_dedup, "SAMPLE_ROWS", sample_rows)
     monkeypatch.setattr(embedding_dedup, "SHARD_ROWS", shard_rows)
     monkeypatch.setattr(embedding_dedup, "PART_ROWS", part_rows)
     rng = np.random.default_rng(2)
