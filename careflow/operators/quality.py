@@ -248,8 +248,8 @@ def specialty_name_merges(specialties: DataFrame, admissions: DataFrame) -> Data
     shared = (
         specialties.where(F.col("descricao").isNotNull())
         .groupBy("descricao")
-        .agg(F.array_sort(F.collect_list("espec")).alias("codes"), F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
+        .agg(F.array_sort(F.collect_set("espec")).alias("codes"))
+        .where(F.size("codes") > 1)
     )
     code_rows = shared.select("descricao", "codes", F.explode("codes").alias("espec"))
     per_code = admissions.groupBy("espec").agg(F.count(F.lit(1)).alias("rows"))

@@ -1,28 +1,10 @@
 """Incremental, restartable merge of admission batches into a current table.
 
-Layout of a target folder::
-
-    delta/batch=<id>/      the rows of one batch, as delivered
-    base/seq=<n>/          snapshot of every batch that the log lists up to compaction n
-    _commits/              one row per batch, written after its delta
-    _compactions/          log: one row per batch, with the compaction that folded it in
-
-Each batch (a processing month, or a streaming micro-batch) is written as it
-arrives to its own delta folder, with no shuffle, and then recorded as
-committed. A delta without that record may be incomplete; it is not read, and
-is written again when its batch comes again. Reading the target resolves
-the latest base plus the deltas not yet folded into it by one rule: the
-latest ``loaded_at`` wins, then the larger ``competencia``, then the larger
-values in column order. Every ``compact_every`` pending batches the deltas
-are folded into a new base, and the log records which batches it holds.
-
-This is merge-on-read: a batch costs work proportional to its own size, not
-to the size of the table, and the rule is associative, so the result does
-not depend on batch order or on when compaction runs. Merging a batch that
-is already committed is skipped; rewriting it would give the same rows.
-
-Nothing is deleted here, as readers may still be at work on what a compaction
-replaced; ``replaced_folders`` lists what can go once they are done.
+A target folder holds the rows of each batch as delivered, in ``rows/batch=<id>``,
+and ``merged``, a table with the id of every batch that arrived whole. A batch
+is a processing month or a streaming micro-batch. Merging one writes its own
+rows and nothing else. The current rows are the latest version of each admission number over all
+merged batches, so they don't depend on the order in which batches came.
 """
 
 from __future__ import annotations
@@ -35,120 +17,61 @@ from pyspark.sql.utils import AnalysisException
 from careflow.operators.quality import ADMISSION_COLUMNS, latest_versions
 from careflow.sources.tables import ADMISSIONS_SCHEMA
 
-LOG_SCHEMA = "seq long, batch string"
-DELTA_SCHEMA = StructType([*ADMISSIONS_SCHEMA.fields, StructField("batch", StringType())])
+BATCHES_SCHEMA = StructType([*ADMISSIONS_SCHEMA.fields, StructField("batch", StringType())])
 
 
 class MergeTarget:
-    """A current-admissions table kept as a base snapshot plus per-batch deltas."""
+    """A table of current admissions, made of batches."""
 
-    def __init__(self, spark: SparkSession, path: str, compact_every: int = 12):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.compact_every = compact_every
-        self._committed: set[str] | None = None
-        self._compactions: list[tuple[int, str]] | None = None
-
-    def _read_or_none(self, reader):
-        try:
-            return reader()
-        except AnalysisException as error:
-            if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-                return None
-            raise
-
-    def committed_batches(self) -> set[str]:
-        """Batch ids with a commit record (read once, then tracked here)."""
-        if self._committed is None:
-            found = self._read_or_none(
-                lambda: self.spark.read.schema("batch string").parquet(f"{self.path}/_commits").collect()
-            )
-            self._committed = {r["batch"] for r in found} if found else set()
-        return self._committed
-
-    def _log(self) -> list[tuple[int, str]]:
-        if self._compactions is None:
-            rows = self._read_or_none(lambda: self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/_compactions").collect())
-            self._compactions = sorted((r["seq"], r["batch"]) for r in rows) if rows else []
-        return self._compactions
-
-    def _state(self) -> tuple[str | None, list[str]]:
-        log = self._log()
-        if not log:
-            return None, sorted(self.committed_batches())
-        return f"{self.path}/base/seq={log[-1][0]}", sorted(self.committed_batches() - {batch for _, batch in log})
-
-    def _rows(self) -> DataFrame | None:
-        base, pending = self._state()
-        parts = []
-        if base:
-            parts.append(self.spark.read.schema(ADMISSIONS_SCHEMA).parquet(base))
-        if pending:
-            deltas = self.spark.read.schema(DELTA_SCHEMA).parquet(f"{self.path}/delta")
-            parts.append(deltas.where(F.col("batch").isin(pending)).select(*ADMISSION_COLUMNS))
-        if not parts:
-            return None
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def current(self) -> DataFrame:
-        """The current table: one row per admission number."""
-        rows = self._rows()
-        if rows is None:
-            return self.spark.createDataFrame([], ADMISSIONS_SCHEMA)
-        _, pending = self._state()
-        return latest_versions(rows) if pending else rows
+        self._merged: set[str] | None = None
+
+    def merged_batches(self) -> set[str]:
+        """Ids of the batches that the table holds, read once and kept up to date here."""
+        if self._merged is None:
+            try:
+                self._merged = {r["batch"] for r in self.spark.read.schema("batch string").parquet(f"{self.path}/merged").collect()}
+            except AnalysisException as error:
+                if "PATH_NOT_FOUND" not in str(error):
+                    raise
+                self._merged = set()
+        return self._merged
 
     def merge(self, batch_id: str, rows: DataFrame) -> bool:
-        """Merge one batch; returns False when the batch was already committed."""
-        if batch_id in self.committed_batches():
+        """Merge one batch; returns False if the table has it already.
+
+        A batch whose writing was stopped half-way is not read, and is written anew when it comes again.
+        """
+        if batch_id in self.merged_batches():
             return False
-        delta = f"{self.path}/delta/batch={batch_id}"
-        rows.select(*ADMISSION_COLUMNS).write.mode("overwrite").parquet(delta)
-        record = self.spark.createDataFrame([(batch_id,)], "batch string").coalesce(1)
-        record.write.mode("append").parquet(f"{self.path}/_commits")
-        self._committed.add(batch_id)
-        if len(self._state()[1]) >= self.compact_every:
-            self.compact()
+        rows.select(*ADMISSION_COLUMNS).write.mode("overwrite").parquet(f"{self.path}/rows/batch={batch_id}")
+        self.spark.createDataFrame([(batch_id,)], "batch string").coalesce(1).write.mode("append").parquet(f"{self.path}/merged")
+        self._merged.add(batch_id)
         return True
 
-    def compact(self) -> None:
-        """Fold pending deltas into a new base snapshot, then log the batches it holds."""
-        _, pending = self._state()
-        if not pending:
-            return
-        log = self._log()
-        seq = (log[-1][0] + 1) if log else 1
-        latest_versions(self._rows()).write.mode("overwrite").parquet(f"{self.path}/base/seq={seq}")
-        entries = [(seq, batch) for batch in pending]
-        self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.path}/_compactions"
-        )
-        self._compactions = log + entries
-
-    def replaced_folders(self) -> list[str]:
-        """Folders that the latest base makes superfluous: earlier bases, and the deltas folded into it."""
-        log = self._log()
-        earlier = sorted({seq for seq, _ in log})[:-1]
-        return [f"{self.path}/base/seq={seq}" for seq in earlier] + [f"{self.path}/delta/batch={batch}" for _, batch in log]
+    def current(self) -> DataFrame:
+        """The current table: one row per admission number."""
+        merged = sorted(self.merged_batches())
+        if not merged:
+            return self.spark.createDataFrame([], ADMISSIONS_SCHEMA)
+        rows = self.spark.read.schema(BATCHES_SCHEMA).parquet(f"{self.path}/rows").where(F.col("batch").isin(merged))
+        return latest_versions(rows.select(*ADMISSION_COLUMNS))
 
 
 def merge_by_processing_month(admissions: DataFrame, target: MergeTarget) -> DataFrame:
     """Merge ``admissions`` one ``competencia`` at a time, in ascending order.
 
-    Months already committed in the target are skipped, so a stopped run
-    resumes from the first month not yet committed. The distinct months (one
+    Months that the target has already are skipped, so a stopped run
+    resumes from the first month not yet merged. The distinct months (one
     value per processing month) are the only thing read back to the driver.
     """
     months = [r[0] for r in admissions.select("competencia").distinct().orderBy("competencia").collect()]
-    done = target.committed_batches()
+    done = target.merged_batches()
     for month in months:
-        if month in done:
-            continue
-        target.merge(month, admissions.where(F.col("competencia") == F.lit(month)))
-    target.compact()
+        if month not in done:
+            target.merge(month, admissions.where(F.col("competencia") == F.lit(month)))
     return target.current()
 
 

@@ -106,8 +106,8 @@ SELECT competencia, CASE WHEN dt_inter IS NULL THEN 'no_date' WHEN lag < 0 THEN
 FROM t GROUP BY 1, 2"""
 
 SPECIALTY_NAME_MERGES = """
-WITH s AS (SELECT descricao AS specialty, list_sort(list(espec)) AS codes FROM especialidade
-           WHERE descricao IS NOT NULL GROUP BY descricao HAVING count(*) > 1)
+WITH s AS (SELECT descricao AS specialty, list_sort(list(DISTINCT espec)) AS codes FROM especialidade
+           WHERE descricao IS NOT NULL GROUP BY descricao HAVING count(DISTINCT espec) > 1)
 SELECT s.specialty, s.codes,
        (SELECT count(*) FROM internacoes i WHERE list_contains(s.codes, i.espec)) AS admissions
 FROM s"""

@@ -183,11 +183,9 @@ def run_on_time_monthly_counts(
     )
 
 
-def run_upsert_admissions(
-    spark: SparkSession, source_dir: str, folders: StreamFolders, files_per_batch: int = 1, compact_every: int = 12
-) -> DataFrame:
+def run_upsert_admissions(spark: SparkSession, source_dir: str, folders: StreamFolders, files_per_batch: int = 1) -> DataFrame:
     """Keep a current-admissions table by merging every micro-batch by admission number."""
-    target = MergeTarget(spark, f"{folders.output}/current", compact_every=compact_every)
+    target = MergeTarget(spark, f"{folders.output}/current")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         # Batch numbers start over with a new checkpoint; the stream's own id tells them apart.
@@ -202,7 +200,6 @@ def run_upsert_admissions(
         .start()
     )
     _drain(query)
-    target.compact()
     return target.current()
 
 

@@ -1,13 +1,11 @@
 """Jobs on data that grows, stops half-way, is empty or is invalid throughout."""
 
-import shutil
-
 import pytest
 from pyspark.sql import functions as F
 
 from careflow.functions.states import state_code
 from careflow.operators.models import place_profiles
-from careflow.operators.quality import ADMISSION_COLUMNS, data_quality_profile, validate_admissions
+from careflow.operators.quality import ADMISSION_COLUMNS, data_quality_profile, specialty_name_merges, validate_admissions
 from careflow.plans import analyses, quality
 from careflow.plans.flows import CohortFilter, cohort
 from careflow.plans.merge import MergeTarget
@@ -22,14 +20,12 @@ def admissions(spark, sf0001):
 
 def test_window_follows_later_rows(spark, sf0001, scratch):
     folder = f"{scratch}/tables"
-    shutil.copytree(sf0001, folder)
+    for name in ("hospital", "especialidade"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
     rows = spark.read.parquet(f"{sf0001}/internacoes.parquet")
     years = F.year("dt_inter")
     # The table is a folder of files, to which the later years are added.
-    table = f"{folder}/grown"
-    rows.where(years <= 2022).write.parquet(table)
-    shutil.move(f"{folder}/internacoes.parquet", f"{folder}/all.parquet")
-    shutil.move(table, f"{folder}/internacoes.parquet")
+    rows.where(years <= 2022).write.parquet(f"{folder}/internacoes.parquet")
     assert analyses.year_window(spark, folder).first()["year_max"] == 2022
     before = analyses.kpi_totals(spark, folder).first()
     rows.where(years > 2022).write.mode("append").parquet(f"{folder}/internacoes.parquet")
@@ -40,7 +36,7 @@ def test_window_follows_later_rows(spark, sf0001, scratch):
 
 def test_half_written_batch_is_written_again(spark, admissions, scratch):
     month = admissions.where("competencia = '202001'")
-    month.limit(3).select(*ADMISSION_COLUMNS).write.parquet(f"{scratch}/t/delta/batch=202001")
+    month.limit(3).select(*ADMISSION_COLUMNS).write.parquet(f"{scratch}/t/rows/batch=202001")
     target = MergeTarget(spark, f"{scratch}/t")
     assert target.current().count() == 0
     assert target.merge("202001", month)
@@ -74,6 +70,13 @@ def test_profile_of_an_empty_table(spark, admissions, sf0001):
     assert [tuple(r) for r in rows] == [(c, 0, 0, 0, 0) for c in ADMISSION_COLUMNS]
 
 
+def test_code_listed_twice_is_no_merged_name(spark, admissions):
+    names = [("01", "Clinica"), ("01", "Clinica"), ("02", "Cirurgia"), ("03", "Cirurgia"), ("03", "Cirurgia")]
+    found = specialty_name_merges(spark.createDataFrame(names, "espec string, descricao string"), admissions).collect()
+    count = admissions.where("espec in ('02', '03')").count()
+    assert [tuple(r) for r in found] == [("Cirurgia", ["02", "03"], count)]
+
+
 def test_states_by_abbreviation(spark, sf0001):
     inputs = read_flow_inputs(spark, sf0001)
     counts = [

@@ -1,7 +1,6 @@
 """Incremental merge: equals the one-pass de-duplication, resumes, and ignores replays."""
 
 import os
-import shutil
 
 from careflow.operators.quality import latest_versions
 from careflow.plans.merge import MergeTarget, merge_by_processing_month
@@ -14,31 +13,17 @@ def test_merge_equals_dedupe_and_is_idempotent(spark, odd, scratch):
     adm = read_admissions(spark, table_path(odd, "internacoes")).frame
     months = sorted(r[0] for r in adm.select("competencia").distinct().collect())
     expected = duckdb_result(odd, DEDUPE_ADMISSIONS)
-    target = MergeTarget(spark, os.path.join(scratch, "t"), compact_every=25)
+    target = MergeTarget(spark, os.path.join(scratch, "t"))
     # Merge the later half first, stop, then resume in a new session object.
     for m in months[len(months) // 2:]:
         target.merge(m, adm.where(adm.competencia == m))
-    resumed = MergeTarget(spark, os.path.join(scratch, "t"), compact_every=25)
+    resumed = MergeTarget(spark, os.path.join(scratch, "t"))
     result = merge_by_processing_month(adm, resumed)
     assert_same_rows(result, expected)
     assert resumed.merge(months[0], adm.where(adm.competencia == months[0])) is False
     assert_same_rows(resumed.current(), expected)
 
 
-def test_replaced_folders_are_no_longer_read(spark, odd, scratch):
-    adm = read_admissions(spark, table_path(odd, "internacoes")).frame
-    months = sorted(r[0] for r in adm.select("competencia").distinct().collect())[:5]
-    path = os.path.join(scratch, "t")
-    target = MergeTarget(spark, path, compact_every=2)
-    for m in months:
-        target.merge(m, adm.where(adm.competencia == m))
-    replaced = MergeTarget(spark, path).replaced_folders()
-    assert replaced == [f"{path}/base/seq=1", *(f"{path}/delta/batch={m}" for m in months[:4])]
-    kept = os.path.join(scratch, "kept")
-    shutil.copytree(path, kept, ignore=lambda at, names: [n for n in names if os.path.join(at, n) in replaced])
-    assert_same_rows(MergeTarget(spark, kept).current(), latest_versions(adm.where(adm.competencia.isin(months))).toPandas())
-
-
 def test_latest_version_tie_rules(spark):
     import datetime as dt
 
