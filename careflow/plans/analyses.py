@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from careflow.operators import analyses as A
 from careflow.operators import breakdowns as B
+from careflow.operators import shifts
 from careflow.plans.flows import (
     DEFAULT_AGE_RANGE,
     DEFAULT_LATEST_YEAR,
@@ -267,3 +268,8 @@ def hub_dependency(spark, base_dir):
 def adjusted_outflow(spark, base_dir):
     """Outflow of each home municipality against what its patient mix leads one to expect."""
     return B.adjusted_outflow(default_cohort(spark, base_dir))
+
+
+def outflow_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Months from which a municipality's outflow stays higher or lower than before."""
+    return shifts.outflow_shifts(all_flows(spark, base_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careflow.operators import analyses as A
+from careflow.operators import clusters, gravity
 from careflow.operators import geo as G
 from careflow.plans.analyses import default_cohort
 from careflow.session import reliable_checkpoint
@@ -133,6 +134,16 @@ def service_siting(spark, base_dir):
     return G.service_siting(default_cohort(spark, base_dir), _summary(spark, base_dir))
 
 
+def expected_flows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flows between municipalities beside what their size and distance lead one to expect."""
+    return gravity.expected_flows(default_cohort(spark, base_dir), _summary(spark, base_dir))
+
+
+def outflow_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Areas that together send away clearly more patients than the rest of the country."""
+    return clusters.outflow_clusters(default_cohort(spark, base_dir), _summary(spark, base_dir))
+
+
 def hub_closure_scenario(spark: SparkSession, base_dir: str, hub: str | None = None) -> DataFrame:
     """Where patients would go, and how far, if ``hub`` stopped admitting.
 

@@ -23,6 +23,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from careflow.functions.columns import count_local, count_migrant, is_local, is_migrant
 from careflow.operators.quality import ADMISSION_COLUMNS, validate_admissions
@@ -256,3 +257,68 @@ def run_hub_received(
 
     _complete(triples, folders, "hub_received", count_origins)
     return read_published(spark, folders.output)
+
+
+# A facility that sends nothing for this long is silent. Hours, as days may be longer where clocks change.
+SILENCE_HOURS = 90 * 24
+
+
+def _alert_at():
+    return F.col("last_seen") + F.make_dt_interval(hours=F.lit(SILENCE_HOURS))
+
+
+def run_silent_facilities(
+    spark: SparkSession, source_dir: str, facilities: DataFrame, folders: StreamFolders, files_per_batch: int = 1
+) -> DataFrame:
+    """(cnes, last_seen, alert_at, resumed_at): one row for each time that a listed facility sent nothing for 90 days.
+
+    The time is the latest ``loaded_at`` of any row so far, so an alert needs no row of the facility itself.
+    ``resumed_at`` is null while the silence lasts. Rows have to arrive in order of ``loaded_at``.
+
+    After every micro-batch the job writes what it knows: when each facility was last seen, its earlier silences, and
+    the time (in a row without a cnes). A batch starts from what the one before it wrote, and writes the same if it runs again.
+    """
+    listed = facilities.select("cnes").where("cnes is not null").distinct()
+    schema = "cnes string, last_seen timestamp, resumed_at timestamp"
+
+    def known_after(batch_id: int) -> DataFrame:
+        if batch_id < 0:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(f"{folders.output}/batch={batch_id}")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        before = known_after(batch_id - 1)
+        # A day's rows of a facility leave no silence between them, so its first and last are enough.
+        days = batch.where("loaded_at is not null").groupBy("cnes", F.to_date("loaded_at").alias("day")).agg(
+            F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last")
+        ).persist()
+        open_ = before.where("resumed_at is null").select("cnes", F.col("last_seen").alias("first"), F.col("last_seen").alias("last"))
+        clock = days.select("last").union(open_.select("last")).agg(F.lit(None).cast("string").alias("cnes"), F.max("last").alias("last_seen"))
+        seen = days.join(listed, "cnes", "left_semi").select("cnes", "first", "last").union(open_.where("cnes is not null"))
+        following = F.lead("first").over(Window.partitionBy("cnes").orderBy("first", "last"))
+        stretches = seen.select("cnes", F.col("last").alias("last_seen"), following.alias("resumed_at"))
+        stretches = stretches.where(F.col("resumed_at").isNull() | (F.col("resumed_at") > _alert_at()))
+        after = before.where("resumed_at is not null").unionByName(stretches).unionByName(clock.withColumn("resumed_at", F.lit(None).cast("timestamp")))
+        after.coalesce(1).write.mode("overwrite").parquet(f"{folders.output}/batch={batch_id}")
+        days.unpersist()
+
+    query = (
+        admissions_stream(spark, source_dir, files_per_batch)
+        .select("cnes", "loaded_at")
+        .writeStream.option("checkpointLocation", f"{folders.checkpoint}/silent_facilities")
+        .foreachBatch(update)
+        .trigger(availableNow=True)
+        .start()
+    )
+    _drain(query)
+    return silences(spark, folders)
+
+
+def silences(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """The silences known after the last finished batch of ``run_silent_facilities``."""
+    batches = spark.read.parquet(folders.output)
+    # A batch that was stopped half-way has written no row yet, not even the time.
+    latest = batches.where(F.col("batch") == batches.agg(F.max("batch")).scalar())
+    clock = latest.where("cnes is null").agg(F.max("last_seen")).scalar()
+    silent = latest.where(F.col("cnes").isNotNull() & (F.col("resumed_at").isNotNull() | (_alert_at() < clock)))
+    return silent.select("cnes", "last_seen", _alert_at().alias("alert_at"), "resumed_at")
