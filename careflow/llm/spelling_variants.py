@@ -25,7 +25,7 @@ MIN_COUNT = 3
 # A spelling counts as the form of another if it occurs this many times as often.
 FORM_RATIO = 2
 # Distinct words counted in a task before they are passed on.
-HELD_WORDS = 500_000
+HELD_WORDS = 150_000
 
 
 def word_counts(documents: DataFrame, min_letters: int = MIN_LETTERS, min_count: int = MIN_COUNT) -> DataFrame:
