@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careflow.operators import analyses as A
-from careflow.operators import clusters, gravity
+from careflow.operators import clusters, gravity, zoom
 from careflow.operators import geo as G
 from careflow.plans.analyses import default_cohort
 from careflow.session import reliable_checkpoint
-from careflow.sources.boundaries import boundary_summary, read_boundary_table, to_wgs84, summarise_geometry
+from careflow.sources.boundaries import boundary_summary, parse_geometry, read_boundary_table, to_wgs84, summarise_geometry
 from careflow.sources.places import names_by_prefix, read_place_names, read_place_rows
 from careflow.sources.sinks import work_dir
 from careflow.sources.tables import table_path
@@ -91,6 +91,19 @@ def outflow_map_layer(spark: SparkSession, base_dir: str, out_path: str | None =
     return layer
 
 
+def map_zoom_layers(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Lighter boundaries for three zoom levels, also written as one folder of GeoJSON features per level."""
+    table = spark.read.parquet(table_path(base_dir, "malha_municipal"))
+    stored = table.select("codarea", parse_geometry(F.col("geom_type"), F.col("coordinates")).alias("geometry"))
+    layers = reliable_checkpoint(zoom.zoom_layers(stored))
+    shape = F.struct(F.lit("MultiPolygon").alias("type"), F.col("geometry").alias("coordinates"))
+    properties = F.struct(F.col("codarea").alias("code"))
+    feature = F.struct(F.lit("Feature").alias("type"), properties.alias("properties"), shape.alias("geometry"))
+    features = layers.select("zoom", F.to_json(feature).alias("value"))
+    features.write.mode("overwrite").partitionBy("zoom").text(out_path or f"{work_dir(spark, 'map')}/zoom-layers")
+    return layers
+
+
 def choropleth_full_map(spark, base_dir):
     """Every boundary with its origin's outflow rate, 0.0 where unranked."""
     outflow = A.outflow_by_origin(default_cohort(spark, base_dir))
