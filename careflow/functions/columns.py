@@ -22,7 +22,6 @@ __all__ = [
     "state_prefix",
     "place_code6",
     "place_label",
-    "label_code",
     "outflow_rate",
     "share_pct",
     "ratio",
@@ -94,11 +93,6 @@ def place_label(code: Column | str, name: Column | str, unknown: str = UNKNOWN_N
     return F.when(code.isNotNull(), F.concat(code, F.lit(" - "), F.coalesce(col_or(name), F.lit(unknown))))
 
 
-def label_code(label: Column | str) -> Column:
-    """The code part of a ``code - name`` label: the text before the first separator."""
-    return F.substring_index(col_or(label), " - ", 1)
-
-
 def outflow_rate(migrant: Column | str = "migrant", demand: Column | str = "demand") -> Column:
     """Percentage of demand treated elsewhere: multiplies by 100 first, then divides."""
     return F.try_divide(col_or(migrant) * F.lit(100.0), col_or(demand))
