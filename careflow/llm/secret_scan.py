@@ -82,10 +82,16 @@ def secrets(documents: DataFrame, ledger: str, rules=RULES) -> DataFrame:
     return versions.join(by_blob, "blob", "left").select("doc_id", F.coalesce("spans", none).alias("spans"))
 
 
+def _number_of(kind_no: int) -> Column:
+    """How many of ``spans`` are of one kind."""
+    # The function takes the span alone: Spark fills a second parameter with the span's place in the list.
+    return F.size(F.filter("spans", lambda s: s["kind_no"] == kind_no))
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Number and places of the secrets in every document, with a digest of the places."""
     found = secrets(spark.read.parquet(f"{folder}/documents.parquet"), shared_path(spark, "secret-ledger"))
     kinds = F.array(*[F.lit(kind) for kind, *_ in RULES])
     places = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", F.get(kinds, s["kind_no"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind_no"] == k)).cast("long").alias(f"n_{kind}") for k, (kind, *_) in enumerate(RULES)]
+    counts = [_number_of(k).cast("long").alias(f"n_{kind}") for k, (kind, *_) in enumerate(RULES)]
     return found.select("doc_id", *counts, F.sha2(places, 256).alias("base_sha256"), places.alias("spans"))
