@@ -64,7 +64,8 @@ def publish(table: DataFrame, path: str) -> None:
 
     Results have a row per month or place and month, so one file holds them; it appears whole.
     """
-    table.coalesce(1).write.mode("append").parquet(f"{path}/version={time.time_ns()}")
+    # A shuffle, as coalesce(1) would have the task that writes the file compute the whole table too.
+    table.repartition(1).write.mode("append").parquet(f"{path}/version={time.time_ns()}")
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
@@ -299,7 +300,7 @@ def run_silent_facilities(
         stretches = seen.select("cnes", F.col("last").alias("last_seen"), following.alias("resumed_at"))
         stretches = stretches.where(F.col("resumed_at").isNull() | (F.col("resumed_at") > _alert_at()))
         after = before.where("resumed_at is not null").unionByName(stretches).unionByName(clock.withColumn("resumed_at", F.lit(None).cast("timestamp")))
-        after.coalesce(1).write.mode("overwrite").parquet(f"{folders.output}/batch={batch_id}")
+        after.repartition(1).write.mode("overwrite").parquet(f"{folders.output}/batch={batch_id}")
         days.unpersist()
 
     query = (
