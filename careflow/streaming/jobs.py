@@ -34,6 +34,8 @@ from careflow.sources.tables import ADMISSIONS_SCHEMA
 
 # Days after the end of an admission month during which its rows still count.
 GRACE_DAYS = 60
+# Every partition of a stream's state is read and saved in every batch, so a row per month gets few.
+MONTH_PARTITIONS = 8
 
 
 @dataclass(frozen=True)
@@ -75,15 +77,25 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     return versions.where(F.col("version") == newest).drop("version")
 
 
-def _complete(frame: DataFrame, folders: StreamFolders, name: str, sink=None):
+def _complete(frame: DataFrame, folders: StreamFolders, name: str, sink=None, partitions: int | None = None):
+    """Run a stream of aggregates to its end. ``partitions`` is the most that a new stream deals its state to."""
+    spark = frame.sparkSession
     sink = sink or (lambda batch, batch_id: publish(batch, folders.output))
-    query = (
+    writer = (
         frame.writeStream.outputMode("complete")
         .option("checkpointLocation", f"{folders.checkpoint}/{name}")
         .foreachBatch(sink)
         .trigger(availableNow=True)
-        .start()
     )
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        # A stream copies the session's settings when it starts.
+        if partitions is not None and usual is not None:
+            spark.conf.set("spark.sql.shuffle.partitions", min(partitions, int(usual)))
+        query = writer.start()
+    finally:
+        if usual is not None:
+            spark.conf.set("spark.sql.shuffle.partitions", usual)
     _drain(query)
 
 
@@ -96,7 +108,7 @@ def run_monthly_counts(
     counts = flows.groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("total"), count_local().alias("local"), count_migrant().alias("migrant")
     )
-    _complete(counts, folders, "monthly_counts")
+    _complete(counts, folders, "monthly_counts", partitions=MONTH_PARTITIONS)
     return read_published(spark, folders.output)
 
 
@@ -117,7 +129,7 @@ def run_competencia_totals(
         F.min("loaded_at").alias("first_loaded"),
         F.max("loaded_at").alias("last_loaded"),
     )
-    _complete(totals, folders, "competencia_totals")
+    _complete(totals, folders, "competencia_totals", partitions=MONTH_PARTITIONS)
     return read_published(spark, folders.output)
 
 
@@ -176,7 +188,7 @@ def run_on_time_monthly_counts(
 
     # An empty first folder gives the closed table its schema before any month closes.
     spark.createDataFrame([], CLOSED_MONTH_SCHEMA).write.mode("overwrite").parquet(f"{closed_root}/batch=-1")
-    _complete(per_month, folders, "on_time_months", close_months)
+    _complete(per_month, folders, "on_time_months", close_months, MONTH_PARTITIONS)
     closed = spark.read.parquet(closed_root).select(*[c.split()[0] for c in CLOSED_MONTH_SCHEMA.split(", ")])
     months = read_published(spark, months_path)
     still_open = months.where("total > 0").join(closed, ["year", "month"], "left_anti").select(closed.columns)
