@@ -123,37 +123,57 @@ def _metrics(section: str, k1: Column, k2: Column, **values: Column) -> Column:
     )
 
 
-def analysis_bundle(flows: DataFrame, year_min: int, year_max: int, admissions: Column | None = None) -> DataFrame:
-    """Year window plus the five analyses of one filter, as (section, k1, k2, metric, value).
+# What the sections of the bundle count by, and the flags that tell their groups apart.
+BUNDLE_KEYS = ("year", "month", "origin", "specialty", "destination")
+BUNDLE_GROUPS = ((), ("year", "month"), ("origin",), ("origin", "specialty"), ("destination",))
+BUNDLE_FLAGS = ("all_year", "all_origin", "all_specialty", "all_destination")
+
+
+def bundle_counts(flows: DataFrame, admissions: Column | None = None, by: tuple[str, ...] = ()) -> DataFrame:
+    """Total, local and migrant admissions in every group that ``analysis_bundle`` reports on.
 
     ``admissions`` is how many admissions a row of ``flows`` stands for (one by default); negative
-    numbers take back admissions of other rows.
+    numbers take back admissions of other rows. With ``by``, other columns of ``flows``, each of
+    their values has counts of its own, which add up.
 
     Grouping sets count the rows for all sections in one scan and one shuffle.
     """
     n = F.lit(1) if admissions is None else admissions
     counted = flows.select(
-        "year", "month", "origin", "specialty", "destination",
+        *by,
+        *BUNDLE_KEYS,
         n.alias("n"),
         F.when(is_local(), n).otherwise(0).alias("l"),
         F.when(is_migrant(), n).otherwise(0).alias("m"),
     )
-    # A row that counts nothing: an empty cohort has totals too.
-    nothing = flows.sparkSession.range(1).select(
-        *[F.lit(None).cast(counted.schema[c].dataType).alias(c) for c in counted.columns[:5]],
-        *[F.lit(0).alias(c) for c in ("n", "l", "m")],
+    if not by:
+        counted = counted.unionByName(_nothing(counted, l=0, m=0, n=0))
+    groups = [[F.col(c) for c in (*by, *group)] for group in BUNDLE_GROUPS]
+    return counted.groupingSets(groups, *by, *BUNDLE_KEYS).agg(
+        F.sum("n").alias("total"), F.sum("l").alias("local"), F.sum("m").alias("migrant"),
+        *[F.grouping(flag.removeprefix("all_")).cast("int").alias(flag) for flag in BUNDLE_FLAGS],
     )
-    year, month, origin, specialty, destination = (F.col(c) for c in counted.columns[:5])
-    groups = (
-        counted.unionByName(nothing)
-        .groupingSets(
-            [[], [year, month], [origin], [origin, specialty], [destination]], year, month, origin, specialty, destination
-        )
-        .agg(
-            F.sum("n").alias("total"), F.sum("l").alias("local"), F.sum("m").alias("migrant"),
-            *[F.grouping(c).alias(f"all_{c}") for c in ("year", "origin", "specialty", "destination")],
-        )
+
+
+def _nothing(frame: DataFrame, **numbers: int) -> DataFrame:
+    """A row for ``frame`` that counts nothing: an empty cohort has totals too."""
+    return frame.sparkSession.range(1).select(
+        *[F.lit(None).cast(frame.schema[c].dataType).alias(c) for c in BUNDLE_KEYS],
+        *[F.lit(number).cast(frame.schema[c].dataType).alias(c) for c, number in numbers.items()],
     )
+
+
+def add_up_counts(counts: DataFrame) -> DataFrame:
+    """Rows of ``bundle_counts`` with several counts of a group, added up to one for each."""
+    nothing = _nothing(counts, total=0, local=0, migrant=0, **dict.fromkeys(BUNDLE_FLAGS, 1))
+    return counts.select(nothing.columns).unionByName(nothing).groupBy(*BUNDLE_KEYS, *BUNDLE_FLAGS).agg(
+        *[F.sum(c).alias(c) for c in ("total", "local", "migrant")]
+    )
+
+
+def bundle_of_counts(groups: DataFrame, year_min: int, year_max: int) -> DataFrame:
+    """The sections of ``analysis_bundle`` from the counts of its groups."""
+    year, _, origin, specialty, destination = (F.col(c) for c in BUNDLE_KEYS)
     total, local, migrant, none = F.col("total"), F.col("local"), F.col("migrant"), F.lit(None)
     rows = (
         F.when((F.col("all_year") == 0) & year.isNotNull() & (total > 0),
@@ -167,12 +187,17 @@ def analysis_bundle(flows: DataFrame, year_min: int, year_max: int, admissions:
         .when(F.expr("all_year + all_origin + all_specialty + all_destination = 4"),
               _metrics("kpi", none, none, total=total, migrant=migrant, migrant_pct=share_pct("migrant", "total")))
     )
-    years = flows.sparkSession.range(1).select(
+    years = groups.sparkSession.range(1).select(
         F.inline(_metrics("years", none, none, year_min=F.lit(year_min), year_max=F.lit(year_max)))
     )
     return years.unionByName(groups.select(F.inline(rows)))
 
 
+def analysis_bundle(flows: DataFrame, year_min: int, year_max: int) -> DataFrame:
+    """Year window plus the five analyses of one filter, as (section, k1, k2, metric, value)."""
+    return bundle_of_counts(bundle_counts(flows), year_min, year_max)
+
+
 def state_report_sets(flows: DataFrame, place_names: DataFrame, states: tuple[str, ...] = (), k: int = REPORT_TOP) -> DataFrame:
     """The three labelled reports for each home state and, with ``state`` NULL, the country.
 

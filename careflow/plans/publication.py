@@ -6,8 +6,9 @@ and a stopped run goes on with the first month that has none.
 
 The admissions are read once per run, however many months it publishes. They are
 reduced to changes: in which month a version of an admission starts or stops
-to count. The changes are summed per place, specialty and admission month, so
-that a month's publication takes work in proportion to places, not admissions.
+to count. The changes are summed for each group that the analyses report on, so
+that a month's publication takes work in proportion to places, not to admissions
+or to pairs of places.
 """
 
 from __future__ import annotations
@@ -40,16 +41,23 @@ def flow_changes(inputs: FlowInputs) -> DataFrame:
     return flows.withColumn("in_age_range", in_range).groupBy(*keys).agg(F.sum("change").alias("change")).where("change != 0")
 
 
-def latest_years(changes: DataFrame) -> dict[str, int]:
+def count_changes(changes: DataFrame) -> DataFrame:
+    """``changes`` summed for each group of the analyses, per processing month, admission year and ``in_age_range``."""
+    dated = changes.withColumn("admitted", F.col("year"))
+    return R.bundle_counts(dated, F.col("change"), by=("as_of", "admitted", "in_age_range"))
+
+
+def latest_years(counts: DataFrame) -> dict[str, int]:
     """The latest admission year among the admissions that count, as of each processing month."""
+    totals = counts.where(" and ".join(f"{flag} = 1" for flag in R.BUNDLE_FLAGS))
     yearly: dict[str, dict[int, int]] = defaultdict(dict)
-    for row in changes.where("year is not null").groupBy("as_of", "year").agg(F.sum("change").alias("change")).collect():
-        yearly[row["as_of"]][row["year"]] = row["change"]
-    counts: Counter[int] = Counter()
+    for row in totals.groupBy("as_of", "admitted").agg(F.sum("total").alias("change")).collect():
+        yearly[row["as_of"]][row["admitted"]] = row["change"]
+    years: Counter[int] = Counter()
     latest = {}
-    for month in sorted(r["as_of"] for r in changes.select("as_of").distinct().collect()):
-        counts.update(yearly[month])
-        latest[month] = max((year for year, n in counts.items() if n > 0), default=DEFAULT_LATEST_YEAR)
+    for month in sorted(yearly):
+        years.update({year: n for year, n in yearly[month].items() if year is not None})
+        latest[month] = max((year for year, n in years.items() if n > 0), default=DEFAULT_LATEST_YEAR)
     return latest
 
 
@@ -62,16 +70,16 @@ def publish_months(inputs: FlowInputs, path: str) -> None:
     months = {r[0] for r in inputs.admissions.frame.select("competencia").distinct().collect()}
     if months <= done:
         return
-    changes = reliable_checkpoint(flow_changes(inputs))
-    latest = latest_years(changes)
+    counts = reliable_checkpoint(count_changes(flow_changes(inputs)))
+    latest = latest_years(counts)
     year_max = DEFAULT_LATEST_YEAR
     for month in sorted(months):
         year_max = latest.get(month, year_max)
         if month in done:
             continue
         year_min = year_max - (DEFAULT_WINDOW_YEARS - 1)
-        so_far = changes.where((F.col("as_of") <= month) & F.col("in_age_range") & F.col("year").between(year_min, year_max))
-        bundle = R.analysis_bundle(so_far, year_min, year_max, F.col("change"))
+        so_far = counts.where((F.col("as_of") <= month) & F.col("in_age_range") & F.col("admitted").between(year_min, year_max))
+        bundle = R.bundle_of_counts(R.add_up_counts(so_far), year_min, year_max)
         bundle.select(F.lit(month).alias("as_of"), "*").coalesce(1).write.mode("append").parquet(path)
 
 

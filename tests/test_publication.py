@@ -4,7 +4,7 @@ import os
 
 import duckdb
 
-from careflow.plans.publication import monthly_publication
+from careflow.plans.publication import count_changes, monthly_publication
 from careflow.plans.reports_sql import MONTHLY_PUBLICATION
 from tests.compare import assert_same_rows, duckdb_result
 
@@ -35,3 +35,11 @@ def test_each_month_is_published_once_and_replaces_the_last(spark, odd, scratch)
 
 def test_without_admissions_there_is_no_publication(spark, odd, scratch):
     assert monthly_publication(spark, _deliver(odd, ["none", "at all"], os.path.join(scratch, "empty"))).count() == 0
+
+
+def test_a_month_keeps_counts_of_places_not_of_pairs(spark):
+    pairs = [("202401", 2024, 1, f"o{a}", f"d{b}", "x", True, 1) for a in range(20) for b in range(20)]
+    changes = spark.createDataFrame(
+        pairs, "as_of string, year long, month long, origin string, destination string, specialty string, in_age_range boolean, change long")
+    # One total, one month, and 20 each of origins, origins with a specialty, and destinations.
+    assert count_changes(changes).count() == 1 + 1 + 3 * 20
