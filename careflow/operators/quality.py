@@ -6,13 +6,15 @@ operators validate rows, pick the current version of each admission and
 describe what is wrong with the raw data.
 
 All of them aggregate before they join: per-key winners are chosen with a
-``max`` over a struct (partially aggregated on each executor, so even a key
-holding a third of all rows is reduced before the shuffle), and dimension
-lookups are joined to small per-code counts, not to raw rows.
+``max`` over a struct (even a key holding a third of all rows is reduced
+before the shuffle, see ``per_number``), and dimension lookups are joined to
+small per-code counts, not to raw rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -26,6 +28,11 @@ ADMISSION_COLUMNS = tuple(f.name for f in ADMISSIONS_SCHEMA.fields)
 # Valid age range for ingestion; the analyses use 0-120 as their default.
 INGEST_AGE_RANGE = (0, 130)
 
+# About the most rows that one task sorts to group them by admission number.
+ROWS_PER_TASK = 2_000_000
+# Rows are counted per group of numbers, which takes far less memory than per number.
+NUMBER_GROUPS = 65_536
+
 
 def rejection_reason(age_range: tuple[int, int] = INGEST_AGE_RANGE) -> Column:
     """The first failed check of an admission row, or NULL for a valid row."""
@@ -54,9 +61,28 @@ def version_order() -> Column:
     return F.struct("loaded_at", "competencia", *rest)
 
 
+def per_number(admissions: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``summarize(admissions)``, for a function that groups by ``n_aih``, in tasks of bounded size.
+
+    Spark would group the rows in the tasks that read them first, and sort them for that. Rows compress well, so such a
+    task can hold many millions, and nearly all numbers come once. So rows are dealt out by number before any sorting, to
+    as many tasks as their count needs. Only numbers with a large part of a task's rows are combined where they are read.
+    """
+    group = F.pmod(F.hash("n_aih"), F.lit(NUMBER_GROUPS))
+    counts = admissions.groupBy(group.alias("group")).agg(F.count(F.lit(1)).alias("n"))
+    frequent = F.collect_list(F.when(F.col("n") > ROWS_PER_TASK // 4, F.col("group")))
+    total, frequent = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), frequent).first()
+    tasks = max(admissions.sparkSession.sparkContext.defaultParallelism, -(-total // ROWS_PER_TASK))
+    if not frequent:
+        return summarize(admissions.repartition(tasks, "n_aih"))
+    is_frequent = group.isin(frequent)
+    rare = summarize(admissions.where(~is_frequent).repartition(tasks, "n_aih"))
+    return rare.unionByName(summarize(admissions.where(is_frequent)))
+
+
 def latest_versions(admissions: DataFrame) -> DataFrame:
     """One row per ``n_aih``: its latest version; exact copies collapse."""
-    winners = admissions.groupBy("n_aih").agg(F.max(version_order()).alias("v"))
+    winners = per_number(admissions, lambda rows: rows.groupBy("n_aih").agg(F.max(version_order()).alias("v")))
     return winners.select(*[F.col(c) if c == "n_aih" else F.col(f"v.{c}").alias(c) for c in ADMISSION_COLUMNS])
 
 
@@ -67,10 +93,14 @@ def version_changes(admissions: DataFrame) -> DataFrame:
     ``change``: 1 where the version becomes the latest of its number, -1 where a later month
     replaces it. The sum of the changes up to a month gives the table of ``latest_versions`` then.
     """
-    monthly = admissions.groupBy("n_aih", F.col("competencia").alias("as_of")).agg(F.max(version_order()).alias("v"))
     arrival = Window.partitionBy("n_aih").orderBy("as_of")
-    latest = monthly.withColumn("latest", F.max("v").over(arrival)).where(F.col("v").eqNullSafe(F.col("latest")))
-    replaced = latest.withColumn("until", F.lead("as_of").over(arrival))
+
+    def latest_by_month(rows: DataFrame) -> DataFrame:
+        monthly = rows.groupBy("n_aih", F.col("competencia").alias("as_of")).agg(F.max(version_order()).alias("v"))
+        latest = monthly.withColumn("latest", F.max("v").over(arrival)).where(F.col("v").eqNullSafe(F.col("latest")))
+        return latest.withColumn("until", F.lead("as_of").over(arrival))
+
+    replaced = per_number(admissions, latest_by_month)
     changes = F.array(
         F.struct("as_of", F.lit(1).alias("change")), F.struct(F.col("until").alias("as_of"), F.lit(-1).alias("change"))
     )
